@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.operators.relational import audit_foreign_key, audit_primary_key, small_side
+from orchard.session import scratch_path
 from orchard.sources.tables import read_table
 
 MONEY = T.DecimalType(38, 2)
@@ -672,3 +673,129 @@ FROM {c} ch WHERE ch.{col} IS NOT NULL AND ch.{col} NOT IN (SELECT {k} FROM {p}
 GROUP BY ch.{col}"""
     for c, col, p, k in FOREIGN_KEYS
 )
+
+
+# ---------------------------------------------------------------- typed load with quarantine
+
+# Declared column types of the six raw sales tables, in column order.
+SALES_SCHEMAS = {
+    "trade_orders": "order_id long, customer_id string, employee_id int, date_of_order timestamp_ntz, "
+    "date_of_requirement timestamp_ntz, date_of_shipment string, shipped_via int, freight double, "
+    "shipment_name string, shipment_address string, shipment_city string, shipment_region string, "
+    "shipment_postal_code string, shipment_country string",
+    "order_details": "order_id long, product_id int, unit_price decimal(18,2), quantity short, discount double",
+    "products": "product_id int, product_name string, supplier_id int, category_id int, category_name string, "
+    "quantity_per_unit string, price_per_unit decimal(18,2), units_in_stock int, units_on_order int, "
+    "reorder_level int, discontinued boolean",
+    "customer_accounts": "customer_id string, company_name string, contact_name string, contact_title string, "
+    "address string, city string, region string, postal_code string, country string, phone string, fax string",
+    "product_suppliers": "supplier_id int, company_name string, contact_name string, contact_title string, "
+    "address string, city string, region string, postal_code string, country string, phone string, fax string, "
+    "homepage string",
+    "employees": "employee_id int, last_name string, first_name string, title string, title_of_courtesy string, "
+    "date_of_birth timestamp_ntz, date_of_hire timestamp_ntz, address string, city string, region string, "
+    "postal_code string, country string, phone string, extension int, notes string, reports_to int, "
+    "territories array<struct<territory_id:int,territory_description:string,region_id:int>>",
+}
+
+# Columns that must be present for an order line to load.
+REQUIRED = {"order_details": ["unit_price", "quantity"]}
+
+
+def flag_rows(df: DataFrame, key: str | None, required: list[str]) -> DataFrame:
+    """Adds ``_reason``: 'null_key', 'duplicate_key' (every copy), 'null_required' or NULL."""
+    reason = F.lit(None).cast("string")
+    out = df
+    if key:
+        dups = (
+            df.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1)
+            .select(key, F.lit(True).alias("_dup"))
+        )
+        out = out.join(small_side(dups), key, "left")
+        reason = F.when(F.col(key).isNull(), "null_key").when(F.col("_dup"), "duplicate_key")
+    for c in required:
+        reason = F.coalesce(reason, F.when(F.col(c).isNull(), F.lit("null_required")))
+    return out.withColumn("_reason", reason)
+
+
+def sales_tables_load(
+    spark: SparkSession, data_dir: str, database: str = "orchard_sales", location: str | None = None
+) -> DataFrame:
+    """Load the six sales tables with declared types into managed tables, quarantining bad rows.
+
+    A row is quarantined when its key is NULL or repeated (every copy) or a
+    required value is NULL; the quarantine keeps table name, reason and the
+    row as JSON.  Reruns overwrite tables and quarantine.  Returns rows read,
+    loaded and quarantined per table, counted from the written tables.
+    """
+    if location is None and not spark.catalog.databaseExists(database):
+        location = scratch_path(spark, f"{database}.db")
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{loc}")
+    quarantined = []
+    for name, ddl in SALES_SCHEMAS.items():
+        fields = [f.strip().split(" ", 1) for f in _split_ddl(ddl)]
+        raw = read_table(spark, data_dir, name)
+        typed = raw.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+        key = PRIMARY_KEYS.get(name)
+        flagged = flag_rows(typed, key, REQUIRED.get(name, []))
+        cols = [c for c, _ in fields]
+        flagged.where(F.col("_reason").isNull()).select(*cols).write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        quarantined.append(
+            flagged.where(F.col("_reason").isNotNull()).select(
+                F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
+                F.to_json(F.struct(*cols)).alias("row"),
+            )
+        )
+    q = quarantined[0]
+    for part in quarantined[1:]:
+        q = q.unionByName(part)
+    q.write.mode("overwrite").saveAsTable(f"{database}.quarantine")
+    return load_summary(spark, data_dir, database)
+
+
+def _split_ddl(ddl: str) -> list[str]:
+    """Top-level comma split of a column list (commas inside <...> or (...) are kept)."""
+    out, depth, cur = [], 0, ""
+    for ch in ddl:
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            out.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    out.append(cur)
+    return out
+
+
+def load_summary(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+    """rows_read, rows_loaded, rows_quarantined per table from the source and the written tables."""
+    q = spark.table(f"{database}.quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+    parts = []
+    for name in SALES_SCHEMAS:
+        read = read_table(spark, data_dir, name).agg(F.count(F.lit(1)).alias("rows_read"))
+        loaded = spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("rows_loaded"))
+        parts.append(read.crossJoin(loaded).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.join(q, "table_name", "left").select(
+        "table_name", "rows_read", "rows_loaded", F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined")
+    )
+
+
+SALES_TABLES_LOAD_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows_read,
+  count(*) FILTER (WHERE NOT bad) AS rows_loaded, count(*) FILTER (WHERE bad) AS rows_quarantined
+FROM (SELECT {cond} AS bad FROM {t} x)"""
+    for t, cond in [
+        (t, f"(x.{k} IS NULL OR (SELECT count(*) FROM {t} y WHERE y.{k} = x.{k}) > 1)") for t, k in PRIMARY_KEYS.items()
+    ]
+    + [("order_details", "(x.unit_price IS NULL OR x.quantity IS NULL)")]
+)

@@ -59,3 +59,17 @@ def test_snapshots_written_per_year(spark, sf0001, tmp_path):
     import os
 
     assert sorted(d for d in os.listdir(out) if d.startswith("year=")) == [f"year={y}" for y in range(1995, 1999)]
+
+
+def test_sales_tables_load(spark, odd, tmp_path):
+    from tests.oracle import duck_rows
+
+    loc = str(tmp_path / "db")
+    got = sorted(tuple(r) for r in sales.sales_tables_load(spark, odd, "sales_load_test", loc).collect())
+    assert got == duck_rows(odd, sales.SALES_TABLES_LOAD_SQL)
+    # A rerun replaces the tables and the quarantine instead of appending.
+    again = sorted(tuple(r) for r in sales.sales_tables_load(spark, odd, "sales_load_test", loc).collect())
+    assert again == got
+    q = spark.table("sales_load_test.quarantine")
+    assert set(q.columns) == {"table_name", "reason", "row"}
+    assert dict(spark.table("sales_load_test.order_details").dtypes)["quantity"] == "smallint"
