@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,8 +177,8 @@ def extract_new(spark: SparkSession, staging: str, checkpoint: str, out: str, ru
     if q.exception() is not None:
         raise q.exception()
     try:
-        return spark.read.schema(STAGED_SCHEMA).parquet(target)
-    except Exception:  # no batch ran: nothing new
+        return spark.read.schema(STAGED_SCHEMA).parquet(target).select(*STAGED_SCHEMA.fieldNames())
+    except AnalysisException:  # no batch ran, so the run folder does not exist: nothing new
         return spark.createDataFrame([], STAGED_SCHEMA)
 
 
