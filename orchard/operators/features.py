@@ -48,7 +48,7 @@ def stratified_folds(df: DataFrame, label: str, ids: Sequence[str], k: int = 5,
     return ranked.withColumn("fold", (F.col("_rank") % k + 1).cast("int")).drop("_h", "_rank")
 
 
-def dealt_rank(df: DataFrame, keys: Sequence[str], order: str, buckets: int = 64) -> DataFrame:
+def dealt_rank(df: DataFrame, keys: Sequence[str], order: str, buckets: int = 4096) -> DataFrame:
     """0-based rank of each row by ``order`` (unique values) within ``keys``.
 
     Rows are cut into ``buckets`` equal ranges of ``order`` (a value in

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.expressions import is_missing
-from orchard.operators.quantiles import exact_quantiles, quantile_columns
+from orchard.operators.quantiles import quantile_columns
 from orchard.operators.relational import small_side
 
 FLOAT_TYPES = ("double", "float")

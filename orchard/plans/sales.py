@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.operators.relational import audit_foreign_key, audit_primary_key, small_side
+from orchard.operators.reshape import align_panel, long_to_wide, wide_to_long
 from orchard.session import scratch_path
 from orchard.sources.tables import read_table
 
@@ -298,9 +299,10 @@ ORDER BY total_quantity DESC
 
 
 def _employee_revenue(orders: DataFrame, details: DataFrame, employees: DataFrame, emp_cols, order_cols):
+    """Revenue per employee (and order columns) joined to the broadcast employee table."""
     per_emp = (
         _orders_with_revenue(orders, details, "employee_id", *order_cols)
-        .groupBy("employee_id", *[c if isinstance(c, str) else c for c in order_cols])
+        .groupBy("employee_id", *order_cols)
         .agg(F.sum("revenue").alias("revenue"))
     )
     return per_emp.join(small_side(employees.select("employee_id", *emp_cols)), "employee_id")
@@ -471,8 +473,6 @@ FROM m LEFT JOIN r ON m.country = r.country AND m.year = r.year
 
 def country_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per customer country with one column per order year."""
-    from orchard.operators.reshape import long_to_wide
-
     customers, orders, details = _tables(spark, data_dir, "customer_accounts", "trade_orders", "order_details")
     long = _customer_year_revenue(customers, orders, details).where(F.col("order_year").isNotNull())
     wide = long_to_wide(long, ["country"], "order_year", "revenue", SALES_YEARS, prefix="y")
@@ -495,15 +495,11 @@ GROUP BY c.country
 
 def yearly_wide(long: DataFrame, value: str, years=SALES_YEARS) -> DataFrame:
     """Wide table with a text-labelled column per year ('1995', ...)."""
-    from orchard.operators.reshape import long_to_wide
-
     return long_to_wide(long, ["country"], "year", value, years, prefix="")
 
 
 def revenue_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack a wide table of yearly revenue per country back into long rows."""
-    from orchard.operators.reshape import wide_to_long
-
     customers, orders, details = _tables(spark, data_dir, "customer_accounts", "trade_orders", "order_details")
     long = _customer_year_revenue(customers, orders, details).withColumnRenamed("order_year", "year")
     wide = yearly_wide(long.where(F.col("year").isin(SALES_YEARS)), "revenue")
@@ -533,8 +529,6 @@ def indicator_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None
     of two fixed-size tables, left-joined to the panel.  With ``out_dir``
     the snapshots are also written, one folder per year.
     """
-    from orchard.operators.reshape import align_panel, wide_to_long
-
     customers, orders, details, points = _tables(
         spark, data_dir, "customer_accounts", "trade_orders", "order_details", "country_points"
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import html
 import math
 from collections import Counter, defaultdict
 from html.parser import HTMLParser

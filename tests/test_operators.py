@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from orchard.functions.expressions import between_time, floor_divide, name_title, parse_int_date, value_class
 from orchard.operators import profile as pr
