@@ -120,8 +120,8 @@ def fit_linear(
     features: str = "features",
     label: str = "label",
     moments: tuple[int, float, float] | None = None,
-    max_iter: int = 500,
-    tol: float = 1e-9,
+    max_iter: int = 150,
+    tol: float = 1e-6,
 ):
     """Fit 'linear', 'ridge' (SSE + α‖w‖²), 'lasso' or 'elastic_net' (ρ = 0.5, scikit-style α).
 
