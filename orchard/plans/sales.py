@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orchard.operators.relational import audit_foreign_key, audit_primary_key, small_side
+from orchard.operators.relational import audit_columns, audit_foreign_key, audit_primary_key, small_side
 from orchard.operators.reshape import align_panel, long_to_wide, wide_to_long
 from orchard.session import scratch_path
 from orchard.sources.tables import read_table
@@ -793,3 +793,49 @@ FROM (SELECT {cond} AS bad FROM {t} x)"""
     ]
     + [("order_details", "(x.unit_price IS NULL OR x.quantity IS NULL)")]
 )
+
+
+# ---------------------------------------------------------------- column rules
+
+# Declared column rules of the customer and order tables: required columns
+# and maximum text lengths (CHAR(5) for the customer id).
+COLUMN_RULES = {
+    "customer_accounts": {
+        "not_null": ["company_name", "contact_name", "address", "city", "region", "postal_code", "country", "phone"],
+        "max_length": {
+            "customer_id": 5, "company_name": 100, "contact_name": 100, "contact_title": 50, "address": 100,
+            "city": 50, "region": 50, "postal_code": 10, "country": 20, "phone": 20, "fax": 20,
+        },
+    },
+    "trade_orders": {
+        "not_null": ["customer_id", "employee_id", "shipment_name", "shipment_address", "shipment_city",
+                     "shipment_postal_code", "shipment_country"],
+        "max_length": {
+            "customer_id": 5, "shipment_name": 100, "shipment_address": 100, "shipment_city": 50,
+            "shipment_region": 50, "shipment_postal_code": 10, "shipment_country": 20,
+        },
+    },
+}
+
+
+def sales_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of required-value and length rules per table, rule and column (one pass per table)."""
+    parts = []
+    for table, rules in COLUMN_RULES.items():
+        audit = audit_columns(read_table(spark, data_dir, table), rules["not_null"], rules["max_length"])
+        parts.append(audit.select(F.lit(table).alias("table_name"), "rule", "column", "violations"))
+    return parts[0].unionByName(parts[1])
+
+
+SALES_COLUMN_AUDIT_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{t}' AS table_name, 'not_null' AS rule, '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}"
+        for t, r in COLUMN_RULES.items()
+        for c in r["not_null"]
+    ]
+    + [
+        f"SELECT '{t}', 'max_length_{n}', '{c}', count(*) FILTER (WHERE length({c}) > {n}) FROM {t}"
+        for t, r in COLUMN_RULES.items()
+        for c, n in r["max_length"].items()
+    ]
+)

@@ -42,6 +42,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: survives executor loss, unlike a local one."""
-    scratch_root(df.sparkSession)
+    """Reliable checkpoint to the shared folder: survives executor loss, unlike a local one."""
+    spark = df.sparkSession
+    root = scratch_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return df.checkpoint(eager=True)

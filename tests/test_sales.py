@@ -29,6 +29,7 @@ CASES = [
     (sales.measure_country_pivot, sales.MEASURE_COUNTRY_PIVOT_SQL),
     (sales.primary_key_audit, sales.PRIMARY_KEY_AUDIT_SQL),
     (sales.foreign_key_audit, sales.FOREIGN_KEY_AUDIT_SQL),
+    (sales.sales_column_audit, sales.SALES_COLUMN_AUDIT_SQL),
 ]
 
 
