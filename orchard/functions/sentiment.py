@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Valence of common English sentiment words, on a −4 … +4 scale.
@@ -51,14 +51,22 @@ EXCLAMATION_BOOST = 0.292
 NORMALIZATION_ALPHA = 15.0
 
 
-def compound_score(
-    text: Column,
+def with_compound_score(
+    df: DataFrame,
+    text: str,
+    out: str = "sentiment",
     lexicon: dict[str, float] | None = None,
     negators=None,
     boosters=None,
     dampeners=None,
-) -> Column:
-    """Compound sentiment of a text column; NULL text gives NULL."""
+) -> DataFrame:
+    """Adds the compound sentiment of column ``text`` as ``out``; NULL text gives NULL.
+
+    Per-row arrays (raw tokens, lower-case tokens, the position of 'but',
+    whether the text mixes case) are projected once as columns, so the
+    per-token lambda only indexes them: the work is linear in the tokens.
+    Stateless and JVM-side, so it runs unchanged on streams.
+    """
     lexicon = DEFAULT_LEXICON if lexicon is None else lexicon
     negators = DEFAULT_NEGATORS if negators is None else negators
     boosters = DEFAULT_BOOSTERS if boosters is None else boosters
@@ -69,43 +77,47 @@ def compound_score(
     boo = F.array(*[F.lit(w) for w in boosters])
     dam = F.array(*[F.lit(w) for w in dampeners])
 
-    raw = F.filter(F.split(text, r"[^\p{L}\p{N}_']+"), lambda t: t != "")
-    low = F.transform(raw, lambda t: F.lower(t))
-    n = F.size(low)
-    has_upper = F.exists(raw, lambda t: (F.upper(t) == t) & (F.lower(t) != t))
-    has_lower = F.exists(raw, lambda t: F.upper(t) != t)
-    mixed_case = has_upper & has_lower
-    but_pos = F.array_position(low, "but")
-
-    def token_value(t, i):
-        word = F.element_at(low, i + 1)
-        base = F.coalesce(F.element_at(lex, word), F.lit(0.0))
-        sign = F.signum(base)
-        prev1 = F.when(i >= 1, F.element_at(low, i))
+    tmp = df.withColumn("_raw", F.filter(F.split(F.col(text), r"[^\p{L}\p{N}_']+"), lambda t: t != ""))
+    tmp = tmp.withColumn("_low", F.transform("_raw", lambda t: F.lower(t)))
+    tmp = tmp.withColumns(
+        {
+            "_mixed": F.exists("_raw", lambda t: (F.upper(t) == t) & (F.lower(t) != t))
+            & F.exists("_raw", lambda t: F.upper(t) != t),
+            "_but": F.array_position("_low", "but"),
+            "_base": F.transform("_low", lambda w: F.coalesce(F.element_at(lex, w), F.lit(0.0))),
+            "_bangs": F.least(F.lit(4), F.size(F.split(F.col(text), "!")) - 1),
+        }
+    )
+    low, raw, base, but_pos = F.col("_low"), F.col("_raw"), F.col("_base"), F.col("_but")
+
+    def token_value(b, i):
+        t = F.element_at(raw, i + 1)
+        sign = F.signum(b)
+        prev1 = F.coalesce(F.when(i >= 1, F.element_at(low, i)), F.lit(""))
         boost = (
-            F.when(F.array_contains(boo, F.coalesce(prev1, F.lit(""))), F.lit(BOOST) * sign)
-            .when(F.array_contains(dam, F.coalesce(prev1, F.lit(""))), F.lit(-BOOST) * sign)
+            F.when(F.array_contains(boo, prev1), F.lit(BOOST) * sign)
+            .when(F.array_contains(dam, prev1), F.lit(-BOOST) * sign)
             .otherwise(F.lit(0.0))
         )
-        caps = F.when(mixed_case & (F.upper(t) == t) & (F.lower(t) != t), F.lit(CAPS_BOOST) * sign).otherwise(0.0)
-        v = base + boost + caps
+        caps = F.when(F.col("_mixed") & (F.upper(t) == t) & (F.lower(t) != t), F.lit(CAPS_BOOST) * sign).otherwise(0.0)
+        v = b + boost + caps
         window = F.slice(low, F.greatest(F.lit(1), i - 2), F.least(i, F.lit(3)))
-        negated = (i >= 1) & F.arrays_overlap(window, neg)
-        v = F.when(negated, v * F.lit(NEGATION_SCALE)).otherwise(v)
+        v = F.when((i >= 1) & F.arrays_overlap(window, neg), v * F.lit(NEGATION_SCALE)).otherwise(v)
         contrast = (
             F.when(but_pos == 0, F.lit(1.0))
             .when((i + 1) < but_pos, F.lit(0.5))
             .when((i + 1) > but_pos, F.lit(1.5))
             .otherwise(F.lit(1.0))
         )
-        return F.when(base != 0, v * contrast).otherwise(F.lit(0.0))
-
-    values = F.transform(raw, token_value)
-    s = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    bangs = F.least(F.lit(4), F.size(F.split(text, "!")) - 1)
-    s = F.when(s > 0, s + bangs * EXCLAMATION_BOOST).when(s < 0, s - bangs * EXCLAMATION_BOOST).otherwise(s)
-    score = s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA))
-    return F.when(text.isNotNull(), F.when(n == 0, F.lit(0.0)).otherwise(score))
+        return F.when(b != 0, v * contrast).otherwise(F.lit(0.0))
+
+    s = F.aggregate(F.transform(base, token_value), F.lit(0.0), lambda acc, x: acc + x)
+    tmp = tmp.withColumn("_s", s)
+    sv, bangs = F.col("_s"), F.col("_bangs")
+    total = F.when(sv > 0, sv + bangs * EXCLAMATION_BOOST).when(sv < 0, sv - bangs * EXCLAMATION_BOOST).otherwise(sv)
+    score = total / F.sqrt(total * total + F.lit(NORMALIZATION_ALPHA))
+    result = F.when(F.col(text).isNotNull(), F.when(F.size(low) == 0, F.lit(0.0)).otherwise(score))
+    return tmp.withColumn(out, result).drop("_raw", "_low", "_mixed", "_but", "_base", "_bangs", "_s")
 
 
 def compound_from_sum(s: float) -> float:

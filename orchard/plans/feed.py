@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.messages import flatten_messages
-from orchard.functions.sentiment import compound_score
+from orchard.functions.sentiment import with_compound_score
 from orchard.session import scratch_path
 from orchard.sources.tables import read_table, table_path
 from orchard.streaming import feed as st
@@ -25,7 +25,7 @@ def message_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound sentiment score in [-1, 1] for each flattened message."""
     flat = message_flatten(spark, data_dir)
-    return flat.select("seq", "message_id", "user_name", "text", compound_score(F.col("text")).alias("sentiment"))
+    return with_compound_score(flat.select("seq", "message_id", "user_name", "text"), "text", "sentiment")
 
 
 def tweet_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

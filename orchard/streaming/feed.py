@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orchard.functions.messages import bad_payloads, flatten_messages, is_parseable, keep_messages, parsed
-from orchard.functions.sentiment import compound_score
+from orchard.functions.sentiment import with_compound_score
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -187,7 +187,7 @@ def extract_new(spark: SparkSession, staging: str, checkpoint: str, out: str, ru
 
 def scored(staged: DataFrame) -> DataFrame:
     """(user_name, text, sentiment) for staged messages; stateless, batch or stream."""
-    return staged.select("user_name", "text", compound_score(F.col("text")).alias("sentiment"))
+    return with_compound_score(staged.select("user_name", "text"), "text", "sentiment")
 
 
 def start_sentiment_load(

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.functions.sentiment import compound_score
+from orchard.functions.sentiment import with_compound_score
 from orchard.plans import feed as FD
 from orchard.streaming import feed as st
 from tests.oracle import duck
@@ -127,7 +127,7 @@ def test_incremental_extract_hands_rows_out_once(spark, tmp_path):
 def test_sentiment_rules(spark):
     # Made-up sentences for the scoring rules.
     texts = ["good", "not good", "very good", "GOOD day", "good!!", "bad but good", "", "harbour wave", None]
-    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", compound_score(F.col("t")).alias("s"))
+    df = with_compound_score(spark.createDataFrame([(t,) for t in texts], "t string"), "t", "s")
     s = {r.t: r.s for r in df.collect()}
     assert 0 < s["good"] < 1
     assert s["not good"] < 0
