@@ -8,7 +8,6 @@ under the session's shared scratch space.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orchard.functions.messages import flatten_messages
 from orchard.functions.sentiment import with_compound_score
