@@ -93,3 +93,19 @@ def test_survival_laws(spark, sf001):
     comp = {(r.model, r.split): r.accuracy for r in sv.survival_model_comparison(spark, sf001).collect()}
     assert all(comp[(m, "test")] > 0.5 for m in sv.MODELS)
     assert comp[("tree", "train")] >= comp[("logistic", "train")]
+
+
+def test_survival_feature_fit_matches_numpy(spark, odd):
+    train, _ = sv._split(spark, odd)
+    spec = sv.fit_features(train)
+    p = train.toPandas()
+    for col, med, edges, qs in (("age", spec.age_median, spec.age_edges, sv.AGE_QS), ("fare", spec.fare_median, spec.fare_edges, sv.FARE_QS)):
+        vals = p[col].dropna().to_numpy()
+        assert abs(med - np.median(vals)) < 1e-12
+        filled = p[col].fillna(med).to_numpy()
+        want = []
+        for e in np.quantile(filled, qs):
+            if not want or e != want[-1]:
+                want.append(e)
+        assert np.allclose(edges, want, atol=1e-12)
+    assert spec.categories["embarked"] == sorted(p.embarked.fillna("missing").unique())
