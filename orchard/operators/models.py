@@ -12,6 +12,7 @@ import time
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,33 +169,44 @@ def newton_logistic(
 ) -> np.ndarray:
     """Minimise Σ log-loss + (l2/2)·‖w‖² (intercept free) by Newton's method.
 
-    Each step is one aggregation computing the gradient and Hessian of all
-    rows; the (d + 1)-sized solve happens on the driver.  Returns
-    [intercept, w1, ..., wd].
+    The feature columns are projected once and persisted; each step is then
+    one aggregation of the gradient and Hessian over plain columns, and the
+    (d + 1)-sized solve happens on the driver.  Returns [intercept, w1, ..., wd].
     """
     d = len(features) + 1
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
-    y = F.col(label).cast("double")
+    names = ["_x0"] + [f"_x{j}" for j in range(1, d)]
+    base = df.select(
+        F.lit(1.0).alias("_x0"),
+        *[F.col(c).cast("double").alias(n) for c, n in zip(features, names[1:])],
+        F.col(label).cast("double").alias("_y"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     beta = np.zeros(d)
     pen = np.full(d, l2)
     pen[0] = 0.0
-    for _ in range(iterations):
-        eta = sum((F.lit(float(beta[j])) * xs[j] for j in range(d)), F.lit(0.0))
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        w = p * (F.lit(1.0) - p)
-        aggs = [F.sum((p - y) * xs[j]).alias(f"g{j}") for j in range(d)]
-        aggs += [F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(d) for j in range(i, d)]
-        row = df.agg(*aggs).first()
-        grad = np.array([row[f"g{j}"] for j in range(d)]) + pen * beta
-        hess = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
-        hess += np.diag(pen)
-        step = np.linalg.solve(hess, grad)
-        beta = beta - step
-        if np.max(np.abs(step)) < tol:
-            break
+    try:
+        for _ in range(iterations):
+            eta = sum((F.lit(float(beta[j])) * F.col(names[j]) for j in range(d)), F.lit(0.0))
+            step_rows = base.withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)))
+            step_rows = step_rows.withColumn("_w", F.col("_p") * (F.lit(1.0) - F.col("_p")))
+            aggs = [F.sum((F.col("_p") - F.col("_y")) * F.col(names[j])).alias(f"g{j}") for j in range(d)]
+            aggs += [
+                F.sum(F.col("_w") * F.col(names[i]) * F.col(names[j])).alias(f"h{i}_{j}")
+                for i in range(d)
+                for j in range(i, d)
+            ]
+            row = step_rows.agg(*aggs).first()
+            grad = np.array([row[f"g{j}"] for j in range(d)]) + pen * beta
+            hess = np.zeros((d, d))
+            for i in range(d):
+                for j in range(i, d):
+                    hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
+            hess += np.diag(pen)
+            step = np.linalg.solve(hess + 1e-12 * np.eye(d), grad)
+            beta = beta - step
+            if np.max(np.abs(step)) < tol:
+                break
+    finally:
+        base.unpersist()
     return beta
 
 
