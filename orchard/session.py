@@ -1,39 +1,33 @@
-"""Session helpers: shared scratch space and session defaults.
+"""Session helpers: the shared folder for intermediate data, and tables written there.
 
-A cluster names a shared folder in ``spark.checkpoint.dir``; jobs that need
-to cut lineage or write intermediate tables use it.  Only when the setting
-is absent (a local test session) do we create a private folder.
+Every executor must see what another one wrote, so intermediate data never
+goes to a machine's own temporary folder.  It goes to the folder that
+``spark.checkpoint.dir`` names or, where that is unset, below the warehouse.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_SCRATCH: dict[int, str] = {}
-
 
 def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for intermediate output, from ``spark.checkpoint.dir``.
+    """Shared folder for intermediate output.
 
-    Falls back to a private temporary folder only when the session names
-    none (local tests); that folder is then also set as checkpoint dir.
+    The first that is set: ``spark.checkpoint.dir``, the context's checkpoint
+    folder, a folder below ``spark.sql.warehouse.dir``.  A warehouse on a local
+    disk is shared only within one machine, so a session with remote executors
+    gets an error instead.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir.rstrip("/")
-    key = id(spark)
-    if key not in _LOCAL_SCRATCH:
-        path = tempfile.mkdtemp(prefix="orchard-")
-        _LOCAL_SCRATCH[key] = path
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
-    return _LOCAL_SCRATCH[key]
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlparse(warehouse).scheme in ("", "file") and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"{warehouse.rstrip('/')}/_scratch"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -41,10 +35,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet to the shared folder and read it back: cuts lineage and survives lost executors."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared folder: survives executor loss, unlike a local one."""
     spark = df.sparkSession
-    root = scratch_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+        spark.sparkContext.setCheckpointDir(f"{scratch_root(spark)}/checkpoints")
     return df.checkpoint(eager=True)
