@@ -28,7 +28,7 @@ from orchard.sources.tables import read_table
 
 DEPTH = 6
 #: Documents that are scored together, and distinct words whose costs are added up together.
-BLOCK_DOCS, BLOCK_WORDS = 2048, 50_000
+BLOCK_DOCS, BLOCK_WORDS = 8192, 250_000
 END = b"\n"  # no word holds it
 SPACE = 0x20
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -176,7 +176,7 @@ def byte_costs(vocabulary: DataFrame) -> DataFrame:
     tail = F.shiftright("code", 8).bitwiseAND(F.lit(0xFFFF))
     mixtures = stored(
         counts.groupBy(F.pmod(F.xxhash64(tail), F.lit(2 * parts)).alias("tails")).applyInPandas(
-            mix, "code long, mixed array<double>, node long, zeros double, ones double, longer double"
+            mix, "code long, mixed array<float>, node long, zeros double, ones double, longer double"
         ),
         "mixtures",
     )
@@ -201,12 +201,12 @@ def word_costs(vocabulary: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"block": block, "code": np.unique(coded_bytes(part["word"].tolist())[0])})
 
     def add_up(part: pd.DataFrame, costs: pd.DataFrame) -> pd.DataFrame:
-        costs = costs.sort_values("code")
+        costs = costs.drop_duplicates("code").sort_values("code")  # a block read in several batches asks more than once
         code, word = coded_bytes(part["word"].tolist())
         cost = costs["cost"].to_numpy()[np.searchsorted(costs["code"].to_numpy(), code)]
         return pd.DataFrame({"word": part["word"], "n": part["n"], "cost": np.bincount(word, cost, len(part))})
 
-    needed = words.repartition("block").mapInPandas(used, "block long, code long").distinct().join(byte_costs(vocabulary), "code")
+    needed = words.repartition("block").mapInPandas(used, "block long, code long").join(byte_costs(vocabulary), "code")
     return words.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(add_up, "word binary, n long, cost double")
 
 
@@ -248,7 +248,7 @@ def score_texts(rows: DataFrame) -> DataFrame:
             out.append((doc_id, train, len(words), int((n[at] > 0).sum()), total, base[at].sum(), cost[at].sum(), -cost[at].sum() / np.log10(2) / size))
         return pd.DataFrame(out, columns=["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
 
-    slices = used.select("block", "word").distinct().join(word_costs(vocabulary), "word")
+    slices = used.select("block", "word").join(word_costs(vocabulary), "word")
     return held.groupBy("block").cogroup(slices.groupBy("block")).applyInPandas(
         score, "id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     )

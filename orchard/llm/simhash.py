@@ -76,14 +76,14 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> BITS - 1 else mask
 
 
-def _first_place(differing: Column, distance: int) -> Column:
-    """The one place whose key a pair with these differing bits is let out under."""
-    found = F.lit(None).cast("int")
+def _let_out(differing: Column, place: Column, distance: int) -> Column:
+    """Whether a pair with these differing bits is let out here: under one place of its first near segment."""
+    here = F.lit(False)
     for lo, width in reversed(_segments(distance)):
         part = differing.bitwiseAND(F.lit(_signed((1 << width) - 1 << lo)))
-        lowest = F.bit_count(F.bitwise_not(part).bitwiseAND(part - 1))  # bits below the one that is set
-        found = F.when(part == 0, F.lit(lo)).when(F.bit_count(part) == 1, lowest).otherwise(found)
-    return found
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        here = F.when(part == 0, place == lo).when(F.bit_count(part) == 1, part == bit).otherwise(here)
+    return here
 
 
 def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
@@ -92,7 +92,7 @@ def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     left, right = (keys.select("place", "value", F.col("bits").alias(name)) for name in ("a", "b"))
     differing = F.col("a").bitwiseXOR(F.col("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= distance)
-    return left.join(right, ["place", "value"]).where(near & (F.col("place") == _first_place(differing, distance))).select("a", "b")
+    return left.join(right, ["place", "value"]).where(near & _let_out(differing, F.col("place"), distance)).select("a", "b")
 
 
 def _groups(rows: DataFrame, shingle_words: int, distance: int) -> DataFrame:
