@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from orchard.functions.expressions import hash_unit, is_missing
 from orchard.operators.profile import nan_to_null
 from orchard.operators.quantiles import exact_quantiles, global_quantiles
-from orchard.operators.relational import small_side
 
 
 # ------------------------------------------------------------------ splits
@@ -44,12 +43,12 @@ def stratified_folds(df: DataFrame, label: str, ids: Sequence[str], k: int = 5,
     further by value range of the hash (see :func:`dealt_rank`).
     """
     h = hash_unit(seed, *ids)
-    ranked = dealt_rank(df.withColumn("_h", h), [label], "_h")
+    ranked = dealt_rank(df.withColumn("_h", h), [label], "_h", ids)
     return ranked.withColumn("fold", (F.col("_rank") % k + 1).cast("int")).drop("_h", "_rank")
 
 
-def dealt_rank(df: DataFrame, keys: Sequence[str], order: str, buckets: int = 4096) -> DataFrame:
-    """0-based rank of each row by ``order`` (unique values) within ``keys``.
+def dealt_rank(df: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str], buckets: int = 4096) -> DataFrame:
+    """0-based rank of each row by ``order`` within ``keys``; rows equal in it go by ``ties``.
 
     Rows are cut into ``buckets`` equal ranges of ``order`` (a value in
     [0, 1)); per-(key, bucket) counts give offsets, and a window ranks rows
@@ -59,9 +58,9 @@ def dealt_rank(df: DataFrame, keys: Sequence[str], order: str, buckets: int = 40
     counts = b.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bc"))
     prior = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_bc").over(prior), F.lit(0))).drop("_bc")
-    within = Window.partitionBy(*keys, "_b").orderBy(order)
+    within = Window.partitionBy(*keys, "_b").orderBy(order, *ties)
     return (
-        b.join(small_side(offsets), [*keys, "_b"], "inner")
+        b.join(offsets, [*keys, "_b"], "inner")
         .withColumn("_rank", F.col("_off") + F.row_number().over(within) - 1)
         .drop("_b", "_off")
     )
@@ -109,7 +108,7 @@ def impute_by_group(df: DataFrame, col: str, keys: Sequence[str], name: str) ->
     """Missing values of ``col`` filled with the exact median of their group."""
     med = exact_quantiles(df, col, [0.5], keys).select(*keys, F.col("quantile").alias("_med"))
     clean = nan_to_null(df, [col])
-    out = clean.join(small_side(med), list(keys), "left")
+    out = clean.join(med, list(keys), "left")
     return out.withColumn(name, F.coalesce(F.col(col), F.col("_med"))).drop("_med")
 
 
@@ -224,7 +223,7 @@ def one_hot(fit: DataFrame, df: DataFrame, cols: Sequence[str], name: str) -> Da
 
 def undersample(df: DataFrame, label: str, ids: Sequence[str], seed: int = 10) -> DataFrame:
     """Every class cut to the smallest class's size by a seeded hash rank."""
-    ranked = dealt_rank(df.withColumn("_h", hash_unit(seed, *ids)), [label], "_h")
+    ranked = dealt_rank(df.withColumn("_h", hash_unit(seed, *ids)), [label], "_h", ids)
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     m = sizes.agg(F.min("_n").alias("_m"))
     return ranked.crossJoin(F.broadcast(m)).where(F.col("_rank") < F.col("_m")).drop("_h", "_rank", "_m")

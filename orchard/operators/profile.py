@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from orchard.functions.expressions import is_missing
 from orchard.operators.quantiles import quantile_columns
-from orchard.operators.relational import small_side
 
 FLOAT_TYPES = ("double", "float")
 
@@ -141,8 +140,7 @@ def histogram(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> Dat
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
-    rng_b = small_side(rng)
-    joined = vals.join(rng_b, by, "inner") if by else vals.crossJoin(rng_b)
+    joined = vals.join(rng, by, "inner") if by else vals.crossJoin(F.broadcast(rng))
     binned = joined.withColumn(
         "bin", F.least(F.lit(bins), (F.floor((F.col(col) - F.col("_lo")) / F.col("_w")) + 1).cast("int"))
     )
@@ -164,8 +162,7 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     vals = nan_to_null(df.select(*by, col)).where(F.col(col).isNotNull())
     qs = quantile_columns(vals, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by)
     qs = qs.withColumn("_iqr", F.col("q3") - F.col("q1"))
-    qs_b = small_side(qs)
-    joined = vals.join(qs_b, by, "inner") if by else vals.crossJoin(qs_b)
+    joined = vals.join(qs, by, "inner") if by else vals.crossJoin(F.broadcast(qs))
     low_fence = F.col("q1") - 1.5 * F.col("_iqr")
     high_fence = F.col("q3") + 1.5 * F.col("_iqr")
     whiskers = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
@@ -195,7 +192,7 @@ def density(df: DataFrame, col: str, by: Sequence[str], grid: Sequence[float]) -
     )
     distinct = vals.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_c"))
     pts = df.sparkSession.createDataFrame([(float(x),) for x in grid], "x double")
-    joined = distinct.join(small_side(stats), by, "inner").crossJoin(F.broadcast(pts))
+    joined = distinct.join(stats, by, "inner").crossJoin(F.broadcast(pts))
     kern = F.col("_c") * F.exp(-F.pow(F.col("x") - F.col(col), 2) / (2 * F.pow(F.col("_h"), 2)))
     return joined.groupBy(*by, "x", "_n", "_h").agg(F.sum(kern).alias("_k")).select(
         *by, "x", (F.col("_k") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density")

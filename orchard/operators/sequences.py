@@ -54,7 +54,7 @@ def transition_matrix(
         F.count(F.lit(1)).alias("transitions")
     )
     out_of = counts.groupBy("src").agg(F.sum("transitions").alias("_out"))
-    return counts.join(small_side(out_of), "src").select(
+    return counts.join(out_of, "src").select(
         "src", "dst", "transitions", (F.col("transitions") / F.col("_out")).alias("p")
     )
 
@@ -69,7 +69,7 @@ def current_states(visits: DataFrame, entity: str, ts: str, order: list[str], st
 
 def next_state(current: DataFrame, matrix: DataFrame) -> DataFrame:
     """(entity, current_state, dst, p) for every non-zero next-state probability."""
-    m = small_side(matrix.select(F.col("src").alias("current_state"), "dst", "p"))
+    m = matrix.select(F.col("src").alias("current_state"), "dst", "p")
     return current.join(m, "current_state").select("entity", "current_state", "dst", "p").where(F.col("p") > 0)
 
 

@@ -13,7 +13,6 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.operators.relational import small_side
 
 # Two or more Unicode letters, digits or underscores: accented words stay whole.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -84,7 +83,7 @@ def naive_bayes_fit(
     priors = docs.groupBy(label).agg(F.count(F.lit(1)).alias("_nc")).crossJoin(
         F.broadcast(docs.agg(F.count(F.lit(1)).alias("_n")))
     )
-    labels = small_side(
+    labels = F.broadcast(
         priors.join(W_c, label, "left").crossJoin(F.broadcast(V)).select(
             label, F.coalesce("_wtot", F.lit(0.0)).alias("_wtot"), "_vocab",
             F.log(F.col("_nc") / F.col("_n")).alias("log_prior"),
@@ -104,14 +103,14 @@ def naive_bayes_predict(weights: DataFrame, docs: DataFrame, model: DataFrame, i
     Documents without known terms get their prior only.  ``docs`` lists
     every document to score (ids columns).
     """
-    priors = small_side(model.select(label, "log_prior").distinct())
+    priors = model.select(label, "log_prior").distinct()
     contrib = (
         weights.join(model.select(label, "term", "log_prob"), "term")
         .groupBy(*ids, label)
         .agg(F.sum(F.col("weight") * F.col("log_prob")).alias("_s"))
     )
     scored = (
-        docs.select(*ids).crossJoin(priors)
+        docs.select(*ids).crossJoin(F.broadcast(priors))
         .join(contrib, [*ids, label], "left")
         .withColumn("_post", F.col("log_prior") + F.coalesce("_s", F.lit(0.0)))
     )

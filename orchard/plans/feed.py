@@ -52,8 +52,7 @@ def tweet_sentiment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "feed-sentiment")
     staging, quarantine = f"{base}/staging", f"{base}/quarantine"
     st.run_to_end(st.start_ingest(spark, table_path(data_dir, "messages"), staging, quarantine, f"{base}/ck-ingest"))
-    if not spark.catalog.databaseExists("orchard_feed"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS orchard_feed LOCATION '{scratch_path(spark, 'orchard_feed.db')}'")
+    spark.sql("CREATE DATABASE IF NOT EXISTS orchard_feed")
     table = "orchard_feed.scored_messages_" + base.rsplit("-", 1)[-1]
     q = st.start_sentiment_load(spark, staging, table, f"{base}/ck-load", available_now=True)
     st.run_to_end([q])

@@ -25,8 +25,7 @@ from pyspark.sql import types as T
 
 from orchard.operators.relational import audit_columns, audit_foreign_key, audit_primary_key, small_side
 from orchard.operators.reshape import align_panel, long_to_wide, wide_to_long
-from orchard.session import scratch_path
-from orchard.sources.tables import read_table
+from orchard.sources.tables import read_table, table_path
 
 MONEY = T.DecimalType(38, 2)
 SALES_YEARS = [1995, 1996, 1997, 1998]
@@ -112,25 +111,28 @@ ORDER BY line_count DESC
 # ---------------------------------------------------------------- revenue
 
 
+# Order lines are added up by order and then by customer, before they meet the names.
+BEST_CUSTOMERS_VIEW = """
+SELECT c.company_name, CAST(sum(s.revenue) AS DECIMAL(38,2)) AS revenue
+FROM (
+    SELECT o.customer_id, sum(t.revenue) AS revenue
+    FROM (SELECT order_id, sum(quantity * unit_price) AS revenue FROM {order_details} GROUP BY order_id) t
+    JOIN {trade_orders} o ON t.order_id = o.order_id
+    GROUP BY o.customer_id) s
+JOIN {customer_accounts} c ON s.customer_id = c.customer_id
+GROUP BY c.company_name
+ORDER BY revenue DESC NULLS LAST, c.company_name
+"""
+
+
 def best_customers(spark: SparkSession, data_dir: str, view_name: str = "best_customer_view") -> DataFrame:
     """Revenue per company name, largest first, also published as a view.
 
-    The view is a temporary view over the lazy plan, so every read
-    re-evaluates it against the current tables.
+    The view is stored as SQL text over the tables' folders, so every read
+    lists their files anew and sees rows that were added since.
     """
-    customers, orders, details = _tables(spark, data_dir, "customer_accounts", "trade_orders", "order_details")
-    per_customer = (
-        _orders_with_revenue(orders, details, "customer_id")
-        .groupBy("customer_id")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-    result = (
-        per_customer.join(customers.select("customer_id", "company_name"), on="customer_id", how="inner")
-        .groupBy("company_name")
-        .agg(F.sum("revenue").cast(MONEY).alias("revenue"))
-        .orderBy(F.col("revenue").desc_nulls_last(), F.col("company_name"))
-    )
-    result.createOrReplaceTempView(view_name)
+    files = {name: f"parquet.`{table_path(data_dir, name)}`" for name in ("customer_accounts", "trade_orders", "order_details")}
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS {BEST_CUSTOMERS_VIEW.format(**files)}")
     return spark.table(view_name)
 
 
@@ -708,7 +710,7 @@ def flag_rows(df: DataFrame, key: str | None, required: list[str]) -> DataFrame:
             .where(F.col("_n") > 1)
             .select(key, F.lit(True).alias("_dup"))
         )
-        out = out.join(small_side(dups), key, "left")
+        out = out.join(dups, key, "left")
         reason = F.when(F.col(key).isNull(), "null_key").when(F.col("_dup"), "duplicate_key")
     for c in required:
         reason = F.coalesce(reason, F.when(F.col(c).isNull(), F.lit("null_required")))
@@ -725,8 +727,6 @@ def sales_tables_load(
     row as JSON.  Reruns overwrite tables and quarantine.  Returns rows read,
     loaded and quarantined per table, counted from the written tables.
     """
-    if location is None and not spark.catalog.databaseExists(database):
-        location = scratch_path(spark, f"{database}.db")
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{loc}")
     quarantined = []
@@ -797,23 +797,16 @@ FROM (SELECT {cond} AS bad FROM {t} x)"""
 
 # ---------------------------------------------------------------- column rules
 
-# Declared column rules of the customer and order tables: required columns
-# and maximum text lengths (CHAR(5) for the customer id).
+# What reports rely on: columns that they group, join or mail by must be filled,
+# customer ids have six letters, and shipping dates are written yyyy-MM-dd.
 COLUMN_RULES = {
     "customer_accounts": {
-        "not_null": ["company_name", "contact_name", "address", "city", "region", "postal_code", "country", "phone"],
-        "max_length": {
-            "customer_id": 5, "company_name": 100, "contact_name": 100, "contact_title": 50, "address": 100,
-            "city": 50, "region": 50, "postal_code": 10, "country": 20, "phone": 20, "fax": 20,
-        },
+        "not_null": ["customer_id", "company_name", "contact_title", "postal_code", "country"],
+        "max_length": {"customer_id": 6},
     },
     "trade_orders": {
-        "not_null": ["customer_id", "employee_id", "shipment_name", "shipment_address", "shipment_city",
-                     "shipment_postal_code", "shipment_country"],
-        "max_length": {
-            "customer_id": 5, "shipment_name": 100, "shipment_address": 100, "shipment_city": 50,
-            "shipment_region": 50, "shipment_postal_code": 10, "shipment_country": 20,
-        },
+        "not_null": ["order_id", "customer_id", "date_of_order", "date_of_shipment", "freight", "shipment_postal_code"],
+        "max_length": {"customer_id": 6, "date_of_shipment": 10},
     },
 }
 

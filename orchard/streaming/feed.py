@@ -178,7 +178,10 @@ def extract_new(spark: SparkSession, staging: str, checkpoint: str, out: str, ru
         raise q.exception()
     try:
         return spark.read.schema(STAGED_SCHEMA).parquet(target).select(*STAGED_SCHEMA.fieldNames())
-    except AnalysisException:  # no batch ran, so the run folder does not exist: nothing new
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch ran, so the run folder does not exist: nothing new.
         return spark.createDataFrame([], STAGED_SCHEMA)
 
 

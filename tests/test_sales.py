@@ -74,3 +74,19 @@ def test_sales_tables_load(spark, odd, tmp_path):
     q = spark.table("sales_load_test.quarantine")
     assert set(q.columns) == {"table_name", "reason", "row"}
     assert dict(spark.table("sales_load_test.order_details").dtypes)["quantity"] == "smallint"
+
+
+def test_best_customers_view_sees_new_lines(spark, sf0001, tmp_path):
+    for name in ("customer_accounts", "trade_orders", "order_details"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = sales.best_customers(spark, str(tmp_path), "best_now").first()
+    order = spark.sql(
+        f"SELECT o.order_id FROM parquet.`{tmp_path}/trade_orders.parquet` o JOIN parquet.`{tmp_path}/customer_accounts.parquet` c"
+        f" ON o.customer_id = c.customer_id WHERE c.company_name = '{before.company_name.replace(chr(39), chr(92) + chr(39))}'"
+    ).first()[0]
+    lines = spark.read.parquet(str(tmp_path / "order_details.parquet"))
+    new = spark.createDataFrame([(order, 1, 10)], "order_id long, product_id int, unit_price int").selectExpr(
+        "order_id", "product_id", "CAST(unit_price AS DECIMAL(18,2)) AS unit_price", "CAST(3 AS SMALLINT) AS quantity", "0D AS discount"
+    )
+    new.select(lines.columns).write.mode("append").parquet(str(tmp_path / "order_details.parquet"))
+    assert spark.table("best_now").first().revenue == before.revenue + 30
