@@ -28,7 +28,7 @@ from orchard.sources.tables import read_table
 
 DEPTH = 6
 #: Documents that are scored together, and distinct words whose costs are added up together.
-BLOCK_DOCS, BLOCK_WORDS = 8192, 250_000
+BLOCK_DOCS, BLOCK_WORDS = 8192, 200_000
 END = b"\n"  # no word holds it
 SPACE = 0x20
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -191,23 +191,28 @@ def byte_costs(vocabulary: DataFrame) -> DataFrame:
 
 
 def word_costs(vocabulary: DataFrame) -> DataFrame:
-    """(word, n, cost): log10 probability of each word of (word, n) with the space after it."""
+    """Add `cost` to rows of (word, n, blocks): log10 probability of each word with the space after it."""
     blocks = max(1, vocabulary.count() // BLOCK_WORDS)
     words = vocabulary.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
 
     def used(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, part in batch.groupby("block"):
-                yield pd.DataFrame({"block": block, "code": np.unique(coded_bytes(part["word"].tolist())[0])})
+                seen[block] = np.union1d(seen.get(block, np.zeros(0, np.int64)), coded_bytes(part["word"].tolist())[0])
+        for block, code in seen.items():
+            yield pd.DataFrame({"block": block, "code": code})
 
     def add_up(part: pd.DataFrame, costs: pd.DataFrame) -> pd.DataFrame:
-        costs = costs.drop_duplicates("code").sort_values("code")  # a block read in several batches asks more than once
+        costs = costs.sort_values("code")
         code, word = coded_bytes(part["word"].tolist())
         cost = costs["cost"].to_numpy()[np.searchsorted(costs["code"].to_numpy(), code)]
-        return pd.DataFrame({"word": part["word"], "n": part["n"], "cost": np.bincount(word, cost, len(part))})
+        return part.drop(columns="block").assign(cost=np.bincount(word, cost, len(part)))
 
     needed = words.repartition("block").mapInPandas(used, "block long, code long").join(byte_costs(vocabulary), "code")
-    return words.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(add_up, "word binary, n long, cost double")
+    return words.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(
+        add_up, "word binary, n long, blocks array<long>, cost double"
+    )
 
 
 def score_texts(rows: DataFrame) -> DataFrame:
@@ -229,11 +234,13 @@ def score_texts(rows: DataFrame) -> DataFrame:
                 other: set[bytes] = set()
                 for body, train in zip(part["body"], part["train"], strict=True):
                     (learned if train else other).update(tokens(body))
-                seen = [*learned.items(), *((w, 0) for w in other if w not in learned)]
-                yield pd.DataFrame(seen, columns=["word", "n"]).assign(block=block)
+                for word in other:
+                    learned.setdefault(word, 0)
+                yield pd.DataFrame({"word": list(learned), "n": np.fromiter(learned.values(), np.int64, len(learned)), "block": block})
 
-    used = stored(held.mapInPandas(count, "word binary, n long, block long"), "words")
-    vocabulary = stored(used.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    # Each word keeps the numbers of the blocks that use it, at most one per task and block, to find its way back.
+    used = held.mapInPandas(count, "word binary, n long, block long")
+    vocabulary = stored(used.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
     def score(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -248,7 +255,7 @@ def score_texts(rows: DataFrame) -> DataFrame:
             out.append((doc_id, train, len(words), int((n[at] > 0).sum()), total, base[at].sum(), cost[at].sum(), -cost[at].sum() / np.log10(2) / size))
         return pd.DataFrame(out, columns=["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
 
-    slices = used.select("block", "word").join(word_costs(vocabulary), "word")
+    slices = word_costs(vocabulary).select(F.explode("blocks").alias("block"), "word", "n", "cost")
     return held.groupBy("block").cogroup(slices.groupBy("block")).applyInPandas(
         score, "id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     )

@@ -28,7 +28,9 @@ MARK = "▁"  # stands for a space in pieces
 WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 NEVER = np.iinfo(np.int32).max
 #: Words whose ids a task remembers; it starts anew beyond this number.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Characters whose words are held as objects at a time.
+BATCH_CHARS = 1 << 20
 #: Characters that are merged together.
 BLOCK_CHARS = 1 << 17
 
@@ -166,6 +168,18 @@ class PieceModel:
     def encode(self, texts: Iterable[str | None], known: dict[str, bytes] | None = None) -> list[bytes]:
         """Ids of each text, begin and end included, as little-endian unsigned 32-bit numbers; null is the empty text."""
         known, out = {} if known is None else known, []
+        batch, chars = [], 0
+        for text in texts:
+            batch.append(text)
+            chars += len(text or "")
+            if chars >= BATCH_CHARS:
+                out += self._encode_batch(batch, known)
+                batch, chars = [], 0
+        return out + self._encode_batch(batch, known)
+
+    def _encode_batch(self, texts: list[str | None], known: dict[str, bytes]) -> list[bytes]:
+        if len(known) > REMEMBERED:
+            known.clear()
         begin, end = (np.array([k], "<u4").tobytes() for k in (self.begin, self.end))
         split = [WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in known]
@@ -176,9 +190,7 @@ class PieceModel:
                 count += 1
             known.update(zip(new[:count], self.encode_words(new[:count]), strict=True))
             new = new[count:]
-        for words in split:
-            out.append(begin + b"".join(map(known.__getitem__, words)) + end)
-        return out
+        return [begin + b"".join(map(known.__getitem__, words)) + end for words in split]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids as `encode` returns them; begin and end say nothing, each stray byte becomes U+FFFD."""
@@ -202,9 +214,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, bytes] = {}
         for texts in batches:
-            yield pd.Series([np.frombuffer(b, "<u4").astype(np.int32) for b in model.value.encode(texts, known)])
-            if len(known) > REMEMBERED:
-                known.clear()
+            yield pd.Series([np.frombuffer(b, "<i4") for b in model.value.encode(texts, known)])
 
     return docs.select(F.col(id_col).alias("id"), ids(text_col).alias("ids"))
 

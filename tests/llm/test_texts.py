@@ -108,7 +108,7 @@ def test_words_that_reveal_a_person(spark):
 
 def test_language_evidence(spark):
     english, german = "the cat and the dog were in the house with a friend", "der hund und die katze waren mit einem freund im haus"
-    model = language.train_text_model(spark.createDataFrame([(english, "en"), (german, "de"), (None, "fr"), ("x", None)] * 5, "t string, l string"), "t", "l")
+    model = language.train_text_model(spark.createDataFrame([(english * 300, "en"), (german * 300, "de"), (None, "fr"), ("x", None)] * 2, "t string, l string"), "t", "l")
     assert model.languages == ["de", "en"]
     rows = [(k, english, "en", "a.example.com") for k in range(9)] + [(k, german, "de", "b.example.de") for k in range(10, 19)]
     rows += [(20, "haus", None, "b.example.de"), (21, None, "en", None), (22, "12345 !!", "", ""), (24, "жзщ чшю ъыэ " * 20, None, None)]
