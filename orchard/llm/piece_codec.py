@@ -11,7 +11,6 @@ those of its words in a row.
 from __future__ import annotations
 
 import codecs
-import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -20,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from orchard.sources.tables import read_table
 
@@ -31,6 +29,8 @@ NEVER = np.iinfo(np.int32).max
 REMEMBERED = 200_000
 #: Characters whose words are held as objects at a time.
 BATCH_CHARS = 1 << 20
+#: Texts whose results a task holds before it sends them on.
+SLICE = 256
 #: Characters that are merged together.
 BLOCK_CHARS = 1 << 17
 
@@ -214,11 +214,30 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, bytes] = {}
         for texts in batches:
-            yield pd.Series([np.frombuffer(b, "<i4") for b in model.value.encode(texts, known)])
+            for k in range(0, len(texts), SLICE):
+                yield pd.Series([np.frombuffer(b, "<i4") for b in model.value.encode(texts[k : k + SLICE], known)])
 
     return docs.select(F.col(id_col).alias("id"), ids(text_col).alias("ids"))
 
 
+def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids, decoded): as `encode_texts`, but with the ids in binary, and the text that they decode to.
+
+    Both happen in one pass, so the ids go to Python and back only once.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known: dict[str, bytes] = {}
+        for texts in batches:
+            for k in range(0, len(texts), SLICE):
+                ids = model.value.encode(texts[k : k + SLICE], known)
+                yield pd.DataFrame({"ids": ids, "decoded": [model.value.decode(i) for i in ids]})
+
+    return docs.select(F.col(id_col).alias("id"), coded(text_col).alias("coded")).select("id", "coded.*")
+
+
 def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add `text`, what the model's ids in column `ids` stand for; null ids give null."""
     model = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_path))
@@ -235,18 +254,12 @@ def default_model(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-@F.pandas_udf(StringType())
-def _ids_digest(ids: pd.Series) -> pd.Series:
-    return pd.Series([hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest() for i in ids], dtype=object)
-
-
 def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode all documents; digests of the ids and of the decoded texts."""
-    path = default_model(tokenizer_dir)
-    coded = decode_texts(encode_texts(read_table(spark, folder, "documents"), path), path)
+    coded = encode_and_decode(read_table(spark, folder, "documents"), default_model(tokenizer_dir))
     return coded.select(
         F.col("id").alias("doc_id"),
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.expr("length(ids) DIV 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -31,6 +31,9 @@ def test_codec_equals_library(spark):
     for row in piece_codec.decode_texts(piece_codec.encode_texts(docs, path), path).collect():
         expected = library.encode(texts[row.id] or "", add_bos=True, add_eos=True)
         assert row.ids == expected and row.text == library.decode(expected)
+    for row in piece_codec.encode_and_decode(docs, path).collect():
+        expected = library.encode(texts[row.id] or "", add_bos=True, add_eos=True)
+        assert np.frombuffer(row.ids, "<u4").tolist() == expected and row.decoded == library.decode(expected)
 
 
 def test_decode_stray_bytes():
