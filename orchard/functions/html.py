@@ -1,50 +1,78 @@
-"""HTML helpers as column expressions.
+"""Elements of HTML pages, read with the standard library's parser in Arrow batches.
 
-Elements are located with Java regular expressions after comments,
-scripts and styles are removed, all inside the JVM.  Only entity decoding
-runs in Python, as an Arrow-batched pandas UDF over the already-extracted
-text, using the standard library's HTML5 entity table.
+Nesting, attribute quoting and character references follow HTML; markup in
+comments, scripts and styles never counts.
 """
 
 from __future__ import annotations
 
-import html as _html
+import re
+from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
+#: Elements without content, which have no end tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+HIDDEN = {"script", "style"}
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
-def strip_invisible(c: Column) -> Column:
-    """Remove comments, scripts and styles, whose markup never counts."""
-    no_comments = F.regexp_replace(c, r"(?s)<!--.*?-->", "")
-    no_scripts = F.regexp_replace(no_comments, r"(?is)<script\b.*?</script\s*>", "")
-    return F.regexp_replace(no_scripts, r"(?is)<style\b.*?</style\s*>", "")
 
+class _Elements(HTMLParser):
+    """Collects text and first link of every element whose attribute has exactly the value."""
 
-def elements_by_attr(c: Column, attr: str, value: str) -> Column:
-    """Inner HTML of every element whose ``attr`` is exactly ``value``, in document order."""
-    pattern = rf"""(?is)<(\w+)\b[^>]*\s{attr}\s*=\s*["']{value}["'][^>]*>(.*?)</\1\s*>"""
-    return F.regexp_extract_all(c, F.lit(pattern), 2)
+    def __init__(self, attr: str, value: str):
+        super().__init__(convert_charrefs=True)
+        self.attr, self.value = attr, value
+        self.found: list[dict] = []
+        self.open: list[tuple[str, dict | None]] = []
 
+    def _within(self) -> list[dict]:
+        return [element for _, element in self.open if element is not None]
 
-def strip_tags(c: Column) -> Column:
-    return F.regexp_replace(c, r"<[^>]*>", "")
+    def handle_starttag(self, tag, attrs):
+        element = None
+        if next((v for k, v in attrs if k == self.attr), None) == self.value:
+            element = {"text": [], "href": None}
+            self.found.append(element)
+        if tag == "a" and (href := self._href_as_written()):
+            for outer in [*self._within(), *([element] if element else [])]:
+                outer["href"] = outer["href"] or href
+        if tag not in VOID:
+            self.open.append((tag, element))
 
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)  # the slash closes nothing in HTML
 
-def first_href(c: Column) -> Column:
-    """href of the first link, as written; NULL when there is none."""
-    return F.nullif(F.regexp_extract(c, r"""(?is)<a\b[^>]*\shref\s*=\s*["']([^"']*)["']""", 1), F.lit(""))
+    def handle_endtag(self, tag):
+        at = next((k for k in reversed(range(len(self.open))) if self.open[k][0] == tag), None)
+        if at is not None:
+            del self.open[at:]
 
+    def handle_data(self, data):
+        if self.open and self.open[-1][0] not in HIDDEN:
+            for element in self._within():
+                element["text"].append(data)
 
-@pandas_udf(StringType())
-def unescape(s: pd.Series) -> pd.Series:
-    """Decode HTML entities (named, decimal and hexadecimal)."""
-    return s.map(lambda v: _html.unescape(v) if isinstance(v, str) else v)
+    def _href_as_written(self) -> str | None:
+        attributes = ATTRIBUTE.finditer(self.get_starttag_text(), 2)
+        return next((m[2] or m[3] or m[4] for m in attributes if m[1].lower() == "href"), None)
 
 
-def element_text(inner: Column) -> Column:
-    """Text nodes of an element: tags dropped, entities decoded."""
-    return unescape(strip_tags(inner))
+def find_elements(page: str | None, attr: str, value: str) -> list[dict]:
+    """Text and first href of each element whose ``attr`` is exactly ``value``, in document order; null has none."""
+    parser = _Elements(attr, value)
+    parser.feed(page or "")
+    parser.close()
+    return [{"text": "".join(e["text"]), "href": e["href"]} for e in parser.found]
+
+
+def elements_by_attr(page: Column, attr: str, value: str) -> Column:
+    """`find_elements` as a column: an array of (text, href); href is as written, NULL without a link."""
+
+    @F.pandas_udf("array<struct<text: string, href: string>>")
+    def elements(pages: pd.Series) -> pd.Series:
+        return pd.Series([find_elements(p, attr, value) for p in pages], dtype=object)
+
+    return elements(page)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.expressions import normalize_text
-from orchard.functions.html import element_text, elements_by_attr, first_href, strip_invisible
+from orchard.functions.html import elements_by_attr
 from orchard.operators import features as fe
 from orchard.operators import text as tx
 from orchard.sources.tables import read_table
@@ -34,11 +34,11 @@ def corpus_from_pages(pages: DataFrame) -> DataFrame:
     kept = latest_song_pages(pages)
     elems = kept.select(
         "artist", "title", "page_id",
-        F.posexplode(elements_by_attr(strip_invisible(F.col("html")), "id", "lyric-body-text")).alias("_pos", "_inner"),
+        F.posexplode(elements_by_attr(F.col("html"), "id", "lyric-body-text")).alias("_pos", "_element"),
     )
     return elems.select(
         "artist", "title", "page_id", (F.col("_pos") + 1).cast("int").alias("element_no"),
-        normalize_text(element_text(F.col("_inner"))).alias("text"),
+        normalize_text(F.col("_element.text")).alias("text"),
     )
 
 
@@ -53,11 +53,11 @@ def lyrics_corpus_build(spark: SparkSession, data_dir: str, out_dir: str | None
 def extract_song_links(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """First twenty song links of each artist index page."""
     pages = read_table(spark, data_dir, "lyric_pages").where(F.col("kind") == "index")
-    cells = F.slice(elements_by_attr(strip_invisible(F.col("html")), "class", "tal qx"), 1, limit)
-    return pages.select("page_id", "artist", F.posexplode(cells).alias("_pos", "_inner")).select(
+    cells = F.slice(elements_by_attr(F.col("html"), "class", "tal qx"), 1, limit)
+    return pages.select("page_id", "artist", F.posexplode(cells).alias("_pos", "_element")).select(
         "page_id", "artist", (F.col("_pos") + 1).cast("int").alias("position"),
-        element_text(F.col("_inner")).alias("title"),
-        F.concat(F.lit(LINK_PREFIX), first_href(F.col("_inner"))).alias("url"),
+        F.col("_element.text").alias("title"),
+        F.concat(F.lit(LINK_PREFIX), F.col("_element.href")).alias("url"),
     )
 
 

@@ -9,6 +9,7 @@ from html.parser import HTMLParser
 import regex
 import pytest
 
+from orchard.functions.html import find_elements
 from orchard.operators import text as tx
 from orchard.plans import lyrics as L
 from tests.oracle import duck
@@ -71,6 +72,18 @@ def _expected_corpus(folder):
     return out
 
 
+def test_elements_follow_nesting_and_exact_values():
+    # Pages made up for this test.
+    page = """<p>no</p><div id="song"><div>one &amp; </div>two<br>three<script>"<b id='song'>"</script></div>
+    <!-- <i id="song">no</i> --><i id="SONG">no</i><b id=song><a href="/x?a=1&amp;b=2">link</a><a href='/y'>s</a></b>"""
+    assert find_elements(page, "id", "song") == [
+        {"text": "one & twothree", "href": None},
+        {"text": "links", "href": "/x?a=1&amp;b=2"},
+    ]
+    assert find_elements(None, "id", "song") == find_elements("", "id", "song") == []
+    assert find_elements("<p id=song>left open", "id", "song") == [{"text": "left open", "href": None}]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_corpus_matches_html_parser(spark, request, which):
     folder = request.getfixturevalue(which)
