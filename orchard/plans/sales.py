@@ -19,7 +19,7 @@ product_suppliers) are broadcast only after a row-count check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -418,6 +418,79 @@ def dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_details"
 
 
+# ---------------------------------------------------------------- baskets and cohorts
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that share an order, with how often they do and their lift.
+
+    Lift compares the shared orders with what independent purchases would
+    give.  Repeated lines of an order count once; lines without an order or a
+    product are left out.  Pairs are counted before the shuffle, so a popular
+    pair reaches its task as one row per input partition.
+    """
+    (details,) = _tables(spark, data_dir, "order_details")
+    lines = details.select("order_id", "product_id").dropna().distinct()
+    baskets = lines.agg(F.count_distinct("order_id").alias("baskets"))
+    a, b = (lines.select("order_id", F.col("product_id").alias(f"product_{k}")) for k in "ab")
+    together = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    sizes = lines.groupBy("product_id").agg(F.count("*").alias("n"))
+    of_a, of_b = (sizes.select(F.col("product_id").alias(f"product_{k}"), F.col("n").alias(f"n_{k}")) for k in "ab")
+    n, n_a, n_b = F.col("orders_together"), F.col("n_a"), F.col("n_b")
+    return together.join(of_a, "product_a").join(of_b, "product_b").crossJoin(baskets).select(
+        "product_a", "product_b", "orders_together",
+        (n / n_a).alias("share_of_a"), (n / n_b).alias("share_of_b"),
+        (n.cast("double") * F.col("baskets") / (n_a.cast("double") * n_b)).alias("lift"),
+    )
+
+
+PRODUCT_PAIRS_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, product_id FROM order_details WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sizes AS (SELECT product_id, count(*) AS n FROM lines GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+  count(*) / any_value(x.n) AS share_of_a, count(*) / any_value(y.n) AS share_of_b,
+  count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM lines) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sizes x ON x.product_id = a.product_id JOIN sizes y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the customers who first ordered in a month that order again in each later month.
+
+    Orders are first reduced to one row per customer and month, so that a
+    customer with very many orders is no larger than its number of months.
+    Orders without a date or a customer are left out.
+    """
+    (orders,) = _tables(spark, data_dir, "trade_orders")
+    month = F.trunc(F.col("date_of_order").cast("date"), "month")
+    active = orders.select("customer_id", month.alias("month")).dropna().distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = (
+        active.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", since.cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active"))
+    )
+    customers = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", customers.alias("customers"), "active").withColumn(
+        "retention", F.col("active") / F.col("customers")
+    )
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT customer_id, date_trunc('month', date_of_order)::DATE AS month
+  FROM trade_orders WHERE date_of_order IS NOT NULL AND customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS customers FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, any_value(customers) AS customers,
+  count(*) AS active, count(*) / any_value(customers) AS retention
+FROM active JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, months_since
+"""
+
+
 # ---------------------------------------------------------------- panel and reshape
 
 

@@ -109,3 +109,12 @@ def test_survival_feature_fit_matches_numpy(spark, odd):
                 want.append(e)
         assert np.allclose(edges, want, atol=1e-12)
     assert spec.categories["embarked"] == sorted(p.embarked.fillna("missing").unique())
+
+
+def test_survival_report_interval(spark, sf001):
+    r = sv.survival_report(spark, sf001).first()
+    assert r.train_rows + r.test_rows == duck(sf001).execute("SELECT count(*) FROM passengers").fetchone()[0]
+    spread = np.sqrt(r.test_accuracy * (1 - r.test_accuracy) / r.test_rows)
+    assert abs(r.lower - (r.test_accuracy - 1.96 * spread)) < 0.5 * spread + 0.001
+    assert abs(r.upper - (r.test_accuracy + 1.96 * spread)) < 0.5 * spread + 0.001
+    assert abs(r.cv_accuracy - r.test_accuracy) < 5 * spread

@@ -30,6 +30,8 @@ CASES = [
     (sales.primary_key_audit, sales.PRIMARY_KEY_AUDIT_SQL),
     (sales.foreign_key_audit, sales.FOREIGN_KEY_AUDIT_SQL),
     (sales.sales_column_audit, sales.SALES_COLUMN_AUDIT_SQL),
+    (sales.product_pairs, sales.PRODUCT_PAIRS_SQL),
+    (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
 ]
 
 
