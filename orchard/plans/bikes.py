@@ -89,9 +89,13 @@ FROM (SELECT CAST(hour({_TS}) AS INTEGER) AS hour, count(count) AS n, avg(count)
 
 
 def demand_scatter_grid(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Demand-weighted 10 × 10 bin counts of temperature against humidity."""
-    df = read_table(spark, data_dir, "bike_hours").where(F.col("humidity").between(0, 100) & F.col("temp").isNotNull())
-    rng = df.agg(F.min("temp").alias("_lo"), F.max("temp").alias("_hi"))
+    """Demand-weighted 10 × 10 bin counts of temperature against humidity.
+
+    The temperature range is that of all rows; those with a humidity outside 0 to 100 are not counted.
+    """
+    hours = read_table(spark, data_dir, "bike_hours")
+    rng = hours.agg(F.min("temp").alias("_lo"), F.max("temp").alias("_hi"))
+    df = hours.where(F.col("humidity").between(0, 100) & F.col("temp").isNotNull())
     t_bin = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.floor((F.col("temp") - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))) + 1).cast("int"))
     )
@@ -105,7 +109,7 @@ def demand_scatter_grid(spark: SparkSession, data_dir: str, bins: int = 10) -> D
 
 DEMAND_SCATTER_GRID_SQL = """
 WITH v AS (SELECT * FROM bike_hours WHERE humidity BETWEEN 0 AND 100 AND temp IS NOT NULL),
-r AS (SELECT min(temp) AS lo, max(temp) AS hi FROM v)
+r AS (SELECT min(temp) AS lo, max(temp) AS hi FROM bike_hours)
 SELECT CASE WHEN hi = lo THEN 1 ELSE least(10, CAST(floor((temp - lo) * 10 / (hi - lo)) AS INTEGER) + 1) END AS temp_bin,
   least(10, CAST(floor(humidity * 10 / 100.0) AS INTEGER) + 1) AS humidity_bin,
   count(*) AS rows, CAST(sum(count) AS BIGINT) AS demand
