@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.operators.windows import global_running_sum
@@ -52,52 +52,47 @@ def confusion_matrix(df: DataFrame, label: str, pred: str, classes: Sequence[int
     )
 
 
-def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Positives and negatives per distinct score, with running totals from the top score."""
+def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Positives and negatives per distinct score, with running totals from the top score; per ``by`` if given."""
     base = df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-    per = base.groupBy(F.col(score).cast("double").alias("threshold")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
-    )
-    cum = global_running_sum(per, "threshold", ["pos", "neg"], descending=True)
-    totals = base.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) != 1).alias("N"))
-    return cum.crossJoin(F.broadcast(totals))
+    counts = [F.count_if(F.col(label) == 1), F.count_if(F.col(label) != 1)]
+    per = base.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(counts[0].alias("pos"), counts[1].alias("neg"))
+    cum = global_running_sum(per, "threshold", ["pos", "neg"], descending=True, by=by).withColumn("_g", F.struct(F.lit(0), *by))
+    totals = base.groupBy(F.struct(F.lit(0), *by).alias("_g")).agg(counts[0].alias("P"), counts[1].alias("N"))
+    return cum.join(totals, "_g").drop("_g")
 
 
-def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
-    """(threshold, fpr, tpr) per distinct score, plus the origin with a NULL threshold."""
-    c = score_counts(df, label, score)
-    pts = c.select(
-        "threshold",
+def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., threshold, fpr, tpr) per distinct score, plus the origin with a NULL threshold."""
+    pts = score_counts(df, label, score, by).select(
+        *by, "threshold",
         F.try_divide(F.col("cum_neg"), F.col("N")).cast("double").alias("fpr"),
         F.try_divide(F.col("cum_pos"), F.col("P")).cast("double").alias("tpr"),
     )
-    origin = df.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
+    starts = df.select(*by).distinct() if by else df.sparkSession.range(1)
+    origin = starts.select(*by, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(pts)
 
 
-def pr_curve(df: DataFrame, label: str, score: str) -> DataFrame:
-    """(threshold, precision, recall) per distinct score."""
-    c = score_counts(df, label, score)
-    return c.select(
-        "threshold",
+def pr_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., threshold, precision, recall) per distinct score."""
+    return score_counts(df, label, score, by).select(
+        *by, "threshold",
         F.try_divide(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg")).cast("double").alias("precision"),
         F.try_divide(F.col("cum_pos"), F.col("P")).cast("double").alias("recall"),
     )
 
 
-def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Trapezoid area under the ROC points, as the rank statistic with ties counting half.
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Trapezoid area under the ROC points, as the rank statistic with ties counting half: (by..., auc).
 
-    Each distinct score contributes neg(s)·(positives above s + pos(s)/2).
+    Each distinct score contributes neg(s)·(positives above s + pos(s)/2).  The
+    area is NULL without both positives and negatives; without ``by``, an
+    input without scored rows has one row with NULL.
     """
-    c = score_counts(df, label, score)
     term = F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0)
-    return c.groupBy("P", "N").agg(F.sum(term).alias("_s")).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_s") / (F.col("P") * F.col("N"))).alias("auc")
-    ).unionByName(
-        # An input without scored rows still yields one row with a NULL area.
-        df.sparkSession.createDataFrame([(None,)], "auc double")
-    ).agg(F.max("auc").alias("auc"))
+    pairs = F.max(F.col("P") * F.col("N"))
+    return score_counts(df, label, score, by).groupBy(*by).agg(F.when(pairs > 0, F.sum(term) / pairs).alias("auc"))
 
 
 def regression_metrics(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
@@ -143,8 +138,3 @@ def bootstrap_accuracy(
         F.percentile(acc, lo).alias("lower"),
         F.percentile(acc, hi).alias("upper"),
     )
-
-
-def rank_by(df: DataFrame, score: str, partition: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(F.col(score).desc())
-    return df.withColumn("rank", F.rank().over(w))

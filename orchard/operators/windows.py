@@ -52,26 +52,29 @@ def global_running_sum(
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
     inclusive: bool = True,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Running totals of ``cols`` over one global order of distinct ``order`` values.
+    """Running totals of ``cols`` over one global order of distinct ``order`` values, or one order per ``by``.
 
     ``df`` must hold one row per distinct ``order`` value (aggregate first).
-    Adds ``cum_<c>`` (including the row itself when ``inclusive``).
+    Adds ``cum_<c>`` (including the row itself when ``inclusive``).  Rows whose
+    ``by`` is NULL form a group.
     """
     sign = -1.0 if descending else 1.0
     key = F.col(order).cast("double") * F.lit(sign)
     fracs = [i / buckets for i in range(1, buckets)]
     edges = df.agg(F.percentile_approx(key, fracs, 10000).alias("_edges"))
     b = df.crossJoin(F.broadcast(edges)).withColumn("_b", F.size(F.filter("_edges", lambda e: e < key))).drop("_edges")
-    totals = b.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    prior = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_g", F.struct(F.lit(0), *by))
+    totals = b.groupBy("_g", "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    prior = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_b", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_o_{c}") for c in cols]
+        "_g", "_b", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_o_{c}") for c in cols]
     )
     order_expr: Column = F.col(order).desc() if descending else F.col(order).asc()
     upto = 0 if inclusive else -1
-    within = Window.partitionBy("_b").orderBy(order_expr).rowsBetween(Window.unboundedPreceding, upto)
-    out = b.join(F.broadcast(offsets), "_b", "inner")
+    within = Window.partitionBy("_g", "_b").orderBy(order_expr).rowsBetween(Window.unboundedPreceding, upto)
+    out = b.join(offsets, ["_g", "_b"], "inner")
     return out.select(
         *[c for c in df.columns],
         *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"cum_{c}") for c in cols],

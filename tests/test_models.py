@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from orchard.operators import metrics as me
 from orchard.operators import models as mo
 from orchard.plans import bike_models as bm
 from orchard.plans import survival as sv
@@ -118,3 +120,26 @@ def test_survival_report_interval(spark, sf001):
     assert abs(r.lower - (r.test_accuracy - 1.96 * spread)) < 0.5 * spread + 0.001
     assert abs(r.upper - (r.test_accuracy + 1.96 * spread)) < 0.5 * spread + 0.001
     assert abs(r.cv_accuracy - r.test_accuracy) < 5 * spread
+
+
+def test_tree_predicts_the_majority_of_equal_feature_rows(spark, sf001):
+    train, _ = sv._split(spark, sf001)
+    spec, tree = sv.fit_survival(train, kind="tree")
+    rows = sv.featurize(train.where("survived IS NOT NULL"), spec)
+    got = tree.transform(rows).select(vector_to_array("features").alias("x"), "survived", "prediction").toPandas()
+    share = got.groupby(got.x.map(tuple)).survived.transform("mean")
+    assert len(got) == rows.count()
+    assert ((got.prediction == 1) == (share >= 0.5)).all()
+
+
+def test_curves_by_group_match_single_curves(spark):
+    rng = np.random.default_rng(3)
+    rows = [(g, int(rng.random() < 0.4), float(rng.integers(0, 12))) for g in ("a", "b", None) for _ in range(80)]
+    df = spark.createDataFrame(rows, "g string, y int, s double")
+    for curve in (me.roc_curve, me.pr_curve, me.roc_auc):
+        together = {tuple(r) for r in curve(df, "y", "s", ["g"]).collect()}
+        apart = {(g, *r) for g in ("a", "b", None) for r in curve(df.where(F.col("g").eqNullSafe(g)), "y", "s").collect()}
+        assert together == apart
+    for g, auc in me.roc_auc(df, "y", "s", ["g"]).collect():
+        pos, neg = ([s for h, y, s in rows if h == g and y == k] for k in (1, 0))
+        assert abs(auc - np.mean([(p > n) + (p == n) / 2 for p in pos for n in neg])) < 1e-12
