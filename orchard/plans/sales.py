@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 from orchard.operators.relational import audit_columns, audit_foreign_key, audit_primary_key, small_side
 from orchard.operators.reshape import align_panel, long_to_wide, wide_to_long
+from orchard.session import scratch_path, stored
+from orchard.sources.files import csv_sink, typed_load
 from orchard.sources.tables import read_table, table_path
 
 MONEY = T.DecimalType(38, 2)
@@ -868,6 +870,32 @@ FROM (SELECT {cond} AS bad FROM {t} x)"""
 )
 
 
+# ---------------------------------------------------------------- exchange as CSV
+
+EXCHANGED = ["trade_orders", "order_details", "products", "customer_accounts", "product_suppliers"]
+
+
+def load_csv_table(spark: SparkSession, path: str, schema: T.StructType, table: str) -> None:
+    """Replace a managed table by the rows of CSV files; if a line does not fit, the table stays as it was."""
+    stored(typed_load(spark, path, schema), "csv-load").write.mode("overwrite").saveAsTable(table)
+
+
+def sales_csv_exchange(
+    spark: SparkSession, data_dir: str, database: str = "orchard_exchange", out_dir: str | None = None
+) -> DataFrame:
+    """Write five sales tables as CSV, load them from there into managed tables, and return the loaded orders."""
+    out_dir = out_dir or scratch_path(spark, "csv")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in EXCHANGED:
+        source = read_table(spark, data_dir, name)
+        csv_sink(source, f"{out_dir}/{name}")
+        load_csv_table(spark, f"{out_dir}/{name}", source.schema, f"{database}.{name}")
+    return spark.table(f"{database}.trade_orders")
+
+
+SALES_CSV_EXCHANGE_SQL = "SELECT * FROM trade_orders"
+
+
 # ---------------------------------------------------------------- column rules
 
 # What reports rely on: columns that they group, join or mail by must be filled,

@@ -15,21 +15,30 @@ from pyspark.sql import types as T
 STATION_LINE = r"^\s*-?\d+\s*,\s*-?\d+\s*,\s*-?\d+\s*,\s*-?\d+\s*$"
 
 
-def csv_scan(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None) -> DataFrame:
-    """Header CSV; types inferred unless a schema is given (give one in production)."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+# NULL is an empty field, an empty text is ""; quotes in a text are doubled; outer spaces and line breaks stay.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
-def typed_load(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """CSV load against declared types; a malformed row fails the job."""
-    return spark.read.option("header", True).option("sep", sep).option("mode", "FAILFAST").schema(schema).csv(path)
+def typed_load(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """CSV files of `csv_sink` against declared types; a line that does not fit fails the job.
+
+    Read every column: Spark does not check fields that a query leaves out.
+    """
+    # The reader turns texts equal to its null value into NULL, so that value is one that no text holds.
+    read = spark.read.options(**CSV_FORMAT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue="\0", emptyValue="")
+    return read.schema(schema).csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write with a header and no index column."""
-    df.write.mode(mode).option("header", True).csv(path)
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write CSV files with a header line each."""
+    df.write.mode(mode).options(**CSV_FORMAT, nullValue="", emptyValue='""').csv(path)
 
 
 def preamble_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -66,8 +75,3 @@ def corpus_scan(spark: SparkSession, root: str, suffix: str = ".html") -> DataFr
         F.regexp_extract(name, r"^(\d+)", 1).cast("long").alias("page_id"),
         F.col("value").alias("html"),
     )
-
-
-def corpus_sink(df: DataFrame, path: str, label: str = "artist") -> None:
-    """Write a labelled corpus, one folder per label."""
-    df.write.mode("overwrite").partitionBy(label).parquet(path)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from orchard.plans import sales
+from orchard.sources.files import csv_sink
+from orchard.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -92,3 +96,26 @@ def test_best_customers_view_sees_new_lines(spark, sf0001, tmp_path):
     )
     new.select(lines.columns).write.mode("append").parquet(str(tmp_path / "order_details.parquet"))
     assert spark.table("best_now").first().revenue == before.revenue + 30
+
+
+def test_csv_exchange_loses_nothing(spark, odd):
+    sales.sales_csv_exchange(spark, odd, database="exchange_test")
+    for name in sales.EXCHANGED:
+        source, loaded = read_table(spark, odd, name), spark.table(f"exchange_test.{name}")
+        assert loaded.schema.simpleString() == source.schema.simpleString()
+        assert loaded.count() == source.count()
+        assert source.exceptAll(loaded).isEmpty()
+
+
+def test_csv_keeps_odd_text_and_refuses_bad_lines(spark, tmp_path):
+    texts = ["", None, " a ", 'say "hi", twice', "one\ntwo", "one\r\ntwo", "\r", '"', '""', "007", "é\\", '\\"', "null", "#x"]
+    rows = [(k, t, datetime(2020, 1, 2, 3, 4, 5, 678901), 0.1 + 0.2, t) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "k int, t string, at timestamp_ntz, x double, last string")
+    csv_sink(df, f"{tmp_path}/good")
+    sales.load_csv_table(spark, f"{tmp_path}/good", df.schema, "odd_texts")
+    assert sorted(map(tuple, spark.table("odd_texts").collect())) == sorted(rows)
+    for n, line in enumerate(["1,a,2020-01-02T03:04:05.000000,1.5", "1,a,2020-01-02T03:04:05.000000,1.5,b,c", "x,a,2020-01-02T03:04:05.000000,1.5,b"]):
+        (tmp_path / f"bad{n}.csv").write_text(f"k,t,at,x,last\n{line}\n")
+        with pytest.raises(Exception, match="(?i)malformed"):
+            sales.load_csv_table(spark, f"{tmp_path}/bad{n}.csv", df.schema, "odd_texts")
+    assert spark.table("odd_texts").count() == len(rows)
