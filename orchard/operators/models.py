@@ -99,9 +99,14 @@ def ridge_reg_param(alpha: float, label_sd: float, n: int) -> float:
     return alpha * label_sd / n
 
 
-def elastic_reg_param(alpha: float, label_sd: float) -> float:
-    """Spark regParam for ‖y − Xw‖²/(2n) + alpha·(ρ‖w‖₁ + (1 − ρ)/2·‖w‖²)."""
-    return alpha * label_sd
+def elastic_reg_params(alpha: float, rho: float, label_sd: float) -> tuple[float, float]:
+    """Spark (regParam, elasticNetParam) for ‖y − Xw‖²/(2n) + alpha·(ρ‖w‖₁ + (1 − ρ)/2·‖w‖²).
+
+    Spark fits the label divided by its sd, which leaves the first part of the
+    penalty as it is and divides the second by the sd.
+    """
+    lasso, ridge = alpha * rho, alpha * (1 - rho) * label_sd
+    return lasso + ridge, lasso / (lasso + ridge)
 
 
 # MLlib solves least squares through normal equations up to this many features.
@@ -121,7 +126,7 @@ def fit_linear(
     features: str = "features",
     label: str = "label",
     moments: tuple[int, float, float] | None = None,
-    max_iter: int = 150,
+    max_iter: int = 5000,
     tol: float = 1e-6,
 ):
     """Fit 'linear', 'ridge' (SSE + α‖w‖²), 'lasso' or 'elastic_net' (ρ = 0.5, scikit-style α).
@@ -143,16 +148,19 @@ def fit_linear(
     elif family == "ridge":
         reg, rho = ridge_reg_param(alpha, sd, n), 0.0
     elif family == "lasso":
-        reg, rho = elastic_reg_param(alpha, sd), 1.0
+        reg, rho = elastic_reg_params(alpha, 1.0, sd)
     elif family == "elastic_net":
-        reg, rho = elastic_reg_param(alpha, sd), 0.5
+        reg, rho = elastic_reg_params(alpha, 0.5, sd)
     else:
         raise ValueError(family)
     lr = LinearRegression(
         featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=rho,
         standardization=False, solver=solver, fitIntercept=True, maxIter=max_iter, tol=tol,
     )
-    return lr.fit(df)
+    model = lr.fit(df)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the {family} fit with penalty {alpha} did not converge in {max_iter} iterations")
+    return model
 
 
 def timed_fit(fn, *args, **kwargs):
@@ -204,10 +212,10 @@ def newton_logistic(
             step = np.linalg.solve(hess + 1e-12 * np.eye(d), grad)
             beta = beta - step
             if np.max(np.abs(step)) < tol:
-                break
+                return beta
     finally:
         base.unpersist()
-    return beta
+    raise RuntimeError(f"the logistic fit did not converge in {iterations} steps")
 
 
 def logistic_gradient(df: DataFrame, features: Sequence[str], label: str, beta: np.ndarray, l2: float = 1.0) -> np.ndarray:

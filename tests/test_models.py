@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import metrics as me
 from orchard.operators import models as mo
+from orchard.operators.category_ridge import ridge_fold_scores
 from orchard.plans import bike_models as bm
 from orchard.plans import survival as sv
 from tests.oracle import duck
@@ -143,3 +144,32 @@ def test_curves_by_group_match_single_curves(spark):
     for g, auc in me.roc_auc(df, "y", "s", ["g"]).collect():
         pos, neg = ([s for h, y, s in rows if h == g and y == k] for k in (1, 0))
         assert abs(auc - np.mean([(p > n) + (p == n) / 2 for p in pos for n in neg])) < 1e-12
+
+
+def test_penalty_search_matches_closed_form(spark, sf0001):
+    folded = bm.training_folds(spark, sf0001)
+    got = {(a, k): r2 for a, k, r2 in ridge_fold_scores(bm.category_rows(folded), bm.ALPHAS, bm.FOLDS)}
+    rows = bm.feature_pipeline(folded).transform(folded).select("fold", "label", vector_to_array("features").alias("x")).toPandas()
+    X, y = np.array(rows.x.to_list()), rows.label.to_numpy()
+    for alpha in bm.ALPHAS:
+        for k in range(1, bm.FOLDS + 1):
+            fit, held = rows.fold != k, rows.fold == k
+            mean, level = X[fit].mean(0), y[fit].mean()
+            Z = X[fit] - mean
+            w = Z.T @ np.linalg.solve(Z @ Z.T + alpha * np.eye(len(Z)), y[fit] - level)
+            error = ((y[held] - level - (X[held] - mean) @ w) ** 2).sum()
+            assert abs(got[alpha, k] - (1 - error / ((y[held] - y[held].mean()) ** 2).sum())) < 1e-6
+
+
+def test_lasso_and_elastic_net_are_at_their_optimum(spark):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(400, 5)) * [1, 3, 0.5, 2, 1]
+    y = X @ [20.0, -10.0, 40.0, 0.0, 0.0] + 3 + 30 * rng.normal(size=400)
+    df = spark.createDataFrame([(Vectors.dense(x), float(t)) for x, t in zip(X, y)], ["features", "label"])
+    for family, rho in (("lasso", 1.0), ("elastic_net", 0.5)):
+        for alpha in (0.1, 4.0):
+            m = mo.fit_linear(df, family, alpha)
+            w = m.coefficients.toArray()
+            pull = X.T @ (y - X @ w - m.intercept) / len(y) - alpha * (1 - rho) * w
+            assert (np.abs(pull[w == 0]) <= alpha * rho + 1e-3).all()
+            assert np.abs(pull - alpha * rho * np.sign(w))[w != 0].max() < 1e-3
