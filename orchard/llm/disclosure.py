@@ -33,8 +33,6 @@ TERM = re.compile(r"[^\W\d_]{3,}")
 LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 #: Share of an entity's information content from which a word is marked.
 DISCLOSURE = 0.9
-#: Distinct texts in which word and entity must meet; fewer say nothing about the corpus.
-SUPPORT = 3
 #: Words that a task counts before it sends them on.
 BUFFERED_TERMS = 1_000_000
 
@@ -104,18 +102,18 @@ def _documents_with(bodies: DataFrame) -> DataFrame:
     return bodies.mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("term_docs"))
 
 
-def revealing_terms(found: DataFrame, bodies: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
+def revealing_terms(found: DataFrame, bodies: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """(row_tag, terms): the spans of words that reveal an entity of their own document.
 
     `found` has row_tag, spans and, where there are any, the body; `bodies`
     holds the body of every document.  A word reveals an entity if their mutual
     information is at least `disclosure` times the entity's information
-    content, and if they meet in `support` distinct texts.
+    content.  Both come from counts of documents over the whole corpus, so an
+    entity of a single text is judged like any other.
     """
     values = F.array_distinct(F.transform("spans", lambda x: x["value"]))
-    holders = found.where("body IS NOT NULL").select("row_tag", F.xxhash64("body").alias("text_hash"), F.explode(values).alias("entity"))
-    entities = holders.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.count_distinct("text_hash").alias("texts"))
-    holders = stored(holders.join(entities.where(F.col("texts") >= support).drop("texts"), "entity"), "entities")
+    holders = found.where("body IS NOT NULL").select("row_tag", F.explode(values).alias("entity"))
+    holders = stored(holders.join(holders.groupBy("entity").agg(F.count("*").alias("entity_docs")), "entity"), "entities")
 
     @F.pandas_udf("array<struct<term:string,starts:array<int>>>")
     def words(texts: pd.Series) -> pd.Series:
@@ -123,8 +121,7 @@ def revealing_terms(found: DataFrame, bodies: DataFrame, disclosure: float = DIS
 
     spoken = found.select("row_tag", "body").join(holders.select("row_tag").distinct(), "row_tag", "left_semi")
     pairs = stored(holders.join(spoken.select("row_tag", F.inline(words("body"))), "row_tag"), "pairs")
-    met = pairs.groupBy("entity", "term", "entity_docs").agg(F.count("*").alias("both"), F.count_distinct("text_hash").alias("texts"))
-    met = met.where(F.col("texts") >= support).join(_documents_with(bodies), "term")
+    met = pairs.groupBy("entity", "term", "entity_docs").agg(F.count("*").alias("both")).join(_documents_with(bodies), "term")
     n = F.lit(float(max(1, bodies.count())))
     information = F.log(n * F.col("both") / (F.col("entity_docs") * F.col("term_docs")))
     reveals = met.where((information > 0) & (information >= disclosure * F.log(n / F.col("entity_docs")))).select("entity", "term")
