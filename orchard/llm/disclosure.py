@@ -3,9 +3,10 @@
 Patterns find e-mail addresses, IP addresses, payment card and phone numbers.
 Each distinct value is an entity to protect.  How much a word reveals of an
 entity is their pointwise mutual information over the corpus: how much more
-often they share a document than chance would have it.  In documents that hold
-the entity, words that reveal at least a given share of its information
-content are marked as well, and `sanitise` replaces all marked spans.
+often they share a document than chance would have it.  Words that
+reveal at least a given share of an entity's information content are marked in
+all documents, also where the entity itself is missing, and `sanitise_text`
+replaces all marked spans.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-
 DISCLOSURE = 0.9
 #: Words that a task counts before it sends them on.
 BUFFERED_TERMS = 1_000_000
+#: Bits of the filter that keeps most other words out of the search for revealing ones.
+FILTER_BITS = 1 << 27
 
 
 def _luhn(digits: str) -> bool:
@@ -78,14 +83,6 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, str]]:
     return [(KINDS[k], m.start(), m.end(), m[0]) for k, m in found]
 
 
-def _terms(text: str | None) -> list[tuple[str, list[int]]]:
-    """Each word of three or more letters, lower-cased, with the places where it begins."""
-    places: dict[str, list[int]] = {}
-    for m in TERM.finditer(text or ""):
-        places.setdefault(m[0].lower(), []).append(m.start())
-    return list(places.items())
-
-
 def _documents_with(bodies: DataFrame) -> DataFrame:
     """(term, term_docs): in how many documents each word occurs; tasks count before the shuffle."""
 
@@ -102,39 +99,70 @@ def _documents_with(bodies: DataFrame) -> DataFrame:
     return bodies.mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("term_docs"))
 
 
-def revealing_terms(found: DataFrame, bodies: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """(row_tag, terms): the spans of words that reveal an entity of their own document.
+def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """(term): the words that reveal an entity, for rows of (row_tag, body, spans).
 
-    `found` has row_tag, spans and, where there are any, the body; `bodies`
-    holds the body of every document.  A word reveals an entity if their mutual
-    information is at least `disclosure` times the entity's information
-    content.  Both come from counts of documents over the whole corpus, so an
-    entity of a single text is judged like any other.
+    A word reveals an entity if their mutual information is at least
+    `disclosure` times the entity's information content.  Both come from counts
+    of documents over the whole corpus, so an entity of a single text is judged
+    like any other.
     """
+    n = float(max(1, found.count()))
     values = F.array_distinct(F.transform("spans", lambda x: x["value"]))
-    holders = found.where("body IS NOT NULL").select("row_tag", F.explode(values).alias("entity"))
-    holders = stored(holders.join(holders.groupBy("entity").agg(F.count("*").alias("entity_docs")), "entity"), "entities")
+    holders = found.where(F.size("spans") > 0).select("row_tag", F.explode(values).alias("entity"))
+    # Entities with the same documents reveal the same, so they count as one.
+    entities = holders.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.bit_xor(F.xxhash64("row_tag")).alias("held_by"))
+    holders = stored(holders.join(entities.where(F.col("entity_docs") < n), "entity").select("row_tag", "entity_docs", "held_by").distinct(), "entities")
 
-    @F.pandas_udf("array<struct<term:string,starts:array<int>>>")
+    @F.pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"term": t, "starts": places} for t, places in _terms(b)] for b in texts])
+        return pd.Series([list({w.lower() for w in TERM.findall(b or "")}) for b in texts])
+
+    spoken = found.where(F.size("spans") > 0).select("row_tag", F.explode(words("body")).alias("term"))
+    met = holders.join(spoken, "row_tag").groupBy("held_by", "entity_docs", "term").agg(F.count("*").alias("both"))
+    # log(n both / (entity_docs term_docs)) >= disclosure log(n / entity_docs), solved for term_docs.
+    most = F.col("both") * F.pow(F.lit(n) / F.col("entity_docs"), F.lit(1 - disclosure))
+    limits = met.groupBy("term").agg(F.max(most).alias("most_docs"))
+    return limits.join(_documents_with(found.select("body")), "term").where("term_docs <= most_docs").select("term")
+
+
+def _slot(term: str) -> int:
+    """The word's bit in the filter; equals Spark's xxhash64 modulo FILTER_BITS."""
+    return xxhash.xxh64_intdigest(term.encode("utf-8", "surrogatepass"), 42) % FILTER_BITS
+
+
+def places_of_terms(found: DataFrame, terms: DataFrame) -> DataFrame:
+    """(row_tag, terms): where the words of `terms` stand in the bodies of `found`.
+
+    Tasks send on only words whose bit is set in a filter of fixed size; a join
+    with the list then decides.
+    """
+    slot = F.pmod(F.xxhash64("term"), F.lit(FILTER_BITS)) + 1
+    pieces = terms.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for piece, part in pieces.collect():
+        bits[piece - 1] = np.frombuffer(part, np.uint8)
+    shared = found.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            spoken = [set(TERM.findall(b or "")) for b in batch["body"]]
+            likely = {w for w in set().union(*spoken) if (at := _slot(w.lower())) >= 0 and shared.value[at >> 3] >> (at & 7) & 1}
+            rows = [
+                (tag, m[0].lower(), m.start(), m.end())
+                for tag, body, words in zip(batch["row_tag"], batch["body"], spoken, strict=True) if not likely.isdisjoint(words)
+                for m in TERM.finditer(body) if m[0] in likely
+            ]
+            yield pd.DataFrame(rows, columns=["row_tag", "term", "start", "end"])
 
-    spoken = found.select("row_tag", "body").join(holders.select("row_tag").distinct(), "row_tag", "left_semi")
-    pairs = stored(holders.join(spoken.select("row_tag", F.inline(words("body"))), "row_tag"), "pairs")
-    met = pairs.groupBy("entity", "term", "entity_docs").agg(F.count("*").alias("both")).join(_documents_with(bodies), "term")
-    n = F.lit(float(max(1, bodies.count())))
-    information = F.log(n * F.col("both") / (F.col("entity_docs") * F.col("term_docs")))
-    reveals = met.where((information > 0) & (information >= disclosure * F.log(n / F.col("entity_docs")))).select("entity", "term")
-    marked = pairs.join(reveals, ["entity", "term"]).select("row_tag", F.length("term").alias("long"), F.explode("starts").alias("start"))
-    span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), (F.col("start") + F.col("long")).alias("end"))
-    return marked.groupBy("row_tag").agg(F.collect_set(span).alias("terms"))
+    places = found.select("row_tag", "body").mapInPandas(search, "row_tag long, term string, start int, end int").join(terms, "term")
+    return places.groupBy("row_tag").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms"))
 
 
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
     """One row per input row: row_tag, id, spans (kind, start, end, value) of personal data, and terms (start, kind, end).
 
-    Null and empty texts have none.  Only texts with personal data are kept
-    beside their findings, so the corpus itself is not shuffled.
+    Null and empty texts have none.
     """
 
     @F.pandas_udf("array<struct<kind:int,start:int,end:int,value:string>>")
@@ -142,9 +170,8 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return pd.Series([[{"kind": KINDS.index(k), "start": a, "end": b, "value": v} for k, a, b, v in find_personal_data(t)] for t in texts])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row_tag"), F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    rows = rows.withColumn("spans", spans("body")).withColumn("body", F.when(F.size("spans") > 0, F.col("body")))
-    found = stored(rows, "findings")
-    terms = revealing_terms(found, docs.select(F.col(text_col).alias("body")), disclosure)
+    found = stored(rows.withColumn("spans", spans("body")), "findings")
+    terms = places_of_terms(found, stored(revealing_terms(found, disclosure), "revealing"))
     return found.drop("body").join(terms, "row_tag", "left").withColumn("terms", F.coalesce("terms", F.array()))
 
 

@@ -119,6 +119,15 @@ def test_words_that_reveal_a_person_of_a_single_text(spark, copies):
     assert all("harpsichordist" in words and not words & {"the", "writes", "daily"} for words in marked.values())
 
 
+def test_revealing_words_are_marked_where_the_person_is_not_reachable(spark):
+    # Made-up texts and address.
+    texts = [f"text {k} the Harpsichordist writes from jo@example.org daily" for k in range(4)] + ["the harpsichordist writes daily"]
+    texts += [f"text {k} the baker writes daily" for k in range(60)]
+    found = disclosure.find_disclosures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    marked = {r.id: {texts[r.id][t.start : t.end] for t in r.terms} for r in found if r.terms}
+    assert set(marked) == set(range(5)) and marked[4] == {"harpsichordist"}
+
+
 def test_language_evidence(spark):
     english, german = "the cat and the dog were in the house with a friend", "der hund und die katze waren mit einem freund im haus"
     model = language.train_text_model(spark.createDataFrame([(english * 300, "en"), (german * 300, "de"), (None, "fr"), ("x", None)] * 2, "t string, l string"), "t", "l")
