@@ -100,16 +100,16 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The page's main text, blocks joined by one space; empty for null, an empty page or one without text.
 
     `weights` holds that of a word under "" and those of tags by name.  Where
-    a page marks an article, words elsewhere count against the stretch and
-    tags inside cost nothing.
+    a page marks an article, all text in it is kept: nothing that stands in or
+    between its parts counts against the stretch.
     """
     page = _read(html)
     marked = any(inside and not barred and not kind and n for kind, n, inside, barred in page.tokens)
     word = weights.get("", WORD_WEIGHT)
     scores = [
-        (-word * n if barred or marked and not inside else word * n) if not kind
-        else 0.0 if marked and inside
-        else weights.get(kind, TAG_WEIGHT)
+        (word * n if inside and not barred and not kind else 0.0) if marked
+        else weights.get(kind, TAG_WEIGHT) if kind
+        else -word * n if barred else word * n
         for kind, n, inside, barred in page.tokens
     ]
     total = np.r_[0.0, np.cumsum(scores)]

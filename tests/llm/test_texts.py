@@ -75,6 +75,12 @@ def test_main_text(tag):
     assert main_text.main_text(PAGE.replace("{tag}", tag), {"": 3.0, "p": -0.1, "h2": -0.1}) == text
 
 
+@pytest.mark.parametrize("block", ["<script>{}</script>", "<form>{}</form>", "<div class=ad>{}</div>", "</article><p>{}</p><article>"])
+def test_long_block_in_an_article_drops_no_text(block):
+    page = f"<body><article><p>{'before ' * 100}</p>{block.format('other ' * 500)}<p>{'after ' * 400}</p></article></body>"
+    assert main_text.main_text(page, {}).split() == ["before"] * 100 + ["after"] * 400
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "no tags"), (5, PAGE.replace("{tag}", "article"))], "main_text long, html string")
     weights = main_text.learn_weights(pages)
