@@ -46,47 +46,79 @@ NAME = re.compile(r"[a-z]+", re.I)
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+class _Element:
+    """An open or closed element: whether it can hold main text, and whether it stands in an article."""
+
+    def __init__(self, tag: str, parent: _Element | None, no_text: bool, named: bool) -> None:
+        self.tag, self.parent, self.no_text, self.named = tag, parent, no_text, named
+        self.inside = parent is not None and parent.text_inside
+        self.text_inside = self.inside or tag in ARTICLE
+        self.barred = False
+
+
 class _Page(HTMLParser):
-    """Reads a page into blocks of text and a list of tokens to score."""
+    """Reads a page into blocks of text and a list of tokens to score.
+
+    A name like `has-sidebar` does not exclude an article, nor what is around
+    the page's first `article` or `main`.  Later ones may be comments or
+    teasers, so a name on what is around them still counts.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # name, without text, in an article
+        self.root = _Element("", None, False, False)
+        self.open, self.elements = [self.root], [self.root]
+        self.found: list[tuple[str, int, bool, _Element]] = []  # tag kind or "", number of words, in an article, its element
+        self.texts: list[tuple[int, int, str]] = []  # token, block, text
         self.tokens: list[tuple[str, int, bool, bool]] = []  # tag kind or "", number of words, in an article, without text
-        self.pieces: list[tuple[int, int, str]] = []  # token, block, text
+        self.pieces: list[tuple[int, int, str]] = []  # those of the texts that can be main text
         self.block = 0
+        self.articles: set[str] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in CLOSES and self.open and self.open[-1][0] in CLOSES[tag]:
+        if tag in CLOSES and self.open[-1].tag in CLOSES[tag]:
             self.open.pop()
-        _, barred, inside = self.open[-1] if self.open else ("", False, False)
+        above = self.open[-1]
         marks = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in NAME.findall(CAMEL.sub(" ", v))}
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        named = tag not in ("html", "body") and (hidden or not marks.isdisjoint(NO_TEXT_NAMES))
-        barred = barred or named or tag in NO_TEXT or tag == "header" and not inside
-        self._tag(tag, inside, barred)
+        no_text = hidden and tag not in ("html", "body") or tag in NO_TEXT or tag == "header" and not above.text_inside
+        named = tag not in ("html", "body", *ARTICLE) and not marks.isdisjoint(NO_TEXT_NAMES)
+        element = _Element(tag, above, no_text, named)
+        if tag in ARTICLE and tag not in self.articles:
+            if above.text_inside or not self.articles:
+                for around in self.open:
+                    around.named = False
+            self.articles.add(tag)
+        self.elements.append(element)
+        self._tag(tag, element)
         if tag == "br":
-            self.pieces.append((len(self.tokens) - 1, self.block, " "))
+            self.texts.append((len(self.found) - 1, self.block, " "))
         if tag not in VOID:
-            self.open.append((tag, barred, inside or tag in ARTICLE))
+            self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
+        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag), None)
         if at is not None:
             del self.open[at:]
-        _, barred, inside = self.open[-1] if self.open else ("", False, False)
-        self._tag(tag, inside, barred)
+        # The end tag counts as part of what is around the element.
+        self._tag(tag, None)
 
-    def _tag(self, tag: str, inside: bool, barred: bool) -> None:
+    def _tag(self, tag: str, element: _Element | None) -> None:
         if tag not in INLINE and tag != "br":
             self.block += 1
-        self.tokens.append((tag, 1, inside, barred))
+        self.found.append((tag, 1, element.inside if element else self.open[-1].text_inside, element or self.open[-1]))
 
     def handle_data(self, data: str) -> None:
-        _, barred, inside = self.open[-1] if self.open else ("", False, False)
-        self.tokens.append(("", len(data.split()), inside, barred))
-        if not barred:
-            self.pieces.append((len(self.tokens) - 1, self.block, data))
+        self.texts.append((len(self.found), self.block, data))
+        self.found.append(("", len(data.split()), self.open[-1].text_inside, self.open[-1]))
+
+    def close(self) -> None:
+        """Only now is known which elements hold an article."""
+        super().close()
+        for element in self.elements[1:]:
+            element.barred = element.parent.barred or element.no_text or element.named
+        self.tokens = [(kind, n, inside, element.barred) for kind, n, inside, element in self.found]
+        self.pieces = [text for text in self.texts if self.tokens[text[0]][0] or not self.tokens[text[0]][3]]
 
 
 def _read(html: str | None) -> _Page:

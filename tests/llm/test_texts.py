@@ -81,6 +81,14 @@ def test_long_block_in_an_article_drops_no_text(block):
     assert main_text.main_text(page, {}).split() == ["before"] * 100 + ["after"] * 400
 
 
+@pytest.mark.parametrize("start", [
+    '<div class="content has-sidebar"><article>', '<div><article class="post comments-open">', '<div id="search-page"><main class="with-banner"><p>',
+])
+def test_names_around_an_article_do_not_exclude_it(start):
+    comments = '<div id="comments"><article class="reply">Nice one</article></div>'
+    assert main_text.main_text(f"<body>{start}All of the text.</article></main></div>{comments}</body>", {}) == "All of the text."
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "no tags"), (5, PAGE.replace("{tag}", "article"))], "main_text long, html string")
     weights = main_text.learn_weights(pages)
