@@ -104,3 +104,13 @@ def test_repeated_lines(spark):
     assert fuzzy_lines.similarity(line, line.replace("fox", "fog")) >= 0.8
     assert found == {1: (3, []), 2: (2, [0]), 3: (4, [0, 1]), 4: (1, []), 5: (1, []), 6: (1, []), 7: (2, [0, 1])}
     assert fuzzy_lines.without_lines(texts[2][1], [0, 1]) == "\n"
+
+
+def test_short_lines_that_differ_in_a_character_or_word(spark):
+    rows = [
+        "Printed on 12 March, page 7 of the yearly report", "Printed on 12 March, page 8 of the yearly report",
+        "All rights to these texts and pictures remain with Miller and the publishing house, London",
+        "All rights to these texts and pictures remain with Becker and the publishing house, London", "Printed by hand in a small shop",
+    ]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.id for r in fuzzy_lines.mark_repeated_lines(docs).collect() if r.dropped} == {1, 3}
