@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orchard.operators import metrics as me
 from orchard.operators import models as mo
-from orchard.operators.category_ridge import ridge_fold_scores
+from orchard.operators.category_lasso import category_weights, lasso_fold_scores
+from orchard.operators.category_ridge import feature, fold_sums, ridge_fold_scores
 from orchard.plans import bike_models as bm
 from orchard.plans import survival as sv
 from tests.oracle import duck
@@ -148,7 +149,7 @@ def test_curves_by_group_match_single_curves(spark):
 
 def test_penalty_search_matches_closed_form(spark, sf0001):
     folded = bm.training_folds(spark, sf0001)
-    got = {(a, k): r2 for a, k, r2 in ridge_fold_scores(bm.category_rows(folded), bm.ALPHAS, bm.FOLDS)}
+    got = {(a, k): r2 for a, k, r2 in ridge_fold_scores(fold_sums(bm.category_rows(folded), bm.FOLDS), bm.ALPHAS)}
     rows = bm.feature_pipeline(folded).transform(folded).select("fold", "label", vector_to_array("features").alias("x")).toPandas()
     X, y = np.array(rows.x.to_list()), rows.label.to_numpy()
     for alpha in bm.ALPHAS:
@@ -161,15 +162,58 @@ def test_penalty_search_matches_closed_form(spark, sf0001):
             assert abs(got[alpha, k] - (1 - error / ((y[held] - y[held].mean()) ** 2).sum())) < 1e-6
 
 
-def test_lasso_and_elastic_net_are_at_their_optimum(spark):
+def _best_fit(X, y, l1, l2):
+    """Weights (intercept last) by long coordinate descent on the rows themselves."""
+    w, b, error = np.zeros(X.shape[1]), 0.0, y.copy()
+    for _ in range(20_000):
+        moved = 0.0
+        for j in range(X.shape[1]):
+            size = X[:, j] @ X[:, j] / len(y)
+            if size:
+                pull = X[:, j] @ error / len(y) + size * w[j]
+                new = np.sign(pull) * max(abs(pull) - l1, 0) / (size + l2)
+                error -= X[:, j] * (new - w[j])
+                moved, w[j] = max(moved, abs(new - w[j])), new
+        b, error = b + error.mean(), error - error.mean()
+        if moved < 1e-11:
+            break
+    pull = X.T @ error / len(y) - l2 * w
+    assert max((abs(pull) - l1).max(), np.abs(pull - l1 * np.sign(w))[w != 0].max(initial=0)) < 1e-6
+    return w, b
+
+
+def test_lasso_and_elastic_net_scores_come_from_the_optimum(spark):
     rng = np.random.default_rng(5)
-    X = rng.normal(size=(400, 5)) * [1, 3, 0.5, 2, 1]
-    y = X @ [20.0, -10.0, 40.0, 0.0, 0.0] + 3 + 30 * rng.normal(size=400)
-    df = spark.createDataFrame([(Vectors.dense(x), float(t)) for x, t in zip(X, y)], ["features", "label"])
-    for family, rho in (("lasso", 1.0), ("elastic_net", 0.5)):
-        for alpha in (0.1, 4.0):
-            m = mo.fit_linear(df, family, alpha)
-            w = m.coefficients.toArray()
-            pull = X.T @ (y - X @ w - m.intercept) / len(y) - alpha * (1 - rho) * w
-            assert (np.abs(pull[w == 0]) <= alpha * rho + 1e-3).all()
-            assert np.abs(pull - alpha * rho * np.sign(w))[w != 0].max() < 1e-3
+    rows = [(int(rng.integers(1, 4)), int(rng.integers(0, 12)), int(rng.integers(0, 2)), int(rng.integers(0, 3)), float(rng.normal())) for _ in range(400)]
+    rows = [(*r, 5.0 * r[3] + 8 * r[4] + 10 * (r[1] == 3) - 25 * (r[1] == 5 and r[2]) + float(rng.normal())) for r in rows]
+    table = spark.createDataFrame(rows, "fold int, c int, s int, a int, z double, label double")
+    x = F.array(feature("a", F.col("a")), feature("z", weight=F.col("z")))
+    sums = fold_sums(table.select("fold", "label", F.when(F.col("c") > 0, F.col("c")).alias("category"), F.col("s").alias("slope"), x.alias("x")), 3)
+    penalties = [(0.02, 1.0), (0.3, 1.0), (2.0, 1.0), (0.02, 0.5), (0.3, 0.5)]
+    fold, c, s, a, z, y = (np.array(v) for v in zip(*rows))
+    X = np.stack([*((a == k) * 1.0 for k in range(3)), z, *((c == k) * 1.0 for k in range(1, 12)), *((c == k) * 1.0 * s for k in range(1, 12))], 1)
+    for alpha, share, k, r2 in lasso_fold_scores(sums, penalties):
+        fit, out = fold != k, fold == k
+        w, b = _best_fit(X[fit], y[fit], alpha * share, alpha * (1 - share))
+        want = 1 - ((y[out] - X[out] @ w - b) ** 2).sum() / ((y[out] - y[out].mean()) ** 2).sum()
+        assert abs(r2 - want) < 1e-5, (alpha, share, k)
+
+
+def test_category_weights_are_the_best():
+    rng = np.random.default_rng(2)
+    off, on, n_off, n_on = rng.normal(size=50), rng.normal(size=50), rng.random(50), rng.random(50)
+    n_off[:5], off[:5] = 0, 0
+    n_on[5:10], on[5:10] = 0, 0
+    for l1, l2 in ((0.1, 0.0), (0.4, 0.3), (5.0, 0.0)):
+        def loss(u, v):
+            square = (n_off * u**2 + n_on * (u + v) ** 2) / 2 + off * u + on * (u + v)
+            return square + l1 * (abs(u) + abs(v)) + l2 * (u**2 + v**2) / 2
+
+        u, v = category_weights(off, on, n_off, n_on, l1, l2).T
+        assert all((loss(u, v) <= loss(u + d, v + e) + 1e-12).all() for d in (-1e-3, 0, 1e-3, -u) for e in (-1e-3, 0, 1e-3, -v))
+
+
+def test_demand_ranking_agrees_with_the_search(spark, sf0001):
+    ranked = {r.family: (r.model_rank, r.mean_r2) for r in bm.bike_model_ranking(spark, sf0001).collect()}
+    assert set(ranked) == {"linear", "ridge", "lasso", "elastic_net"}
+    assert sorted(ranked.values(), key=lambda r: r[0]) == sorted(ranked.values(), key=lambda r: -r[1])
