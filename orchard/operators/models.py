@@ -1,6 +1,5 @@
-"""Model fitting on Spark: PCA from a distributed covariance, penalised
-linear models and classifiers from MLlib, and exact logistic regression by
-Newton steps whose gradient and Hessian are single aggregations.
+"""Model fitting on Spark: PCA from a distributed covariance, and exact logistic
+regression by Newton steps whose gradient and Hessian are single aggregations.
 
 Only model-sized results reach the driver: a covariance matrix, a
 Hessian, coefficient vectors.
@@ -8,12 +7,10 @@ Hessian, coefficient vectors.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,88 +84,6 @@ def pca_score_array(stats, cols: Sequence[str], loadings: np.ndarray) -> Column:
     return F.array(*scores)
 
 
-# ------------------------------------------------------------------ linear models
-
-
-def ridge_reg_param(alpha: float, label_sd: float, n: int) -> float:
-    """Spark regParam that makes LinearRegression minimise SSE + alpha·‖w‖².
-
-    Spark scales its penalty by the label's population sd internally, so
-    the conversion carries that sd (checked against the closed form).
-    """
-    return alpha * label_sd / n
-
-
-def elastic_reg_params(alpha: float, rho: float, label_sd: float) -> tuple[float, float]:
-    """Spark (regParam, elasticNetParam) for ‖y − Xw‖²/(2n) + alpha·(ρ‖w‖₁ + (1 − ρ)/2·‖w‖²).
-
-    Spark fits the label divided by its sd, which leaves the first part of the
-    penalty as it is and divides the second by the sd.
-    """
-    lasso, ridge = alpha * rho, alpha * (1 - rho) * label_sd
-    return lasso + ridge, lasso / (lasso + ridge)
-
-
-# MLlib solves least squares through normal equations up to this many features.
-NORMAL_SOLVER_MAX_FEATURES = 4096
-
-
-def label_moments(df: DataFrame, label: str) -> tuple[int, float, float]:
-    """Label count, population sd and sample sd."""
-    row = df.agg(F.count(label).alias("n"), F.stddev_pop(label).alias("sd"), F.stddev_samp(label).alias("sd1")).first()
-    return int(row["n"]), float(row["sd"] or 0.0), float(row["sd1"] or 0.0)
-
-
-def fit_linear(
-    df: DataFrame,
-    family: str,
-    alpha: float,
-    features: str = "features",
-    label: str = "label",
-    moments: tuple[int, float, float] | None = None,
-    max_iter: int = 5000,
-    tol: float = 1e-6,
-):
-    """Fit 'linear', 'ridge' (SSE + α‖w‖²), 'lasso' or 'elastic_net' (ρ = 0.5, scikit-style α).
-
-    The normal-equation solver is exact and needs one pass; above its
-    feature limit L-BFGS (OWL-QN with an L1 part) is used with a tight
-    tolerance.  MLlib scales the penalty by the label's sd, population sd
-    for the normal solver and sample sd for L-BFGS, so the conversion uses
-    the matching one.
-    """
-    n, sd_pop, sd_samp = moments or label_moments(df, label)
-    size = df.schema[features].metadata.get("ml_attr", {}).get("num_attrs")
-    if size is None:
-        size = len(df.select(features).first()[0])
-    solver = "normal" if size <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
-    sd = sd_pop if solver == "normal" else sd_samp
-    if family == "linear":
-        reg, rho = 0.0, 0.0
-    elif family == "ridge":
-        reg, rho = ridge_reg_param(alpha, sd, n), 0.0
-    elif family == "lasso":
-        reg, rho = elastic_reg_params(alpha, 1.0, sd)
-    elif family == "elastic_net":
-        reg, rho = elastic_reg_params(alpha, 0.5, sd)
-    else:
-        raise ValueError(family)
-    lr = LinearRegression(
-        featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=rho,
-        standardization=False, solver=solver, fitIntercept=True, maxIter=max_iter, tol=tol,
-    )
-    model = lr.fit(df)
-    if model.summary.totalIterations >= max_iter:
-        raise RuntimeError(f"the {family} fit with penalty {alpha} did not converge in {max_iter} iterations")
-    return model
-
-
-def timed_fit(fn, *args, **kwargs):
-    t0 = time.perf_counter()
-    model = fn(*args, **kwargs)
-    return model, time.perf_counter() - t0
-
-
 # ------------------------------------------------------------------ logistic regression
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from orchard.operators import metrics as me
 from orchard.operators import models as mo
 from orchard.operators.category_lasso import category_weights, lasso_fold_scores
-from orchard.operators.category_ridge import feature, fold_sums, ridge_fold_scores
+from orchard.operators.category_ridge import feature, fold_sums
 from orchard.plans import bike_models as bm
 from orchard.plans import survival as sv
 from tests.oracle import duck
@@ -45,20 +45,36 @@ def test_pca_matches_numpy(spark, sf001):
     assert np.allclose(scores.var(axis=0), vals[:10], rtol=1e-6)
 
 
-def test_ridge_matches_closed_form(spark):
-    rng = np.random.default_rng(1)
-    X = rng.normal(size=(300, 4)) * [1, 3, 0.5, 2]
-    y = X @ [2.0, -1.0, 4.0, 0.0] + 3 + rng.normal(size=300)
-    df = spark.createDataFrame([(Vectors.dense(x), float(t)) for x, t in zip(X, y)], ["features", "label"])
-    Xc, yc = X - X.mean(0), y - y.mean()
-    for alpha in (0.1, 10.0):
-        w = np.linalg.solve(Xc.T @ Xc + alpha * np.eye(4), Xc.T @ yc)
-        m = mo.fit_linear(df, "ridge", alpha)
-        assert np.abs(m.coefficients.toArray() - w).max() < 1e-8
+def _demand_features(rows, scaled_by):
+    """The demand features as a plain matrix; NaN-free columns named by what they mean."""
+    pairs = [("hour", "weekday"), ("hour", "month"), ("weekday", "month")]
+    columns = {c: rows[c] for c in ("hour", "weekday", "month", "season", "weather", "holiday", "humidity", "workingday", "atemp")}
+    columns |= {f"{a} {b}": rows[a] * 100 + rows[b] for a, b in pairs}
+    columns |= {f"{c} on working days": rows[c] * rows.workingday + 0.0 for c in ("humidity", "atemp")}
+    dummies = pd.get_dummies(pd.DataFrame(columns), columns=list(columns), dtype=float)
+    weather = ["temp", "atemp", "humidity", "windspeed"]
+    return pd.concat([dummies, (rows[weather] - scaled_by[weather].mean()) / scaled_by[weather].std(ddof=0)], axis=1).to_numpy()
+
+
+def _closed_form(X, y, alpha):
+    mean, level = X.mean(0), y.mean()
+    Z = X - mean
+    w = Z.T @ np.linalg.solve(Z @ Z.T + alpha * np.eye(len(Z)), y - level)
+    return lambda new: level + (new - mean) @ w
+
+
+def test_demand_ridge_matches_closed_form(spark, sf0001, tmp_path):
+    train, test = (rows.toPandas() for rows in bm.fit_demand_ridge(spark, sf0001, f"{tmp_path}/model"))
+    X = _demand_features(pd.concat([train, test]), train)
+    predict = _closed_form(X[: len(train)], train.label.to_numpy(), 1.0)
+    assert np.abs(predict(X) - pd.concat([train, test]).prediction).max() < 1e-6
+    again = bm.predict_demand(bm.demand_rows(spark, sf0001), f"{tmp_path}/model")  # reload
+    both = again.select("station_id", "datetime", "prediction").toPandas().merge(test, on=["station_id", "datetime"])
+    assert len(both) == len(test) and (both.prediction_x == both.prediction_y).all()
 
 
 def test_demand_ridge_law(spark, sf001):
-    _, _, train, test = bm.fit_demand_ridge(spark, sf001)
+    train, test = bm.fit_demand_ridge(spark, sf001)
     mean = train.agg(F.avg("label")).first()[0]
     r = test.agg(
         F.avg((F.col("label") - F.col("prediction")) ** 2).alias("mse"),
@@ -148,18 +164,14 @@ def test_curves_by_group_match_single_curves(spark):
 
 
 def test_penalty_search_matches_closed_form(spark, sf0001):
-    folded = bm.training_folds(spark, sf0001)
-    got = {(a, k): r2 for a, k, r2 in ridge_fold_scores(fold_sums(bm.category_rows(folded), bm.FOLDS), bm.ALPHAS)}
-    rows = bm.feature_pipeline(folded).transform(folded).select("fold", "label", vector_to_array("features").alias("x")).toPandas()
-    X, y = np.array(rows.x.to_list()), rows.label.to_numpy()
+    grid = {(r.family, r.alpha, r.fold): r.r2 for r in bm.cv_grid(spark, sf0001, [("ridge", bm.ALPHAS)]).collect()}
+    rows = bm.training_folds(spark, sf0001).toPandas()
+    X, y = _demand_features(rows, rows), rows.label.to_numpy()
     for alpha in bm.ALPHAS:
         for k in range(1, bm.FOLDS + 1):
             fit, held = rows.fold != k, rows.fold == k
-            mean, level = X[fit].mean(0), y[fit].mean()
-            Z = X[fit] - mean
-            w = Z.T @ np.linalg.solve(Z @ Z.T + alpha * np.eye(len(Z)), y[fit] - level)
-            error = ((y[held] - level - (X[held] - mean) @ w) ** 2).sum()
-            assert abs(got[alpha, k] - (1 - error / ((y[held] - y[held].mean()) ** 2).sum())) < 1e-6
+            error = ((y[held] - _closed_form(X[fit], y[fit], alpha)(X[held])) ** 2).sum()
+            assert abs(grid["ridge", alpha, k] - (1 - error / ((y[held] - y[held].mean()) ** 2).sum())) < 1e-6
 
 
 def _best_fit(X, y, l1, l2):
