@@ -17,6 +17,7 @@ CASES = [
     (climate.forecast_components, climate.FORECAST_COMPONENTS_SQL),
     (climate.history_with_forecast, climate.HISTORY_WITH_FORECAST_SQL),
     (climate.station_seasonal_forecast, climate.STATION_SEASONAL_FORECAST_SQL),
+    (climate.station_forecast_backtest, climate.STATION_FORECAST_BACKTEST_SQL),
 ]
 
 
