@@ -43,6 +43,26 @@ def message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.current_dedupe(spark, f"{base}/changes")
 
 
+def feed_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and count messages on 'ocean' and their authors per hour; returns the counts at its end."""
+    base = scratch_path(spark, "feed-volume")
+    st.run_to_end([st.start_hourly_volume(spark, table_path(data_dir, "messages"), base, f"{base}/checkpoint")])
+    return st.read_hourly_volume(spark, base)
+
+
+HOURLY_VOLUME_SQL = """
+WITH d AS (SELECT seq, TRY_CAST(payload AS JSON) AS j FROM messages WHERE json_valid(payload)),
+kept AS (SELECT seq, CAST(j->>'$.id' AS BIGINT) AS id, j->'user'->>'screen_name' AS author,
+           try_strptime(j->>'$.created_at', '%a %b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC' AS created,
+           coalesce(j->'extended_tweet'->>'full_text', j->>'$.text') AS text
+         FROM d WHERE j->>'$.lang' = 'en'),
+one AS (SELECT DISTINCT ON (id) * FROM kept
+        WHERE id IS NOT NULL AND regexp_matches(lower(text), '(^|[^a-z0-9_])ocean([^a-z0-9_]|$)') ORDER BY id, seq)
+SELECT CAST(date_trunc('hour', created) AS TIMESTAMP) AS hour, count(*) AS messages, count(DISTINCT author) AS authors
+FROM one WHERE created IS NOT NULL GROUP BY 1
+"""
+
+
 def tweet_sentiment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, score and load (user_name, text, sentiment); returns the loaded table.
 

@@ -11,8 +11,9 @@ instead of adding to it.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +45,16 @@ STAGED_SCHEMA = T.StructType(
 
 
 def stream_files(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None):
-    """Streaming Parquet read of a folder, or of one file (its folder filtered to that name)."""
+    """Streaming Parquet read of a folder or of one file, on any file system.
+
+    The stream source takes a single file only as the match of a pattern, so
+    the last character is given as one.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = source.rstrip("/")
-    if path.endswith(".parquet") and os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path)
 
 
 def read_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -149,6 +151,71 @@ def current_dedupe(spark: SparkSession, changes: str) -> DataFrame:
     return latest.select("message_id", "v.first_seq", "v.deliveries", "v.user_name")
 
 
+# ------------------------------------------------------------------ hourly volume
+
+
+def volume_changes(kept: DataFrame) -> DataFrame:
+    """(hour, user_name, change): what new deliveries do to the number of messages of an hour and author.
+
+    A message counts once, by its delivery with the smallest seq.  When an
+    earlier one arrives late, the message is taken from where it was counted
+    and counted anew.  The state keeps one small row per message for good, as
+    a delivery of any age may still arrive.
+    """
+    hour = F.date_format("created_at", "yyyy-MM-dd HH:00:00")  # kept as text, which state and pandas hold alike
+
+    def correct(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        before = state.get if state.exists else None
+        first = min((row for batch in batches for row in batch[["seq", "hour", "user_name"]].itertuples(index=False, name=None)), key=lambda r: r[0])
+        if before is None or first[0] < before[0]:
+            now = (int(first[0]), *(v if isinstance(v, str) else None for v in first[1:]))
+            state.update(now)
+            changes = [(*row[1:], change) for row, change in ((before, -1), (now, 1)) if row and row[1]]
+            if changes:
+                yield pd.DataFrame(changes, columns=["hour", "user_name", "change"])
+
+    rows = kept.where("message_id IS NOT NULL").select("message_id", "seq", hour.alias("hour"), "user_name")
+    return rows.groupBy("message_id").applyInPandasWithState(
+        correct, "hour string, user_name string, change int", "seq long, hour string, user_name string", "update", "NoTimeout"
+    )
+
+
+def start_hourly_volume(
+    spark: SparkSession, source: str, out: str, checkpoint: str, keyword: str = "ocean", languages=("en",), max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep `out`/counts, the number of kept messages and of their authors per hour, up to date with the stream.
+
+    A batch adds its changes by day below `out`/changes and rewrites the counts
+    of just those days.  A batch that is run again replaces its own changes, so
+    no message counts twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.groupBy("hour", "user_name").agg(F.sum("change").alias("change"))
+        changes = changes.withColumns({"day": F.substring("hour", 1, 10), "batch": F.lit(batch_id)})
+        replace = {"partitionOverwriteMode": "dynamic"}
+        changes.write.mode("overwrite").options(**replace).partitionBy("day", "batch").parquet(f"{out}/changes")
+        schema = "hour string, user_name string, change long, day string, batch long"
+        known = batch.sparkSession.read.schema(schema).parquet(f"{out}/changes")
+        days = known.where(F.col("batch") == batch_id).select("day").distinct()
+        authors = known.join(F.broadcast(days), "day").groupBy("day", "hour", "user_name").agg(F.sum("change").alias("n")).where("n > 0")
+        counts = authors.groupBy("day", "hour").agg(F.sum("n").alias("messages"), F.count("user_name").alias("authors"))
+        empty = known.join(F.broadcast(days), "day").select("day", "hour").distinct().join(counts.select("hour"), "hour", "left_anti")
+        every = counts.unionByName(empty.select("day", "hour", F.lit(0).cast("long").alias("messages"), F.lit(0).cast("long").alias("authors")))
+        every.write.mode("overwrite").options(**replace).partitionBy("day").parquet(f"{out}/counts")
+
+    kept = keep_messages(flatten_messages(read_deliveries(spark, source, max_files_per_trigger)), keyword, languages)
+    writer = volume_changes(kept).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, None).start()
+
+
+def read_hourly_volume(spark: SparkSession, out: str) -> DataFrame:
+    """(hour, messages, authors) as the stream last left them."""
+    counts = spark.read.schema("hour string, messages long, authors long, day string").parquet(f"{out}/counts").where("messages > 0")
+    return counts.select(F.col("hour").cast("timestamp_ntz").alias("hour"), "messages", "authors")
+
+
 # ------------------------------------------------------------------ incremental extract
 
 

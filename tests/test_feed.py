@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import re
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from orchard.functions.sentiment import with_compound_score
 from orchard.plans import feed as FD
 from orchard.streaming import feed as st
-from tests.oracle import duck
+from tests.oracle import assert_same, duck
 
 
 def _python_flat(folder):
@@ -143,3 +144,33 @@ def test_sentiment_load_table(spark, sf001):
     assert df.columns == ["user_name", "text", "sentiment"]
     rows = df.collect()
     assert rows and all(-1 <= r.sentiment <= 1 for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_hourly_volume_matches_duckdb(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(FD.feed_hourly_volume(spark, folder), folder, FD.HOURLY_VOLUME_SQL)
+
+
+@pytest.mark.parametrize("order", ["as sent", "latest first", "shuffled"])
+def test_hourly_volume_is_the_same_for_all_cuts(spark, tmp_path, order):
+    # Made-up messages: some delivered twice or more, a few with another author or hour in a later delivery.
+    rng = random.Random(3)
+    sent = []
+    for seq in range(240):
+        number = rng.randrange(150)
+        when = dt.datetime(2021, 6, 1 + number % 3, number % 24, rng.randrange(60), tzinfo=dt.timezone.utc)
+        message = {"created_at": when.strftime("%a %b %d %H:%M:%S %z %Y"), "id": number, "text": "the ocean", "lang": "en", "user": {"screen_name": f"u{rng.randrange(20)}"}}
+        sent.append((seq, when.replace(tzinfo=None), json.dumps(message)))
+    first = {}
+    for seq, when, payload in sent:
+        message = json.loads(payload)
+        first.setdefault(message["id"], (when.replace(minute=0), message["user"]["screen_name"]))
+    want = {h: (sum(x == h for x, _ in first.values()), len({u for x, u in first.values() if x == h})) for h, _ in first.values()}
+    arrived = {"as sent": sent, "latest first": sent[::-1], "shuffled": rng.sample(sent, len(sent))}[order]
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for start, stop, files in ((0, 90, 1), (90, 200, 3), (200, 240, 2)):  # a restart after each
+        part = spark.createDataFrame(arrived[start:stop], st.DELIVERY_SCHEMA).repartition(files)
+        part.write.mode("append").parquet(str(landing))
+        st.run_to_end([st.start_hourly_volume(spark, str(landing), out, str(tmp_path / "ck"), max_files_per_trigger=1)])
+    assert {r.hour: (r.messages, r.authors) for r in st.read_hourly_volume(spark, out).collect()} == want
