@@ -7,12 +7,15 @@ equi-join on the term, so work spreads by document and by term.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.operators.relational import small_side
 
 # Two or more Unicode letters, digits or underscores: accented words stay whole.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -61,7 +64,7 @@ def idf_table(counts: DataFrame, ids: Sequence[str], n_docs) -> DataFrame:
 
 def tfidf(counts: DataFrame, ids: Sequence[str], idf: DataFrame) -> DataFrame:
     """(ids..., term, weight): n·idf scaled to unit length per document; unknown terms dropped."""
-    raw = counts.join(idf, "term", "inner").withColumn("_raw", F.col("n") * F.col("idf"))
+    raw = counts.join(small_side(idf), "term", "inner").withColumn("_raw", F.col("n") * F.col("idf"))
     doc = Window.partitionBy(*ids)
     return raw.withColumn("weight", F.col("_raw") / F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(doc))).select(
         *ids, "term", "weight"
@@ -83,7 +86,7 @@ def naive_bayes_fit(
     priors = docs.groupBy(label).agg(F.count(F.lit(1)).alias("_nc")).crossJoin(
         F.broadcast(docs.agg(F.count(F.lit(1)).alias("_n")))
     )
-    labels = F.broadcast(
+    labels = small_side(
         priors.join(W_c, label, "left").crossJoin(F.broadcast(V)).select(
             label, F.coalesce("_wtot", F.lit(0.0)).alias("_wtot"), "_vocab",
             F.log(F.col("_nc") / F.col("_n")).alias("log_prior"),
@@ -97,24 +100,52 @@ def naive_bayes_fit(
     )
 
 
-def naive_bayes_predict(weights: DataFrame, docs: DataFrame, model: DataFrame, ids: Sequence[str], label: str) -> DataFrame:
-    """Highest posterior label per document (ties to the alphabetically first label).
+class SparseBayes(NamedTuple):
+    """Multinomial naive Bayes as what differs from an unseen word: no row for words that a label never uses."""
 
-    Documents without known terms get their prior only.  ``docs`` lists
-    every document to score (ids columns).
-    """
-    priors = model.select(label, "log_prior").distinct()
-    contrib = (
-        weights.join(model.select(label, "term", "log_prob"), "term")
-        .groupBy(*ids, label)
-        .agg(F.sum(F.col("weight") * F.col("log_prob")).alias("_s"))
-    )
-    scored = (
-        docs.select(*ids).crossJoin(F.broadcast(priors))
-        .join(contrib, [*ids, label], "left")
-        .withColumn("_post", F.col("log_prior") + F.coalesce("_s", F.lit(0.0)))
+    labels: DataFrame  # label, start: its log prior, slope: what a word that it doesn't use adds per unit of weight
+    gains: DataFrame  # label, term, gain: what a word that it uses adds beyond that
+
+
+def sparse_bayes_fit(weights: DataFrame, docs: DataFrame, label: str, n_terms: int, alpha: float = 1.0) -> SparseBayes:
+    """The model of `naive_bayes_fit` over a vocabulary of `n_terms`, in rows that grow with the words in use."""
+    used = weights.groupBy(label, "term").agg(F.sum("weight").alias("w"))
+    total, n = weights.groupBy(label).agg(F.sum("weight").alias("w")), docs.count()
+    labels = docs.groupBy(label).count().join(total, label, "left").select(
+        label, F.log(F.col("count") / n).alias("start"), (math.log(alpha) - F.log(F.coalesce("w", F.lit(0.0)) + alpha * n_terms)).alias("slope")
     )
-    best = scored.groupBy(*ids).agg(
-        F.min_by(F.col(label), F.struct(-F.col("_post"), F.col(label))).alias(f"predicted_{label}")
+    return SparseBayes(labels, used.select(label, "term", (F.log(F.col("w") + alpha) - math.log(alpha)).alias("gain")))
+
+
+def _best_without_words(labels: DataFrame, label: str) -> list[tuple[float, float, str]]:
+    """(start, slope, label) of all that can be best for a text with none of its label's words.
+
+    A score is a line over the text's weight.  Of equal starts only the highest
+    slope counts, and of lower starts only those with a higher slope still.
+    """
+    best = F.min_by(F.struct("slope", label), F.struct(-F.col("slope"), F.col(label)))
+    rows = labels.groupBy("start").agg(best.alias("b"), F.min(label).alias("first")).orderBy(F.col("start").desc()).collect()
+    kept = [(r["start"], -math.inf, r["first"]) for r in rows[:1]]  # for texts without any known word
+    for r in rows:
+        if r["b"]["slope"] > kept[-1][1]:
+            kept.append((r["start"], r["b"]["slope"], r["b"][label]))
+    return kept
+
+
+def sparse_bayes_predict(weights: DataFrame, docs: DataFrame, model: SparseBayes, ids: Sequence[str], label: str) -> DataFrame:
+    """Most likely label per document of `docs`; ties go to the alphabetically first.
+
+    Only labels that share a word with a document are scored for it, beside the
+    best label without shared words.  Documents without known words get the
+    most frequent label.
+    """
+    weight = weights.groupBy(*ids).agg(F.sum("weight").alias("weight"))
+    gained = weights.join(model.gains, "term").groupBy(*ids, label).agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
+    shared = gained.join(small_side(model.labels), label).join(weight, [*ids]).select(
+        *ids, (-(F.col("gain") + F.col("start") + F.col("slope") * F.col("weight"))).alias("cost"), label
     )
-    return best
+    none, *lines = _best_without_words(model.labels, label)
+    costs = [F.struct((-(F.lit(a) + F.lit(b) * F.col("weight"))).alias("cost"), F.lit(name).alias(label)) for a, b, name in lines]
+    least = F.when(F.coalesce("weight", F.lit(0.0)) == 0, F.struct(F.lit(-none[0]).alias("cost"), F.lit(none[2]).alias(label))).otherwise(F.array_min(F.array(*costs)))
+    others = docs.select(*ids).join(weight, [*ids], "left").select(*ids, least.alias("l")).select(*ids, "l.*")
+    return shared.unionByName(others).groupBy(*ids).agg(F.min(F.struct("cost", label))[label].alias(f"predicted_{label}"))

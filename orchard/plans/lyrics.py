@@ -7,6 +7,8 @@ page and element with id 'lyric-body-text', labelled by artist.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from orchard.functions.expressions import normalize_text
 from orchard.functions.html import elements_by_attr
 from orchard.operators import features as fe
 from orchard.operators import text as tx
+from orchard.operators.relational import small_side
+from orchard.session import scratch_path, stored
 from orchard.sources.tables import read_table
 
 DOC_IDS = ["page_id", "element_no"]
@@ -114,50 +118,90 @@ def undersample(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ classifier
 
 
-def fit_artist_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(model, idf): naive Bayes over TF-IDF with vocabulary and IDF from all training documents.
+def save_artist_model(train: DataFrame, path: str) -> None:
+    """Fit naive Bayes over TF-IDF and write it as tables below `path`.
 
-    Documents are balanced per artist (seeded) after the IDF is fitted and
-    before the class statistics are summed.
+    Vocabulary and IDF come from all training documents; then each artist is cut
+    to the smallest one's number of documents by a seeded choice.
     """
-    docs = tx.tokenize(train, "text")
-    counts = tx.term_counts(docs, DOC_IDS)
-    n_docs = train.agg(F.count(F.lit(1)).alias("N"))
-    idf = tx.idf_table(counts, DOC_IDS, n_docs)
-    weights = tx.tfidf(counts, DOC_IDS, idf)
+    counts = tx.term_counts(tx.tokenize(train, "text"), DOC_IDS)
+    idf = tx.idf_table(counts, DOC_IDS, train.agg(F.count(F.lit(1)).alias("N")))
+    idf.write.parquet(f"{path}/idf")
+    idf = train.sparkSession.read.parquet(f"{path}/idf")
     kept = fe.undersample(train.select(*DOC_IDS, "artist"), "artist", DOC_IDS, SAMPLE_SEED)
-    kept_weights = weights.join(kept, DOC_IDS)
-    model = tx.naive_bayes_fit(kept_weights, kept, "artist", 1.0, vocabulary=idf.select("term"))
-    return model, idf
+    model = tx.sparse_bayes_fit(tx.tfidf(counts, DOC_IDS, idf).join(kept, DOC_IDS), kept, "artist", idf.count())
+    model.labels.write.parquet(f"{path}/labels")
+    model.gains.write.parquet(f"{path}/gains")
+
+
+def score_texts(docs: DataFrame, path: str) -> DataFrame:
+    """Predicted artist of each document (DOC_IDS, text) by the model saved below `path`."""
+    idf, labels, gains = (docs.sparkSession.read.parquet(f"{path}/{part}") for part in ("idf", "labels", "gains"))
+    weights = tx.tfidf(tx.term_counts(tx.tokenize(docs, "text"), DOC_IDS), DOC_IDS, idf)
+    return tx.sparse_bayes_predict(weights, docs, tx.SparseBayes(labels, gains), DOC_IDS, "artist")
 
 
-def score_texts(docs: DataFrame, model: DataFrame, idf: DataFrame) -> DataFrame:
-    """Predicted artist for each document (DOC_IDS, text) with a fitted or saved model."""
-    counts = tx.term_counts(tx.tokenize(docs, "text"), DOC_IDS)
-    weights = tx.tfidf(counts, DOC_IDS, idf)
-    return tx.naive_bayes_predict(weights, docs, model, DOC_IDS, "artist")
+def lyrics_artist_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Train on 75% of the artists' pages and predict the artist of held-out documents.
 
+    The model is saved below `path` or, by default, in the shared folder.
+    """
+    path = path or scratch_path(spark, "artist-model")
+    corpus = corpus_from_pages(read_table(spark, data_dir, "artist_pages"))
+    train, test = fe.train_test_split(corpus, ["page_id"], 0.25, SPLIT_SEED)
+    save_artist_model(train, path)
+    return test.select(*DOC_IDS, "artist").join(score_texts(test.select(*DOC_IDS, "text"), path), DOC_IDS)
 
-def save_artist_model(model: DataFrame, idf: DataFrame, path: str) -> None:
-    model.write.mode("overwrite").parquet(f"{path}/model")
-    idf.write.mode("overwrite").parquet(f"{path}/idf")
 
+# ------------------------------------------------------------------ corpus kept up to date
 
-def load_artist_model(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    return spark.read.parquet(f"{path}/model"), spark.read.parquet(f"{path}/idf")
+STORED_PAGES = "title string, page_id long, fetched_at timestamp_ntz, texts array<string>, artist string"
 
 
-def lyrics_artist_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train on 75% of pages and predict the artist of held-out documents.
+def apply_song_pages(batch: DataFrame, path: str) -> DataFrame:
+    """Put newly fetched song pages into the corpus below `path`; returns (artist, pages, added, replaced, songs).
 
-    With ``model_dir`` the model is saved as tables and the held-out
-    documents are scored from the saved copy.
+    The corpus keeps one page per artist and title and is partitioned by artist;
+    only the folders of artists in the batch are rewritten.  Applying a batch
+    again leaves the corpus as it is.
     """
-    corpus = _corpus(spark, data_dir)
-    train, test = fe.train_test_split(corpus, ["page_id"], 0.25, SPLIT_SEED)
-    model, idf = fit_artist_model(train)
-    if model_dir:
-        save_artist_model(model, idf, model_dir)
-        model, idf = load_artist_model(spark, model_dir)
-    pred = score_texts(test.select(*DOC_IDS, "text"), model, idf)
-    return test.select(*DOC_IDS, "artist").join(pred, DOC_IDS)
+    spark, latest = batch.sparkSession, F.struct("fetched_at", "page_id")
+    rows = batch.where("kind = 'song'").select("artist", "title", "page_id", "fetched_at", "html")
+    texts = F.transform(elements_by_attr(F.col("html"), "id", "lyric-body-text"), lambda e: normalize_text(e["text"]))
+    chosen = rows.groupBy("artist", "title").agg(F.max(latest)["page_id"].alias("page_id"), F.count("*").alias("pages"))
+    new = stored(rows.join(chosen.drop("artist", "title"), "page_id").withColumn("texts", texts).drop("html"), "song-pages")
+    artists = new.select("artist").distinct()
+    spark.createDataFrame([], STORED_PAGES).write.mode("append").partitionBy("artist").parquet(path)  # makes the folder
+    before = spark.read.schema(STORED_PAGES).parquet(path).join(small_side(artists), "artist", "left_semi")
+    # Null titles are one title, so the join compares them as equal.
+    known = before.select(F.col("artist").alias("_a"), F.col("title").alias("_t"))
+    same = (F.col("artist") == F.col("_a")) & F.col("title").eqNullSafe(F.col("_t"))
+    marked = new.join(known, same, "left").withColumn("old", F.col("_a").isNotNull()).drop("_a", "_t")
+    taken = new.select(F.col("artist").alias("_a"), F.col("title").alias("_t"))
+    merged = before.withColumn("state", F.lit("kept")).join(taken, same, "left_anti").unionByName(
+        marked.withColumn("state", F.when(F.col("old"), "replaced").otherwise("added")).drop("old"), allowMissingColumns=True
+    )
+    merged = stored(merged, "song-corpus")
+    merged.drop("state", "pages").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("artist").parquet(path)
+    return merged.groupBy("artist").agg(
+        F.coalesce(F.sum("pages"), F.lit(0)).alias("pages"), F.count_if(F.col("state") == "added").alias("added"),
+        F.count_if(F.col("state") == "replaced").alias("replaced"), F.count("*").alias("songs"),
+    )
+
+
+def read_song_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """The corpus below `path` in the rows of `corpus_from_pages`."""
+    pages = spark.read.schema(STORED_PAGES).parquet(path)
+    return pages.select("artist", "title", "page_id", F.posexplode("texts").alias("_pos", "text")).select(
+        "artist", "title", "page_id", (F.col("_pos") + 1).alias("element_no"), "text"
+    )
+
+
+def lyrics_corpus_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Apply the song pages day by day to a corpus below `path`; what each day did per artist."""
+    path = path or scratch_path(spark, "song-corpus")
+    pages = read_table(spark, data_dir, "lyric_pages").where("kind = 'song'").withColumn("fetched_on", F.to_date("fetched_at"))
+    done = []
+    for (day,) in pages.select("fetched_on").distinct().orderBy("fetched_on").collect():
+        done.append(apply_song_pages(pages.where(F.col("fetched_on") == day), path).select(F.lit(day).alias("fetched_on"), "*"))
+    return reduce(DataFrame.unionByName, done) if done else spark.createDataFrame([], "fetched_on date, artist string, pages long, added long, replaced long, songs long")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import regex
 import pytest
+from pyspark.sql import functions as F
 
 from orchard.functions.html import find_elements
 from orchard.operators import text as tx
@@ -160,20 +163,63 @@ def test_undersample_balances(spark, sf001):
     assert again == {(r.page_id, r.element_no) for r in rows}
 
 
-def test_classifier_learns_planted_vocabulary(spark, tmp_path):
-    # Made-up documents: each artist uses its own words plus shared filler.
-    rows = []
-    for a, words in (("alpha", "sun moon star"), ("beta", "rain cloud storm"), ("gamma", "sea wave shore")):
-        for i in range(40):
-            rows.append((a, f"t{i}", hash((a, i)) % 10**9, 1, f"{words} {words.split()[i % 3]} river road"))
-    corpus = spark.createDataFrame(rows, "artist string, title string, page_id long, element_no int, text string")
-    from orchard.operators import features as fe
-
-    train, test = fe.train_test_split(corpus, ["page_id"], 0.25, 42)
-    model, idf = L.fit_artist_model(train)
-    path = str(tmp_path / "model")
-    L.save_artist_model(model, idf, path)
-    m2, idf2 = L.load_artist_model(spark, path)
-    pred = L.score_texts(test.select(*L.DOC_IDS, "text"), m2, idf2).join(test.select(*L.DOC_IDS, "artist"), L.DOC_IDS)
-    got = pred.collect()
-    assert got and all(r.artist == r.predicted_artist for r in got)
+def _dense_predictions(docs, train, terms, alpha=1.0):
+    """Naive Bayes with a score for every document and label; docs and train hold term weights."""
+    labels = sorted({label for label, _ in train})
+    scores = {}
+    for label in labels:
+        own = [w for a, w in train if a == label]
+        sums = {t: sum(w.get(t, 0) for w in own) for t in terms}
+        total = sum(sums.values()) + alpha * len(terms)
+        scores[label] = (math.log(len(own) / len(train)), {t: math.log((sums[t] + alpha) / total) for t in terms})
+    return [min(labels, key=lambda a: (-round(scores[a][0] + sum(x * scores[a][1][t] for t, x in w.items()), 9), a)) for w in docs]
+
+
+def test_sparse_scores_predict_as_dense_ones(spark):
+    rng = random.Random(8)
+    terms = [f"w{k}" for k in range(30)]
+    train = [(rng.choice("abcdeffff"), {rng.choice(terms): rng.random() * 3 for _ in range(rng.randrange(0, 5))}) for _ in range(60)]
+    docs = [{rng.choice(terms): rng.random() * 9 for _ in range(rng.randrange(0, 4))} for _ in range(200)]
+    to_rows = [(k, t, x) for k, (_, w) in enumerate(train) for t, x in w.items()]
+    labelled = spark.createDataFrame([(k, a) for k, (a, _) in enumerate(train)], "k int, label string")
+    model = tx.sparse_bayes_fit(spark.createDataFrame(to_rows, "k int, term string, weight double").join(labelled, "k"), labelled, "label", len(terms))
+    weights = spark.createDataFrame([(k, t, x) for k, w in enumerate(docs) for t, x in w.items()], "k int, term string, weight double")
+    found = dict(tx.sparse_bayes_predict(weights, spark.range(len(docs)).select(F.col("id").cast("int").alias("k")), model, ["k"], "label").collect())
+    assert [found[k] for k in range(len(docs))] == _dense_predictions(docs, train, terms)
+
+
+def test_classifier_beats_the_most_common_artist(spark, sf001, tmp_path):
+    rows = L.lyrics_artist_classifier(spark, sf001, str(tmp_path / "model")).collect()
+    common = Counter(r.artist for r in rows).most_common(1)[0][1]
+    assert sum(r.artist == r.predicted_artist for r in rows) > 2 * common
+    texts = L.corpus_from_pages(spark.read.parquet(f"{sf001}/artist_pages.parquet")).select(*L.DOC_IDS, "text")
+    again = {(r.page_id, r.element_no): r.predicted_artist for r in L.score_texts(texts, str(tmp_path / "model")).collect()}
+    assert all(again[r.page_id, r.element_no] == r.predicted_artist for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_refreshed_corpus_equals_a_build(spark, request, tmp_path, which):
+    folder, path = request.getfixturevalue(which), str(tmp_path / "corpus")
+    rows = L.lyrics_corpus_refresh(spark, folder, path).collect()
+    built = {tuple(r) for r in L.lyrics_corpus_build(spark, folder).collect()}
+    assert {tuple(r) for r in L.read_song_corpus(spark, path).collect()} == built
+    songs = Counter()
+    for r in sorted(rows, key=lambda r: r.fetched_on):
+        songs[r.artist] += r.added
+        assert r.songs == songs[r.artist] and r.pages >= r.added + r.replaced > 0
+    assert sum(r.pages for r in rows) == spark.read.parquet(f"{folder}/lyric_pages.parquet").where("kind = 'song'").count()
+
+
+def test_a_batch_touches_only_its_artists(spark, tmp_path):
+    def pages(*rows):
+        page = "<html><body><div id='lyric-body-text'>{}</div></body></html>"
+        return spark.createDataFrame([(k, a, "song", t, dt.datetime(2021, 1, day), page.format(x)) for k, a, t, day, x in rows], "page_id long, artist string, kind string, title string, fetched_at timestamp_ntz, html string")
+
+    path = tmp_path / "corpus"
+    L.apply_song_pages(pages((1, "a", "t", 1, "one"), (2, "b", None, 1, "two")), str(path)).collect()
+    files = {f: f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+    for _ in range(2):
+        done = L.apply_song_pages(pages((3, "b", None, 2, "three"), (4, "b", None, 2, "four"), (5, "b", "u", 2, "five")), str(path)).collect()
+        assert {(r.artist, r.title, r.page_id, r.text) for r in L.read_song_corpus(spark, str(path)).collect()} == {("a", "t", 1, "one"), ("b", None, 4, "four"), ("b", "u", 5, "five")}
+        assert [(r.artist, r.pages, r.added + r.replaced, r.songs) for r in done] == [("b", 3, 2, 2)]
+    assert {f for f in files if f.exists() and f.stat().st_mtime_ns == files[f]} == {f for f in files if "artist=a" in str(f)}
