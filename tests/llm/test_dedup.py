@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 import duckdb
 import pytest
@@ -114,3 +115,39 @@ def test_short_lines_that_differ_in_a_character_or_word(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     assert {r.id for r in fuzzy_lines.mark_repeated_lines(docs).collect() if r.dropped} == {1, 3}
+
+
+def test_line_similarity_is_exact():
+    rng = random.Random(2)
+    lines = ["", "ab", "abcd", "🙂🙂🙂🙂x", "aaaaaaa", "\uffff\ud800abc"] + ["".join(rng.choices("ab \u20ac🙂" if k % 3 == 0 else "abc\u00e9", k=rng.randrange(1, 30))) for k in range(40)]
+
+    def plain(t):
+        t = t.ljust(4, "\0")
+        return {t[k : k + 4] for k in range(len(t) - 3)}
+
+    for a in lines:
+        for b in lines:
+            assert fuzzy_lines.similarity(a, b) == len(plain(a) & plain(b)) / len(plain(a) | plain(b))
+
+
+def test_lines_are_linked_as_by_comparing_all_pairs(spark):
+    # Made-up lines: families of copies with a few changed letters, one large, among lines of the same words.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 8))) for _ in range(120)]
+    lines = [" ".join(rng.choices(words, k=rng.randrange(8, 30))) for _ in range(250)]
+    for family in [*range(60), *[0] * 90]:
+        changed = list(lines[family])
+        for _ in range(rng.randrange(1, 5)):
+            changed[rng.randrange(len(changed))] = rng.choice("xyz")
+        lines.append("".join(changed))
+    sets = [fuzzy_lines.shingles(t) for t in lines]
+    true = [(i, j) for j in range(len(lines)) for i in range(j) if fuzzy_lines.jaccard(sets[i], sets[j]) >= 0.8]
+    roots = dict(fuzzy_lines.similar_lines(spark.createDataFrame([(t,) for t in lines], "body string")).collect())
+    keys = [fuzzy_lines.line_key(t) for t in lines]
+    group = [roots.get(k, k) for k in keys]
+    assert sum(group[i] == group[j] for i, j in true) >= 0.98 * len(true) > 100
+    parent = list(range(len(lines)))
+    for i, j in true:  # no line is linked that all pairs would not link
+        old, new = parent[j], parent[i]
+        parent = [new if p == old else p for p in parent]
+    assert all(parent[i] == parent[j] for j in range(len(lines)) for i in range(j) if group[i] == group[j])
