@@ -50,7 +50,7 @@ def _luhn(digits: str) -> bool:
 def _holds(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     if kind == "card":
         return 14 <= len(digits) <= 19 and _luhn(digits)
     return kind == "email" or 10 <= len(digits) <= 15
@@ -77,7 +77,7 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, str]]:
     """
     text = text or ""
     found = [(0, m) for m in _emails(text)]
-    if re.search("[0-9]{2}|[0-9].[0-9]", text):
+    if re.search("[0-9]", text):
         found += [(k, m) for k, kind in enumerate(PATTERNS) if k for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
     found.sort(key=lambda x: (x[1].start(), x[0]))
     return [(KINDS[k], m.start(), m.end(), m[0]) for k, m in found]

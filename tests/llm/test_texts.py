@@ -213,3 +213,11 @@ def test_pipeline_on_odd_documents(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in found} <= set(range(20)) | {50} and 50 in {r.doc_id for r in found} | {50}
     assert all(r.ids[0] == 1 and r.ids[-1] == 2 for r in found) and not {51, 52, None} & {r.doc_id for r in found}
+
+
+def test_personal_data_in_odd_numbers():
+    # Made-up numbers: single digits between signs, and an address part with very many zeros.
+    assert [f[:3] for f in disclosure.find_personal_data("+1--2--3--4--5--6--7--8--9--0")] == [("phone", 0, 29)]
+    long_ip = "0" * 5000 + "1.2.3.4"
+    assert ("ip", 0, len(long_ip), long_ip) in disclosure.find_personal_data(long_ip)
+    assert disclosure.find_personal_data("9" * 5000 + ".2.3.4") == []
