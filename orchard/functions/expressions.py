@@ -69,10 +69,6 @@ def floor_divide(c, d) -> Column:
     return F.floor(col_(c) / F.lit(d)).cast("long")
 
 
-def convert_units(c, scale: float = 1.0, offset: float = 0.0) -> Column:
-    return col_(c) * F.lit(scale) + F.lit(offset)
-
-
 def value_class(c, lo: float, hi: float, n: int) -> Column:
     """Equal classes 0..n-1 over [lo, hi], left-closed; below lo is 0, hi and above are n-1."""
     x = col_(c)
@@ -106,12 +102,6 @@ def hash_unit(seed: int, *cols) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def hash_unit_sql(seed: int, *cols: str) -> str:
-    """The DuckDB form of :func:`hash_unit`, for SQL checks."""
-    key = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
-    return f"(CAST(('0x' || substr(md5('{seed}:' || {key}), 1, 8)) AS BIGINT) / 4294967296.0)"
-
-
 # ------------------------------------------------------------------ strings
 
 
@@ -127,7 +117,3 @@ def name_title(c) -> Column:
 def normalize_text(c) -> Column:
     """Lower case with every newline replaced by one space."""
     return F.regexp_replace(F.lower(col_(c)), "\n", " ")
-
-
-def composite_key(sep: str, *cols) -> Column:
-    return F.concat_ws(sep, *[col_(c).cast("string") for c in cols])

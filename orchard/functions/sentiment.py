@@ -18,7 +18,6 @@ arguments; the defaults are a small general-purpose English set.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,8 +117,3 @@ def with_compound_score(
     score = total / F.sqrt(total * total + F.lit(NORMALIZATION_ALPHA))
     result = F.when(F.col(text).isNotNull(), F.when(F.size(low) == 0, F.lit(0.0)).otherwise(score))
     return tmp.withColumn(out, result).drop("_raw", "_low", "_mixed", "_but", "_base", "_bangs", "_s")
-
-
-def compound_from_sum(s: float) -> float:
-    """The normalisation used above, for checks in plain Python."""
-    return s / math.sqrt(s * s + NORMALIZATION_ALPHA)

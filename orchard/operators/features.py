@@ -69,10 +69,6 @@ def dealt_rank(df: DataFrame, keys: Sequence[str], order: str, ties: Sequence[st
 # ------------------------------------------------------------------ imputation
 
 
-def impute_constant(df: DataFrame, values: dict) -> DataFrame:
-    return df.na.fill(values)
-
-
 def median_of(df: DataFrame, col: str) -> float | None:
     """Exact median of the non-missing values (mean of the middle two when even)."""
     return global_quantiles(df, col, [0.5])[0]
@@ -171,15 +167,6 @@ def standard_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float,
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
 
 
-def standard_scaled(col: str, mean: float | None, sd: float | None) -> Column:
-    """(x − mean) / sd with the population sd; 0 when sd = 0, NULL when x is missing."""
-    x = F.col(col)
-    if mean is None or sd is None:
-        return F.lit(None).cast("double")
-    z = F.lit(0.0) if sd == 0 else (x - F.lit(mean)) / F.lit(sd)
-    return F.when(~is_missing(col), z)
-
-
 def standard_scale(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
     """Centre and divide by the population sd, in one aggregation and one projection."""
     clean = nan_to_null(df, cols)

@@ -121,11 +121,6 @@ def group_count(df: DataFrame, keys: Sequence[str], dropna: bool = True) -> Data
     )
 
 
-def conditional_rate(event, condition_defined) -> F.Column:
-    """Share of rows meeting ``event`` among rows where it is defined."""
-    return F.try_divide(F.count_if(event), F.count_if(condition_defined))
-
-
 def histogram(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Equal-width bins over [min, max] per group; the last bin is closed.
 

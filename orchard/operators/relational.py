@@ -29,23 +29,6 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def inner_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    """Equi-join on differently named keys; the right key is dropped."""
-    if left_on == right_on:
-        return left.join(right, on=left_on, how="inner")
-    return left.join(right, left[left_on] == right[right_on], "inner").drop(right[right_on])
-
-
-def drop_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row (or subset) de-duplication; NULLs compare equal."""
-    return df.dropDuplicates(list(cols)) if cols else df.dropDuplicates()
-
-
-def null_safe_filter_ne(col: str, value) -> Column:
-    """``col != value`` that keeps missing values, as pandas does."""
-    return ~F.col(col).eqNullSafe(F.lit(value))
-
-
 def audit_primary_key(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """NULL and repeated key values: table_name, key_value, occurrences, problem.
 
@@ -108,13 +91,6 @@ def audit_columns(df: DataFrame, not_null: Sequence[str] = (), max_length: dict
 # ------------------------------------------------------------------ projections and filters
 
 
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (), rename: dict | None = None) -> DataFrame:
-    """Select by name, drop and rename in one projection."""
-    out = df.select(*keep) if keep else df
-    out = out.drop(*drop) if drop else out
-    return out.withColumnsRenamed(rename) if rename else out
-
-
 def select_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Numeric columns only, less the excluded ones (e.g. columns that leak the target)."""
     from pyspark.sql.types import NumericType
@@ -123,11 +99,6 @@ def select_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     return df.select(*keep)
 
 
-def lookup_keys(df: DataFrame, key: str, values: Sequence) -> DataFrame:
-    """Rows whose key is one of the listed values."""
-    return df.where(F.col(key).isin(list(values)))
-
-
 def date_slice(df: DataFrame, ts: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Rows with ``start <= ts`` and ts within the period named by ``end``, both partial dates.
 
@@ -154,24 +125,9 @@ def date_slice(df: DataFrame, ts: str, start: str | None = None, end: str | None
     return df.where(cond)
 
 
-def drop_missing(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows without any NULL (or NaN) in the listed columns."""
-    return df.na.drop(how="any", subset=list(cols) if cols else None)
-
-
-def drop_sentinels(df: DataFrame, col: str, floor: float) -> DataFrame:
-    """Rows whose value is above the sentinel floor."""
-    return df.where(F.col(col) > F.lit(floor))
-
-
 # ------------------------------------------------------------------ joins
 
 
-def right_join(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every dimension row, matched or not."""
-    return df.join(dim, list(on), "right")
-
-
 def attach_columns(left: DataFrame, others: Sequence[DataFrame], id_col: str) -> DataFrame:
     """Column-wise concatenation by id (a full join on the id)."""
     out = left
@@ -180,14 +136,6 @@ def attach_columns(left: DataFrame, others: Sequence[DataFrame], id_col: str) ->
     return out
 
 
-def attach_scalars(df: DataFrame, source: DataFrame, aggs: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
-    """Aggregates of ``source`` on every row: one broadcast row, or one row per key."""
-    if keys:
-        stats = source.groupBy(*keys).agg(*aggs)
-        return df.join(small_side(stats), list(keys), "left")
-    return df.crossJoin(F.broadcast(source.agg(*aggs)))
-
-
 def positional_join(left: DataFrame, right: DataFrame, keys: Sequence[str], order_left: str, order_right: str) -> DataFrame:
     """Pair the n-th row of each key's series on one side with the n-th on the other."""
     from pyspark.sql import Window
@@ -202,19 +150,6 @@ def positional_join(left: DataFrame, right: DataFrame, keys: Sequence[str], orde
 # ------------------------------------------------------------------ sorts and limits
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | bool = True, nulls_last: bool = True):
-    """Sort by several keys with an explicit place for NULLs."""
-    asc = [ascending] * len(keys) if isinstance(ascending, bool) else list(ascending)
-    cols = []
-    for k, a in zip(keys, asc):
-        c = F.col(k)
-        if a:
-            cols.append(c.asc_nulls_last() if nulls_last else c.asc_nulls_first())
-        else:
-            cols.append(c.desc_nulls_last() if nulls_last else c.desc_nulls_first())
-    return df.orderBy(*cols)
-
-
 def head(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
     """First n rows; a top-k when an order is given (Spark plans a TakeOrdered)."""
     return (df.orderBy(*order) if order else df).limit(n)
@@ -229,11 +164,3 @@ def tail(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
 def row_slice(df: DataFrame, start: int, stop: int, order: Sequence[str]) -> DataFrame:
     """Rows [start, stop) by position in ``order``."""
     return df.orderBy(*order).offset(start).limit(max(stop - start, 0))
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -39,12 +39,6 @@ def long_to_wide(
     return wide.select(*ids, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in values])
 
 
-def pivot_multi(df: DataFrame, ids: Sequence[str], level: str, levels: Sequence, measures: Sequence[str]) -> DataFrame:
-    """Move one key level to columns for several measures: ``<level>_<measure>``."""
-    wide = df.groupBy(*ids).pivot(level, list(levels)).agg(*[F.first(m).alias(m) for m in measures])
-    return wide
-
-
 def align_panel(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer alignment of measure tables on shared keys.
 

@@ -30,13 +30,16 @@ def fit_changepoint_trend(
     changepoint_range: float = 0.8,
     yearly_order: int = 3,
     changepoint_penalty: float = 10.0,
+    season_penalty: float = 0.01,
+    slope_penalty: float = 0.1,
 ) -> pd.DataFrame:
     """Fit one monthly series (ds, y) and return the trend for ``periods`` future months.
 
     trend(t) = k + m·t + Σ δ_j·(t − s_j)₊ with changepoints s_j spread over
     the first ``changepoint_range`` of the history; a Fourier yearly season
-    is fitted alongside and left out of the returned trend.  The δ_j carry
-    an L2 penalty; k, m and the season are free.
+    is fitted alongside and left out of the returned trend.  The δ_j, m and
+    the season carry L2 penalties, so that short series, which can't tell a
+    season from a trend, keep both small.
     """
     pdf = pdf.sort_values("ds")
     ds = pd.to_datetime(pdf["ds"])
@@ -46,12 +49,11 @@ def fit_changepoint_trend(
     t = (month_index - month_index[0]) / span
     n_cp = min(n_changepoints, max(len(t) - 2, 0))
     cps = np.quantile(t[t <= changepoint_range], np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp else np.array([])
-    order = yearly_order if len(t) >= 2 * (2 * yearly_order + 2) else 0
-    X = _design(t, cps, month_index, order)
+    X = _design(t, cps, month_index, yearly_order)
     pen = np.zeros(X.shape[1])
     pen[2 : 2 + len(cps)] = changepoint_penalty
-    if len(t) == 1:
-        pen[1] = 1e6
+    pen[2 + len(cps) :] = season_penalty
+    pen[1] = slope_penalty
     coef = np.linalg.solve(X.T @ X + np.diag(pen) + 1e-9 * np.eye(X.shape[1]), X.T @ y)
     future_index = month_index[-1] + np.arange(1, periods + 1)
     tf = (future_index - month_index[0]) / span

@@ -16,28 +16,12 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 256
 
 
-def running_sum(df: DataFrame, col: str, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name, F.sum(col).over(w))
-
-
-def running_product(df: DataFrame, col: str, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name, F.product(col).over(w))
-
-
 def pct_change(df: DataFrame, col: str, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """x / previous x − 1 against the previous row, whatever the gap; NULL first."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.try_divide(F.col(col), F.lag(col).over(w)) - F.lit(1.0))
 
 
-def group_transform(df: DataFrame, col: str, keys: Sequence[str], stat: str, name: str) -> DataFrame:
-    """Group mean (or another built-in aggregate) on every row, via aggregate and join."""
-    agg = df.groupBy(*keys).agg(getattr(F, stat)(col).alias(name))
-    return df.join(agg, list(keys), "left")
-
-
 def last_observation(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
     """Latest order value and the listed columns of that row, per key (partial aggregation)."""
     return df.groupBy(*keys).agg(

@@ -17,7 +17,7 @@ from orchard.functions.html import elements_by_attr
 from orchard.operators import features as fe
 from orchard.operators import text as tx
 from orchard.operators.relational import small_side
-from orchard.session import scratch_path, stored
+from orchard.session import partitioned, scratch_path, stored
 from orchard.sources.tables import read_table
 
 DOC_IDS = ["page_id", "element_no"]
@@ -47,11 +47,8 @@ def corpus_from_pages(pages: DataFrame) -> DataFrame:
 
 
 def lyrics_corpus_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Labelled lyrics corpus; with ``out_dir`` also written partitioned by artist."""
-    corpus = corpus_from_pages(read_table(spark, data_dir, "lyric_pages"))
-    if out_dir:
-        corpus.write.mode("overwrite").partitionBy("artist").parquet(out_dir)
-    return corpus
+    """Labelled lyrics corpus, written with one folder per artist below ``out_dir``, by default in the shared folder."""
+    return partitioned(corpus_from_pages(read_table(spark, data_dir, "lyric_pages")), "artist", out_dir or scratch_path(spark, "lyrics"))
 
 
 def extract_song_links(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

@@ -19,13 +19,15 @@ product_suppliers) are broadcast only after a row-count check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.operators.relational import audit_columns, audit_foreign_key, audit_primary_key, small_side
 from orchard.operators.reshape import align_panel, long_to_wide, wide_to_long
-from orchard.session import scratch_path, stored
+from orchard.session import partitioned, scratch_path, stored
 from orchard.sources.files import csv_sink, typed_load
 from orchard.sources.tables import read_table, table_path
 
@@ -603,8 +605,9 @@ def indicator_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None
     Each measure is built wide (a column per year), stacked long with empty
     cells dropped, and the three are outer-aligned on (country, year).  The
     dimension (countries with coordinates × years) is a small cross product
-    of two fixed-size tables, left-joined to the panel.  With ``out_dir``
-    the snapshots are also written, one folder per year.
+    of two fixed-size tables, left-joined to the panel.  The snapshots are
+    written below ``out_dir``, by default in the shared folder, one folder per
+    year, and read from there.
     """
     customers, orders, details, points = _tables(
         spark, data_dir, "customer_accounts", "trade_orders", "order_details", "country_points"
@@ -628,9 +631,7 @@ def indicator_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None
         F.col("revenue").cast(MONEY).alias("revenue"),
         F.col("mean_freight").cast("double").alias("mean_freight"),
     )
-    if out_dir:
-        result.write.mode("overwrite").partitionBy("year").parquet(out_dir)
-    return result
+    return partitioned(result, "year", out_dir or scratch_path(spark, "indicators"))
 
 
 INDICATOR_SNAPSHOTS_SQL = (
@@ -933,3 +934,39 @@ SALES_COLUMN_AUDIT_SQL = " UNION ALL ".join(
         for c, n in r["max_length"].items()
     ]
 )
+
+
+# ---------------------------------------------------------------- order values month by month
+
+#: Size of a month's summary; quantiles from it are off by less than 0.4 % of the ranks.
+SUMMARY_SIZE = 1000
+
+
+def order_values(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """(month, value) per order: its lines' quantity × unit price; orders without a priced line or a date have no row."""
+    priced = details.where("unit_price IS NOT NULL").groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).cast("double").alias("value"))
+    dated = orders.where("date_of_order IS NOT NULL").select("order_id", F.trunc("date_of_order", "month").alias("month"))
+    return dated.join(priced, "order_id").select("month", "value")
+
+
+def summarise_months(values: DataFrame, path: str) -> None:
+    """Write a small summary per month of (month, value) below `path`; a month that is there already is replaced."""
+    months = values.groupBy("month").agg(F.count("*").alias("orders"), F.kll_sketch_agg_double("value", F.lit(SUMMARY_SIZE)).alias("sketch"))
+    months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
+def quantiles_so_far(spark: SparkSession, path: str, quantiles: Sequence[float]) -> DataFrame:
+    """(month, q, orders, order_value) over all orders up to each month's end, from the stored summaries alone."""
+    months = spark.read.schema("orders long, sketch binary, month date").parquet(path)
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # one small row per month
+    known = months.select("month", F.sum("orders").over(so_far).alias("orders"), F.kll_merge_agg_double("sketch").over(so_far).alias("sketch"))
+    ranks = F.array(*[F.lit(float(q)) for q in quantiles])
+    pairs = F.arrays_zip(ranks.alias("q"), F.kll_sketch_get_quantile_double("sketch", ranks).alias("order_value"))
+    return known.select("month", "orders", F.explode(pairs).alias("p")).select("month", "p.q", "orders", "p.order_value")
+
+
+def order_value_quantiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Edges of five bins of order values at every month's end; the monthly summaries are kept below `path`."""
+    path = path or scratch_path(spark, "order-values")
+    summarise_months(order_values(read_table(spark, data_dir, "trade_orders"), read_table(spark, data_dir, "order_details")), path)
+    return quantiles_so_far(spark, path, [0.2, 0.4, 0.6, 0.8])

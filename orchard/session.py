@@ -42,6 +42,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def partitioned(df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write `df` as Parquet with one folder per value of `column`, and read it back."""
+    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared folder: survives executor loss, unlike a local one."""
     spark = df.sparkSession

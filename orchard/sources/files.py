@@ -36,6 +36,51 @@ def typed_load(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
     return read.schema(schema).csv(path)
 
 
+# A number as it is usually written: no needless zero in front, no white space around it.
+WHOLE = r"^-?(0|[1-9][0-9]*)\z"
+DECIMAL = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def csv_without_types(spark: SparkSession, path: str) -> tuple[DataFrame, list[tuple[str, str, int, int]]]:
+    """CSV files with a header line, and (column, type, present, missing) found from all their values.
+
+    The type is the first that fits every present field: long, double, boolean
+    (true or false in any case), else string; an empty field, quoted or not, is
+    missing.  One pass over the files finds the types, and a second, when the
+    rows are used, converts them.
+    """
+    read = spark.read.options(**CSV_FORMAT, multiLine=True, mode="FAILFAST", nullValue="", emptyValue="", inferSchema=False)
+    raw = read.csv(path)
+    counts = [F.count("*")]
+    for name in raw.columns:
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        fits = {
+            "long": value.rlike(WHOLE) & value.try_cast("long").isNotNull(),
+            "double": value.rlike(DECIMAL) | value.isin("NaN", "Infinity", "-Infinity"),
+            "boolean": F.lower(value).isin("true", "false"),
+        }
+        counts += [F.count(value), *[F.count_if(fit) for fit in fits.values()]]
+    rows, *found = raw.agg(*[c.alias(f"c{k}") for k, c in enumerate(counts)]).first()
+    columns = []
+    for k, name in enumerate(raw.columns):
+        present, *fitting = found[4 * k : 4 * k + 4]
+        kind = next((t for t, n in zip(("long", "double", "boolean"), fitting, strict=True) if present and n == present), "string")
+        columns.append((name, kind, present, rows - present))
+    typed = raw.select(*[F.nullif(F.col(f"`{name}`"), F.lit("")).cast(kind).alias(name) for name, kind, *_ in columns])
+    return typed, columns
+
+
+def load_untyped_csv(spark: SparkSession, paths: dict[str, str], database: str) -> DataFrame:
+    """Load CSV files into managed tables with the types found; one row per table and column, with its type and counts."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    report = []
+    for table, path in paths.items():
+        rows, columns = csv_without_types(spark, path)
+        rows.write.mode("overwrite").saveAsTable(f"{database}.{table}")
+        report += [(table, k + 1, *column) for k, column in enumerate(columns)]
+    return spark.createDataFrame(report, "file_name string, position int, column_name string, type string, present long, missing long")
+
+
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV files with a header line each."""
     df.write.mode(mode).options(**CSV_FORMAT, nullValue="", emptyValue='""').csv(path)

@@ -73,3 +73,18 @@ def test_trend_forecast_recovers_planted_line(spark):
         got = sub.trend.diff().dropna().mean()
         assert abs(got - slope) < 0.005
         assert sub.ds.min() == dt.date(2010, 1, 1)
+
+
+def test_short_series_keep_their_season_out_of_the_trend():
+    import math
+
+    import pandas as pd
+
+    from orchard.operators.timeseries import fit_changepoint_trend
+
+    for months in (14, 18, 60):
+        ds = pd.date_range("2001-01-01", periods=months, freq="MS")
+        y = [2 * math.sin(2 * math.pi * d.month / 12) for d in ds]
+        trend = fit_changepoint_trend(pd.DataFrame({"ds": ds, "y": y}), 12).trend
+        assert abs(trend).max() < 0.5
+    assert len(fit_changepoint_trend(pd.DataFrame({"ds": ds[:1], "y": y[:1]}), 12)) == 12

@@ -11,7 +11,6 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from orchard.functions.sentiment import with_compound_score
 from orchard.plans import feed as FD

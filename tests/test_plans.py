@@ -32,7 +32,7 @@ def test_no_python_in_hot_path(spark, sf001, fn):
 
 
 def test_html_text_uses_arrow_batches_only(spark, sf001):
-    plan = _plan(lyrics.lyrics_corpus_build(spark, sf001))
+    plan = _plan(lyrics.tokenize(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" in plan
 
 

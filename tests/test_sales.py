@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orchard.plans import sales
 from orchard.sources.files import csv_sink
@@ -119,3 +120,21 @@ def test_csv_keeps_odd_text_and_refuses_bad_lines(spark, tmp_path):
         with pytest.raises(Exception, match="(?i)malformed"):
             sales.load_csv_table(spark, f"{tmp_path}/bad{n}.csv", df.schema, "odd_texts")
     assert spark.table("odd_texts").count() == len(rows)
+
+
+def test_order_value_quantiles_keep_their_rank(spark, sf001, tmp_path):
+    values = sales.order_values(spark.read.parquet(f"{sf001}/trade_orders.parquet"), spark.read.parquet(f"{sf001}/order_details.parquet"))
+    rows = sorted((r.month, r.value) for r in values.collect())
+    months = sorted({m for m, _ in rows})
+    cut = months[len(months) // 2]
+    sales.summarise_months(values.where(F.col("month") < cut), str(tmp_path))
+    for _ in range(2):  # later months come by themselves, and again
+        sales.summarise_months(values.where(F.col("month") >= cut), str(tmp_path))
+    found = sales.quantiles_so_far(spark, str(tmp_path), [0.2, 0.8]).collect()
+    assert {(r.month, r.q) for r in found} == {(m, q) for m in months for q in (0.2, 0.8)}
+    for r in found:
+        so_far = [v for m, v in rows if m <= r.month]
+        assert r.orders == len(so_far)
+        assert sum(v < r.order_value for v in so_far) <= (r.q + 0.01) * len(so_far) + 1
+        assert sum(v <= r.order_value for v in so_far) >= (r.q - 0.01) * len(so_far) - 1
+    assert sales.order_value_quantiles(spark, sf001).count() == 4 * len(months)
