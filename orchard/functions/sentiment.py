@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Valence of common English sentiment words, on a −4 … +4 scale.
+# Valence of common English sentiment words, on a −4 … +4 scale; most values are those of the public VADER lexicon.
 DEFAULT_LEXICON = {
     "good": 1.9, "great": 3.1, "nice": 1.8, "love": 3.2, "lovely": 2.8, "like": 1.5, "best": 3.2,
     "better": 1.9, "beautiful": 2.9, "happy": 2.7, "glad": 2.0, "fun": 2.3, "awesome": 3.1,
@@ -43,6 +43,7 @@ DEFAULT_NEGATORS = ["not", "no", "never", "none", "nobody", "nothing", "neither"
 DEFAULT_BOOSTERS = ["very", "really", "extremely", "so", "totally", "absolutely", "incredibly", "completely"]
 DEFAULT_DAMPENERS = ["slightly", "somewhat", "barely", "hardly", "kinda", "little"]
 
+# Weights of the rules, as published with that lexicon.
 NEGATION_SCALE = -0.74
 BOOST = 0.293
 CAPS_BOOST = 0.733
