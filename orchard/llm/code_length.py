@@ -1,16 +1,17 @@
 """Language-model scores by context-tree weighting over bytes.
 
-A text is coded word by word, each followed by a space, and closed by an end
-mark.  A byte is eight binary decisions.  For each decision the model keeps a
+A text is coded as its words, with a space after each, and an end mark.  A
+byte is eight binary decisions.  For each decision the model keeps a
 Krichevsky-Trofimov estimate after every context of 0 to DEPTH preceding
-bytes, and mixes them with the weights of context-tree weighting, which come
-from how well each context and those that extend it have coded the training
-texts.  Contexts reach back to the space before the word and no further, so a
-word always costs the same and is worked out once for the whole corpus.
-
-The counts are grouped sums over all training texts.  A block of documents is
-then scored with the part of the vocabulary that it uses, so neither
-vocabulary nor contexts need to fit in one task.
+bytes, whatever words they belong to, and mixes them with the weights of
+context-tree weighting, which come from how well each context and those that
+extend it have coded the training texts.  A context that no training text
+holds has no say.
+
+The counts are grouped sums over all training texts.  Long contexts are mixed
+in runs that share their last bytes, and a block of documents is then scored
+with the contexts that it uses, so neither the contexts nor the vocabulary
+need to fit in one task.
 """
 
 from __future__ import annotations
@@ -20,17 +21,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.session import stored
 from orchard.sources.tables import read_table
 
-DEPTH = 6
-#: Documents that are scored together, and distinct words whose costs are added up together.
-BLOCK_DOCS, BLOCK_WORDS = 8192, 200_000
+#: Bytes of the longest context, and of those that all tasks share: at most 255 x 256**SHORT decisions.
+DEPTH, SHORT = 5, 2
+#: Text that is scored together; a longer text is a block of its own.
+BLOCK_BYTES = 48_000_000
+#: Text that is coded, and contexts that are mixed, in one go.
+STEP_BYTES, STEP_CODES = 4_000_000, 300_000
 END = b"\n"  # no word holds it
-SPACE = 0x20
+START = b"\n" * 6 + b" "  # stands before every text
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 BITS = np.arange(8)
 
@@ -40,20 +47,26 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").translate(FOLD).split(), END]
 
 
-def coded_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Code of every byte to predict, with its context, and the number of the word it belongs to.
+def coded_bytes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every byte to predict, text after text, and how many each text has.
 
-    A code holds the byte in its lowest 8 bits, then the bytes before it, and
-    in its highest the length of the context.
+    A code holds the byte in its lowest 8 bits and the DEPTH bytes before it above.
     """
-    parts = [b" " + w if w == END else b" " + w + b" " for w in words]
-    sizes = np.array([len(p) for p in parts])
-    flat = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
-    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    code = flat | np.minimum(place, DEPTH) << 56
-    for k in range(1, DEPTH + 1):
-        code[k:] |= np.where(place[k:] >= k, flat[:-k] << 8 * k, 0)
-    return code[place > 0], np.repeat(np.arange(len(words)), sizes)[place > 0]
+    parts = [START + b" ".join(words) for words in texts]
+    flat = b"".join(parts)
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    # Eight bytes from every place on, read as one number.
+    code = np.ndarray(len(flat) - 7, ">u8", flat, strides=(1,)).astype(np.int64) & (1 << 8 * (DEPTH + 1)) - 1
+    predicted = np.ones(len(flat), bool)
+    predicted[(np.cumsum(sizes) - sizes)[:, None] + np.arange(len(START))] = False
+    return code[predicted[7:]], sizes - len(START)
+
+
+def in_steps(texts: pd.Series) -> Iterator[slice]:
+    """Slices of at most about STEP_BYTES of text, or of one longer text."""
+    step = np.cumsum([len(t or "") for t in texts]) // STEP_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1), len(texts)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -79,184 +92,196 @@ def _weigh(log_own: np.ndarray, log_longer: np.ndarray) -> tuple[np.ndarray, np.
     return log_both, np.exp(log_own - np.log(2) - log_both)
 
 
-def deep_mixture(code: np.ndarray, n: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Mix the estimates after contexts of DEPTH down to `shortest` bytes.
+def mix_long_contexts(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """Mix the estimates after contexts of DEPTH down to SHORT + 1 bytes.
 
-    All codes must have contexts of that length at least, and all codes that
-    share their last `shortest` context bytes must be here.  Returns, by code
-    and decision: the probability of the bit, the node's number (context and
-    bits before), and the log probability of the node's mixture.
+    All codes that share their last SHORT + 1 context bytes must be here.
+    Returns the probability of a one by code and decision, NaN where no
+    training text has the context, and what the decisions after SHORT bytes
+    have seen: (node, zeros, ones, longer).
     """
     node, bit = _decisions(code)
-    length = code >> 56
-    mixed, log_longer = np.zeros(node.shape), np.zeros(node.shape)
-    number = node
-    for depth in range(DEPTH, shortest - 1, -1):
-        here = np.flatnonzero(length >= depth)
-        context = code[here] >> 8 & (1 << 8 * depth) - 1
-        number, inverse = np.unique(context[:, None] << 8 | node[here], return_inverse=True)
-        inverse = inverse.reshape(len(here), 8)
-        ones = np.bincount(inverse.ravel(), (n[here, None] * bit[here]).ravel(), len(number))
-        zeros = np.bincount(inverse.ravel(), (n[here, None] * (1 - bit[here])).ravel(), len(number))
-        log_own = _log_kt(zeros, ones)
-        estimate = (np.where(bit[here], ones[inverse], zeros[inverse]) + 0.5) / ((zeros + ones)[inverse] + 1)
-        # A context that begins with the space before the word has no longer one.
-        whole = (context >> 8 * max(depth - 1, 0) == SPACE) & (depth > 0) | (depth == DEPTH)
-        leaf = np.zeros(len(number), bool)
-        leaf[inverse[whole]] = True
-        children = np.zeros(len(number))
-        if depth < DEPTH:  # each longer context counts once, whatever the number of codes that share it
-            inner = ~whole
-            longer = code[here][inner] >> 8 & (1 << 8 * (depth + 1)) - 1
-            _, once = np.unique(longer[:, None] << 8 | node[here][inner], return_index=True)
-            children = np.bincount(inverse[inner].ravel()[once], log_longer[here][inner].ravel()[once], len(number))
-        log_mix, weight = _weigh(log_own, children)
-        log_mix, weight = np.where(leaf, log_own, log_mix), np.where(leaf, 1.0, weight)
-        mixed[here] = weight[inverse] * estimate + (1 - weight[inverse]) * mixed[here]
-        log_longer[here] = log_mix[inverse]
-    return mixed, (code >> 8 & (1 << 8 * shortest) - 1)[:, None] << 8 | node, log_longer
+    ones, zeros = (n[:, None] * bit).ravel(), (n[:, None] * (1 - bit)).ravel()
+    mixed = np.full(node.size, np.nan)
+    log_mix = first = None
+    for depth in range(DEPTH, SHORT - 1, -1):
+        context = code >> 8 & (1 << 8 * depth) - 1
+        number, at, inverse = np.unique((context[:, None] << 8 | node).ravel(), return_index=True, return_inverse=True)
+        one, zero = np.bincount(inverse, ones, len(number)), np.bincount(inverse, zeros, len(number))
+        # Each longer context counts once, whatever the number of codes that share it.
+        longer = np.zeros(len(number)) if first is None else np.bincount(inverse[first], log_mix, len(number))
+        if depth == SHORT:
+            return mixed.reshape(node.shape), pd.DataFrame({"node": number, "zeros": zero, "ones": one, "longer": longer})
+        log_own, estimate = _log_kt(zero, one), (one + 0.5) / (zero + one + 1)
+        log_mix, weight = (log_own, np.ones(len(number))) if depth == DEPTH else _weigh(log_own, longer)
+        own = np.where(zero + one > 0, estimate, np.nan)[inverse]
+        mixed = np.where(np.isnan(mixed), own, weight[inverse] * own + (1 - weight[inverse]) * mixed)
+        first = at
+    raise AssertionError("SHORT must be below DEPTH")
 
 
 class ShortContexts:
-    """Estimates and weights after no byte and after one, at most 256 x 256 of each."""
+    """Mixtures after 0 to SHORT bytes, ready to take in that of the longer contexts.
+
+    For each decision after SHORT bytes: the probability of a one if no longer
+    context is known, or else `base` + `slope` x that of the longer ones.
+    """
 
     def __init__(self, nodes: pd.DataFrame) -> None:
-        zeros, ones, longer = (np.zeros((256, 256)) for _ in range(3))
-        at = nodes["node"].to_numpy(int)
-        zeros.flat[at], ones.flat[at], longer.flat[at] = nodes["zeros"], nodes["ones"], nodes["longer"]
-        log_own = _log_kt(zeros, ones)
-        log_mix, self.weight = _weigh(log_own, longer)
-        self.weight[SPACE], log_mix[SPACE] = 1.0, log_own[SPACE]
-        self.one = (ones + 0.5) / (zeros + ones + 1)
-        self.first_weight = _weigh(_log_kt(zeros.sum(0), ones.sum(0)), log_mix.sum(0))[1]
-        self.first_one = (ones.sum(0) + 0.5) / (zeros.sum(0) + ones.sum(0) + 1)
+        nodes = nodes.sort_values("node")
+        number, zeros, ones, longer = (nodes[c].to_numpy() for c in ("node", "zeros", "ones", "longer"))
+        levels = []
+        self.node = number
+        for depth in range(SHORT, -1, -1):
+            log_mix, weight = _weigh(_log_kt(zeros, ones), longer)
+            shorter, parent = np.unique(number & (1 << 8 * depth) - 1, return_inverse=True)
+            levels.append((zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), weight, parent))
+            zeros, ones, longer = (np.bincount(parent, v, len(shorter)) for v in (zeros, ones, log_mix))
+            number = shorter
+        self.alone, self.base, self.slope = np.full(1, 0.5), np.zeros(1), np.ones(1)
+        for seen, estimate, weight, parent in reversed(levels):
+            alone, base, slope = self.alone[parent], self.base[parent], self.slope[parent]
+            self.alone = np.where(seen, base + slope * estimate, alone)
+            self.base, self.slope = base + slope * weight * estimate, slope * (1 - weight)
 
     def log10(self, code: np.ndarray, mixed: np.ndarray) -> np.ndarray:
         """Log10 probability of each code's byte, given the mixture of its longer contexts."""
         node, bit = _decisions(code)
-        last = (code >> 8 & 0xFF)[:, None]
-        own = np.where(bit, self.one[last, node], 1 - self.one[last, node])
-        first = np.where(bit, self.first_one[node], 1 - self.first_one[node])
-        mixed = self.weight[last, node] * own + (1 - self.weight[last, node]) * mixed
-        return np.log10(self.first_weight[node] * first + (1 - self.first_weight[node]) * mixed).sum(1)
+        at = np.searchsorted(self.node, (code >> 8 & (1 << 8 * SHORT) - 1)[:, None] << 8 | node)
+        one = np.where(np.isnan(mixed), self.alone[at], self.base[at] + self.slope[at] * mixed)
+        return np.log10(np.where(bit, one, 1 - one)).sum(1)
 
 
-def byte_costs(vocabulary: DataFrame) -> DataFrame:
-    """(code, cost): log10 probability of every byte in its context, for rows of (word, n).
+def byte_costs(counts: DataFrame) -> DataFrame:
+    """(code, cost): log10 probability of every byte in its context, for rows of (code, n), codes repeated or not.
 
-    Words with n = 0 teach the model nothing but get their costs too.
+    Codes with n = 0 teach the model nothing but get their costs too.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            code, word = coded_bytes(batch["word"].tolist())
-            each, inverse = np.unique(code, return_inverse=True)
-            yield pd.DataFrame({"code": each, "n": np.bincount(inverse, batch["n"].to_numpy()[word])})
+    def mix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def mixtures(code: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+            mixed, nodes = mix_long_contexts(code, n)
+            rows = pd.DataFrame({"code": code, "mixed": [row.tobytes() for row in mixed.astype("<f4")]})
+            return pd.concat([rows, nodes.rename(columns={"node": "code"}).assign(mixed=None)])[["code", "mixed", "zeros", "ones", "longer"]]
 
-    def mix(group: pd.DataFrame) -> pd.DataFrame:
-        code, n = group["code"].to_numpy(), group["n"].to_numpy()
-        after_space = code >> 56 < 2
-        node, bit = _decisions(code)
-        short = (code >> 8 & 0xFF)[:, None] << 8 | node
-        mixed, log_mix, first = np.zeros(node.shape), np.zeros(node.shape), np.zeros(node.shape, bool)
-        if not after_space.all():
-            mixed[~after_space], number, log_mix[~after_space] = deep_mixture(code[~after_space], n[~after_space], 2)
-            once = np.zeros(number.size, bool)
-            once[np.unique(number, return_index=True)[1]] = True
-            first[~after_space] = once.reshape(number.shape)
-        nodes = pd.DataFrame({
-            "node": short.ravel(), "zeros": (n[:, None] * (1 - bit)).ravel(), "ones": (n[:, None] * bit).ravel(), "longer": (log_mix * first).ravel(),
-        }).groupby("node", as_index=False).sum()
-        # Nullable integers throughout: codes have more digits than a double.
-        codes = pd.DataFrame({"code": pd.array(code, "Int64"), "mixed": list(mixed), "node": pd.array([None] * len(code), "Int64")})
-        return pd.concat([codes, nodes.assign(code=pd.array([None] * len(nodes), "Int64"), mixed=None).astype({"node": "Int64"})])
-
-    parts = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = vocabulary.mapInPandas(count, "code long, n double").groupBy("code").agg(F.sum("n").alias("n"))
-    tail = F.shiftright("code", 8).bitwiseAND(F.lit(0xFFFF))
+        code, n = np.zeros(0, np.int64), np.zeros(0)
+        for batch in batches:
+            code, n = np.r_[code, batch["code"].to_numpy()], np.r_[n, batch["n"].to_numpy()]
+            if len(code) >= STEP_CODES:
+                tail = code >> 8 & (1 << 8 * (SHORT + 1)) - 1
+                whole = int(np.searchsorted(tail, tail[-1]))
+                if whole:
+                    yield mixtures(code[:whole], n[:whole])
+                    code, n = code[whole:], n[whole:]
+        if len(code):
+            yield mixtures(code, n)
+
+    tail = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    runs = counts.select(tail.alias("tail"), "code", "n").repartition("tail").groupBy("tail", "code").agg(F.sum("n").alias("n"))
     mixtures = stored(
-        counts.groupBy(F.pmod(F.xxhash64(tail), F.lit(2 * parts)).alias("tails")).applyInPandas(
-            mix, "code long, mixed array<float>, node long, zeros double, ones double, longer double"
-        ),
+        runs.sortWithinPartitions("tail").select("code", "n").mapInPandas(mix, "code long, mixed binary, zeros double, ones double, longer double"),
         "mixtures",
     )
-    sums = mixtures.where("node IS NOT NULL").groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")])
-    short = vocabulary.sparkSession.sparkContext.broadcast(ShortContexts(sums.toPandas()))
+    sums = mixtures.where("mixed IS NULL").groupBy(F.col("code").alias("node")).agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")])
+    short = counts.sparkSession.sparkContext.broadcast(ShortContexts(sums.toPandas()))
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("float")
     def cost(code: pd.Series, mixed: pd.Series) -> pd.Series:
-        return pd.Series(short.value.log10(code.to_numpy(), np.stack(mixed.to_numpy())) if len(code) else [], dtype=float)
+        long = np.frombuffer(b"".join(mixed), "<f4").reshape(-1, 8)
+        return pd.Series(short.value.log10(code.to_numpy(), long), dtype="float32")
 
-    return mixtures.where("code IS NOT NULL").select("code", cost("code", "mixed").alias("cost"))
+    return mixtures.where("mixed IS NOT NULL").select("code", cost("code", "mixed").alias("cost"))
 
 
-def word_costs(vocabulary: DataFrame) -> DataFrame:
-    """Add `cost` to rows of (word, n, blocks): log10 probability of each word with the space after it."""
-    blocks = max(1, vocabulary.count() // BLOCK_WORDS)
-    words = vocabulary.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Number the rows of (id, body, train) by blocks of about BLOCK_BYTES of text."""
 
-    def used(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[int, np.ndarray] = {}
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, before = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for block, part in batch.groupby("block"):
-                seen[block] = np.union1d(seen.get(block, np.zeros(0, np.int64)), coded_bytes(part["word"].tolist())[0])
-        for block, code in seen.items():
-            yield pd.DataFrame({"block": block, "code": code})
-
-    def add_up(part: pd.DataFrame, costs: pd.DataFrame) -> pd.DataFrame:
-        costs = costs.sort_values("code")
-        code, word = coded_bytes(part["word"].tolist())
-        cost = costs["cost"].to_numpy()[np.searchsorted(costs["code"].to_numpy(), code)]
-        return part.drop(columns="block").assign(cost=np.bincount(word, cost, len(part)))
-
-    needed = words.repartition("block").mapInPandas(used, "block long, code long").join(byte_costs(vocabulary), "code")
-    return words.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(
-        add_up, "word binary, n long, blocks array<long>, cost double"
-    )
+            ends = before + np.cumsum(pc.fill_null(pc.binary_length(batch.column("body")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            before = int(ends[-1]) if len(ends) else before
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + ends // BLOCK_BYTES, pa.int64())], [*batch.schema.names, "block"])
+
+    return rows.mapInArrow(number, "id long, body string, train boolean, block long")
+
+
+def _count_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(code, n, block) for every code of a block's texts, n from training texts only."""
+    block, seen = None, []
+
+    def merged() -> pd.DataFrame:
+        return pd.concat(seen).groupby("code", as_index=False)["n"].sum()
+
+    for batch in batches:
+        for number, part in batch.groupby("block"):
+            if number != block and seen:
+                yield merged().assign(block=block)
+                seen = []
+            block = number
+            for step in in_steps(part["body"]):
+                code, sizes = coded_bytes([tokens(t) for t in part["body"].iloc[step]])
+                inverse, each = pd.factorize(code)
+                n = np.bincount(inverse, np.repeat(part["train"].iloc[step].to_numpy(float), sizes), len(each))
+                seen.append(pd.DataFrame({"code": each, "n": n.astype(np.int64)}))
+            seen = [merged()]
+    if seen:
+        yield merged().assign(block=block)
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(word, n, block) for every word of a block's texts, n from training texts only."""
+    for batch in batches:
+        for block, part in batch.groupby("block"):
+            learned: Counter[bytes] = Counter()
+            other: set[bytes] = set()
+            for body, train in zip(part["body"], part["train"], strict=True):
+                (learned if train else other).update(tokens(body))
+            for word in other:
+                learned.setdefault(word, 0)
+            yield pd.DataFrame({"word": list(learned), "n": np.fromiter(learned.values(), np.int64, len(learned)), "block": block})
 
 
 def score_texts(rows: DataFrame) -> DataFrame:
     """Score rows of (id, body, train): the model learns from those where `train` is true.
 
     Returns id, train, n_tokens, n_known, train_tokens, base_score, score and
-    bits_per_byte.  `score` is the model's log10 probability of the words and
-    the end mark; `base_score` that of a count model over whole words.  Null
-    and empty texts have the end mark alone.  Without training rows every
-    binary decision is even.
+    bits_per_byte, one row per input row, repeated ones included.  `score` is
+    the model's log10 probability of the words in their order and the end
+    mark; `base_score` that of a count model over whole words.  Null and empty
+    texts have the end mark alone.  Without training rows every binary
+    decision is even.
     """
-    block = F.floor(F.monotonically_increasing_id() / BLOCK_DOCS)
-    held = stored(rows.select("id", "body", F.coalesce("train", F.lit(False)).alias("train"), block.alias("block")), "blocks")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, part in batch.groupby("block"):
-                learned: Counter[bytes] = Counter()
-                other: set[bytes] = set()
-                for body, train in zip(part["body"], part["train"], strict=True):
-                    (learned if train else other).update(tokens(body))
-                for word in other:
-                    learned.setdefault(word, 0)
-                yield pd.DataFrame({"word": list(learned), "n": np.fromiter(learned.values(), np.int64, len(learned)), "block": block})
-
-    # Each word keeps the numbers of the blocks that use it, at most one per task and block, to find its way back.
-    used = held.mapInPandas(count, "word binary, n long, block long")
-    vocabulary = stored(used.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "vocabulary")
+    held = stored(_in_blocks(rows.select("id", "body", F.coalesce("train", F.lit(False)).alias("train"))), "blocks")
+    used = held.mapInPandas(_count_words, "word binary, n long, block long")
+    # Each word keeps the numbers of the blocks that use it, to find its way back.
+    vocabulary = stored(used.groupBy("word").agg(F.sum("n").alias("n"), F.collect_set("block").alias("blocks")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    contexts = stored(held.mapInPandas(_count_codes, "code long, n long, block long"), "contexts")
 
     def score(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        number = {w: k for k, w in enumerate(known["word"])}
-        n, cost = known["n"].to_numpy(), known["cost"].to_numpy()
-        base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
+        is_word = known["word"].notna().to_numpy()
+        words, costs = known[is_word], known[~is_word].sort_values("code")
+        n = dict(zip(words["word"], words["n"], strict=True))
+        codes, cost = costs["code"].to_numpy(), costs["cost"].to_numpy(float)
         out = []
-        for doc_id, body, train in zip(part["id"].astype("Int64"), part["body"], part["train"], strict=True):
-            words = tokens(body)
-            at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            size = sum(map(len, words)) + len(words) - 1
-            out.append((doc_id, train, len(words), int((n[at] > 0).sum()), total, base[at].sum(), cost[at].sum(), -cost[at].sum() / np.log10(2) / size))
-        return pd.DataFrame(out, columns=["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
-
-    slices = word_costs(vocabulary).select(F.explode("blocks").alias("block"), "word", "n", "cost")
-    return held.groupBy("block").cogroup(slices.groupBy("block")).applyInPandas(
+        for step in in_steps(part["body"]):
+            texts = [tokens(t) for t in part["body"].iloc[step]]
+            code, sizes = coded_bytes(texts)
+            inverse, each = pd.factorize(code)
+            of_text = np.add.reduceat(cost[np.searchsorted(codes, each)][inverse], np.cumsum(sizes) - sizes)
+            for text, in_all, size in zip(texts, of_text, sizes, strict=True):
+                seen = np.fromiter(map(n.__getitem__, text), np.int64, len(text))
+                base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1))).sum()
+                out.append((len(text), int((seen > 0).sum()), total, base, in_all, -in_all / np.log10(2) / size))
+        found = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
+        return pd.concat([part[["id", "train"]].astype({"id": "Int64"}).reset_index(drop=True), found], axis=1)
+
+    word_rows = vocabulary.select(F.explode("blocks").alias("block"), "word", "n", F.lit(0).cast("long").alias("code"), F.lit(0).cast("float").alias("cost"))
+    code_rows = contexts.select("code", "block").join(byte_costs(contexts), "code").select(
+        "block", F.lit(None).cast("binary").alias("word"), F.lit(0).cast("long").alias("n"), "code", "cost"
+    )
+    return held.groupBy("block").cogroup(word_rows.unionAll(code_rows).groupBy("block")).applyInPandas(
         score, "id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     )
 

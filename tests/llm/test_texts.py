@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import os
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -153,28 +156,71 @@ def test_language_evidence(spark):
     assert found[21] is found[22] is found[24] is None
 
 
-def test_scores_match_one_model_over_all_texts(spark):
+def plain_model(texts, depth):
+    """Context-tree weighting with dictionaries, over the bytes of whole texts: a function from text to log10 probability."""
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+
+    def decisions(text):
+        line = b"\n" * 6 + b" " + b" ".join(code_length.tokens(text))
+        for k in range(7, len(line)):
+            bits = f"{line[k]:08b}"
+            yield from ((line[k - depth : k], bits[:j], int(bits[j])) for j in range(8))
+
+    for text in texts:
+        for context, node, bit in decisions(text):
+            for d in range(depth + 1):
+                counts[context[depth - d :], node][bit] += 1
+                if d:
+                    longer[context[depth - d + 1 :], node].add(context[depth - d :])
+
+    @functools.cache
+    def own_and_all(context, node):
+        zeros, ones = counts[context, node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == depth:
+            return own, own
+        return own, np.logaddexp(own, sum(own_and_all(c, node)[1] for c in longer[context, node])) - math.log(2)
+
+    def one(context, node, d=0):
+        here = context[depth - d :]
+        if d > depth or (here, node) not in counts:
+            return None
+        (zeros, ones), (own, both), further = counts[here, node], own_and_all(here, node), one(context, node, d + 1)
+        estimate, weight = (ones + 0.5) / (zeros + ones + 1), math.exp(own - math.log(2) - both)
+        return estimate if further is None else weight * estimate + (1 - weight) * further
+
+    def score(text):
+        chances = ((one(c, node), bit) for c, node, bit in decisions(text))
+        return sum(math.log10(0.5 if p is None else p if bit else 1 - p) for p, bit in chances)
+
+    return score
+
+
+def test_scores_equal_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(code_length, "STEP_CODES", 50)
+    monkeypatch.setattr(code_length, "STEP_BYTES", 100)
+    monkeypatch.setattr(code_length, "BLOCK_BYTES", 700)
     draw = random.Random(5)
-    words = ["".join(draw.choice("abcdé") for _ in range(draw.randint(1, 9))) for _ in range(60)]
-    texts = [" ".join(draw.choices(words, k=draw.randint(0, 30))) for _ in range(80)] + [None, "", "unseen zzzz"]
-    rows = [(k, t, k % 5 != 1) for k, t in enumerate(texts)]
-    found = {r.id: r for r in code_length.score_texts(spark.createDataFrame(rows, "id long, body string, train boolean")).collect()}
-    vocabulary = sorted({w for t in texts for w in code_length.tokens(t)})
-    n = np.array([sum(code_length.tokens(t).count(w) for _, t, train in rows if train) for w in vocabulary], float)
-    code, word = code_length.coded_bytes(vocabulary)
-    codes, inverse = np.unique(code, return_inverse=True)
-    mixed = code_length.deep_mixture(codes, np.bincount(inverse, n[word]), 0)[0]
-    cost = dict(zip(vocabulary, np.bincount(word, np.log10(mixed).sum(1)[inverse]), strict=True))
-    for k, text in enumerate(texts):
-        assert found[k].score == pytest.approx(sum(cost[w] for w in code_length.tokens(text)), rel=1e-5)
-    # The probabilities of all bytes after a context add up to one.
-    every = np.array([ord("a") << 8 | SPACE_THEN | b for b in range(256)])
-    joined = np.concatenate([codes, np.setdiff1d(every, codes)])
-    mixed = code_length.deep_mixture(joined, np.r_[np.bincount(inverse, n[word]), np.zeros(len(joined) - len(codes))], 0)[0]
-    assert mixed[np.isin(joined, every)].prod(1).sum() == pytest.approx(1)
-
-
-SPACE_THEN = 2 << 56 | 0x20 << 16  # a context of two bytes, the first a space
+    words = ["".join(draw.choice("abcdé") for _ in range(draw.randint(1, 9))) for _ in range(30)]
+    texts = [" ".join(draw.choices(words, k=draw.randint(0, 20))) for _ in range(60)] + [None, "", "unseen zzzz", "A  b\tc", "a b c", "c b a", "x" * 3000]
+    rows = [(k, t, None if k == 3 else k % 5 != 1) for k, t in enumerate(texts)] + [(0, texts[0], True), (None, "no id", False)]
+    frame = spark.createDataFrame(rows, "id long, body string, train boolean")
+    found = code_length.score_texts(frame).collect()
+    learned = [t for _, t, train in rows if train]
+    known = Counter(w for t in learned for w in code_length.tokens(t))
+    model = plain_model(learned, code_length.DEPTH)
+    assert sorted(str(r.id) for r in found) == sorted(str(r[0]) for r in rows)
+    for r in found:
+        text = "no id" if r.id is None else texts[r.id]
+        of_text = code_length.tokens(text)
+        base = sum(math.log10((known[w] + 0.5) / (known.total() + 0.5 * (len(known) + 1))) for w in of_text)
+        assert r.score == pytest.approx(model(text), rel=1e-5) and r.base_score == pytest.approx(base)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(of_text), sum(w in known for w in of_text), known.total())
+    score = {r.id: r.score for r in found}
+    assert score[texts.index("A  b\tc")] == score[texts.index("a b c")] != score[texts.index("c b a")]
+    assert code_length.score_texts(frame.limit(0)).count() == 0
+    even = code_length.score_texts(frame.where("id = 1")).first()
+    assert even.score == pytest.approx(-8 * math.log10(2) * len(" ".join([*(texts[1] or "").split(), "."]).encode()))
 
 
 def test_mix_meets_its_targets(spark):
@@ -190,16 +236,17 @@ def test_mix_meets_its_targets(spark):
         s = source[r.id]
         targets[s], size[s] = r.target, r.source_size
         taken[s] = taken.get(s, 0) + r.taken
-        assert r.taken <= 2 * r.size
+        assert r.taken in (0, r.size, 2 * r.size)
     assert sum(targets.values()) == pytest.approx(1.5 * total)
-    assert all(abs(taken[s] - targets[s]) <= 1 for s in targets)
+    assert all(abs(taken[s] - targets[s]) <= 40 / 2 + 1 for s in targets)  # half of the longest document
     weight = {"a": 5, "b": 2, "c": 1, "ä": 5, None: 2}
     levels = {s: targets[s] / weight[s] for s in targets if targets[s] < 2 * size[s] - 1e-6}
     assert max(levels.values()) == pytest.approx(min(levels.values()))
     assert all(2 * size[s] <= weight[s] * max(levels.values()) + 1e-6 for s in targets if s not in levels)
     assert sorted(map(str, mix)) == sorted(map(str, mixing.mix_sources(docs).collect()))
     out = mixing.write_out_mix(docs)
-    assert out.columns == docs.columns and sum(len(r.text.split()) for r in out.collect()) == sum(taken.values())
+    assert out.columns == docs.columns
+    assert Counter(out.collect()) == Counter({r: m.taken // m.size for r in docs.collect() for m in mix if m.id == r.doc_id and m.taken})
     assert mixing.write_out_mix(docs.limit(0)).count() == 0
 
 
