@@ -5,8 +5,8 @@ by weight, but never for more than `max_epochs` times its own words; what
 capped sources leave over is shared among the others by weight, until no
 source is above its cap.  A source's target is then met by whole repetitions
 of all its documents and, for the rest, by one more repetition of documents in
-a seeded random order; the last of these is cut so that the target is met to
-the word.
+a seeded random order.  Documents stay whole: the one that would cross the
+target is taken if that comes nearer to the target than leaving it out.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from orchard.session import stored
 from orchard.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 #: Documents whose order is settled in one window; larger sources get more of these groups.
 GROUP_DOCS = 2000
 
@@ -120,7 +119,7 @@ def _mix(rows: DataFrame, weights: tuple[float, ...], multiple: float, max_epoch
     sums = sums.select(F.col("of").alias("s"), F.col("group").alias("g"), F.coalesce(F.sum("group_size").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("of", "group").orderBy("draw", "row_tag").rowsBetween(Window.unboundedPreceding, -1)
     ahead = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    extra = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - ahead))
+    extra = F.when(2 * (F.col("rest") - ahead) > F.col("size"), F.col("size")).otherwise(0)
     return dealt.join(sums, F.col("of").eqNullSafe(F.col("s")) & (F.col("group") == F.col("g"))).select(
         "row_tag", "id", "size", "source_size", "target", (F.col("whole") * F.col("size") + extra).cast("long").alias("taken")
     )
@@ -138,22 +137,14 @@ def write_out_mix(
 ) -> DataFrame:
     """The mixed corpus with the columns of `docs`: each document as often as `mix_sources` takes it.
 
-    A document that is taken in part comes once more with its text cut after
-    the last word taken; one of which nothing is taken is left out.
+    Texts stay whole; a document of which nothing is taken is left out.
     """
     held = stored(docs.select(F.monotonically_increasing_id().alias("row_tag"), F.struct("*").alias("doc")), "numbered")
     doc = F.col("doc")
     rows = _sized(held, F.col("row_tag"), doc[id_col], doc[text_col], doc[source_col], seed)
     plan = _mix(rows, weights, multiple, max_epochs).where("taken > 0").select("row_tag", "size", "taken")
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    cut = F.array_join(F.slice(F.split(doc[text_col], WORD_END), 1, words.cast("int")), "")
-    return (
-        held.join(plan, "row_tag")
-        .withColumn("copy", F.explode(copies))
-        .withColumn("doc", F.when(words == F.col("size"), doc).otherwise(doc.withField(f"`{text_col}`", cut)))
-        .select("doc.*")
-    )
+    copies = F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int"))
+    return held.join(plan, "row_tag").withColumn("copy", F.explode(copies)).select("doc.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
