@@ -7,6 +7,7 @@ comments, scripts and styles never counts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -27,9 +28,8 @@ class _Elements(HTMLParser):
         self.attr, self.value = attr, value
         self.found: list[dict] = []
         self.open: list[tuple[str, dict | None]] = []
-
-    def _within(self) -> list[dict]:
-        return [element for _, element in self.open if element is not None]
+        self.open_tags: Counter[str] = Counter()
+        self.within: list[dict] = []  # those of the open elements that are collected
 
     def handle_starttag(self, tag, attrs):
         element = None
@@ -37,22 +37,29 @@ class _Elements(HTMLParser):
             element = {"text": [], "href": None}
             self.found.append(element)
         if tag == "a" and (href := self._href_as_written()):
-            for outer in [*self._within(), *([element] if element else [])]:
+            for outer in [*self.within, *([element] if element else [])]:
                 outer["href"] = outer["href"] or href
         if tag not in VOID:
             self.open.append((tag, element))
+            self.open_tags[tag] += 1
+            if element is not None:
+                self.within.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # the slash closes nothing in HTML
 
     def handle_endtag(self, tag):
-        at = next((k for k in reversed(range(len(self.open))) if self.open[k][0] == tag), None)
-        if at is not None:
-            del self.open[at:]
+        while self.open_tags[tag]:  # an end tag without a start closes nothing
+            closed, element = self.open.pop()
+            self.open_tags[closed] -= 1
+            if element is not None:
+                self.within.pop()
+            if closed == tag:
+                break
 
     def handle_data(self, data):
         if self.open and self.open[-1][0] not in HIDDEN:
-            for element in self._within():
+            for element in self.within:
                 element["text"].append(data)
 
     def _href_as_written(self) -> str | None:
