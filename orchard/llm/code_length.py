@@ -35,7 +35,7 @@ DEPTH, SHORT = 5, 2
 #: Text that is scored together; a longer text is a block of its own.
 BLOCK_BYTES = 48_000_000
 #: Text that is coded, and contexts that are mixed, in one go.
-STEP_BYTES, STEP_CODES = 4_000_000, 300_000
+STEP_BYTES, STEP_CODES = 1_000_000, 300_000
 END = b"\n"  # no word holds it
 START = b"\n" * 6 + b" "  # stands before every text
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
