@@ -3,8 +3,10 @@
 Every word of a page scores positive and every tag negative, and one linear
 scan finds the contiguous stretch with the largest sum.  How much a word and
 each kind of tag weigh is learned from labelled pages: those that mark their
-own article with an `article` or `main` element.  Menus, adverts, forms and
-the like never count as text, wherever they stand.
+own article with an `article` or `main` element.  Tags inside such an element
+have a weight of their own, learned from how many tags a word must outweigh
+at the ends of articles.  Menus, adverts, forms and the like never count as
+text, wherever they stand.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from orchard.sources.tables import read_table
 TRAINING_PAGES = 3000
 #: Weights of a word and of a tag of unknown kind.
 WORD_WEIGHT, TAG_WEIGHT = 1.0, -3.25
+#: Key, and weight before any is learned, of a tag inside a marked article, as a share of a word's.
+MARKED, MARKED_TAG_WEIGHT = "in article", -0.05
 
 ARTICLE = {"article", "main"}
 # Elements without an end tag.
@@ -33,6 +37,12 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold main text.
 NO_TEXT = set("head title script style noscript template nav aside footer form button select option textarea input iframe object svg canvas audio video menu dialog math map".split())
+# The other elements of HTML.
+BLOCKS = set(
+    "address article blockquote body caption center col colgroup dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup html "
+    "legend li main ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+)
+KINDS = {""} | VOID | INLINE | NO_TEXT | BLOCKS
 # Words in class, id or role that mark such an element.
 NO_TEXT_NAMES = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
@@ -68,6 +78,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Element("", None, False, False)
         self.open, self.elements = [self.root], [self.root]
+        self.open_tags: Counter[str] = Counter()
         self.found: list[tuple[str, int, bool, _Element]] = []  # tag kind or "", number of words, in an article, its element
         self.texts: list[tuple[int, int, str]] = []  # token, block, text
         self.tokens: list[tuple[str, int, bool, bool]] = []  # tag kind or "", number of words, in an article, without text
@@ -77,7 +88,7 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in CLOSES and self.open[-1].tag in CLOSES[tag]:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         above = self.open[-1]
         marks = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in NAME.findall(CAMEL.sub(" ", v))}
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
@@ -95,11 +106,15 @@ class _Page(HTMLParser):
             self.texts.append((len(self.found) - 1, self.block, " "))
         if tag not in VOID:
             self.open.append(element)
+            self.open_tags[tag] += 1
+
+    def _close(self, at: int) -> None:
+        self.open_tags.subtract(element.tag for element in self.open[at:])
+        del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag), None)
-        if at is not None:
-            del self.open[at:]
+        if self.open_tags[tag]:  # looked up first, so that an end tag without a start costs no search
+            self._close(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag))
         # The end tag counts as part of what is around the element.
         self._tag(tag, None)
 
@@ -128,18 +143,24 @@ def _read(html: str | None) -> _Page:
     return page
 
 
+def _marks_article(page: _Page) -> bool:
+    return any(inside and not barred and not kind and n for kind, n, inside, barred in page.tokens)
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The page's main text, blocks joined by one space; empty for null, an empty page or one without text.
 
     `weights` holds that of a word under "" and those of tags by name.  Where
-    a page marks an article, all text in it is kept: nothing that stands in or
-    between its parts counts against the stretch.
+    a page marks an article, the stretch is sought in that: its words count for
+    the stretch, its tags against it by the weight under MARKED times a word's,
+    and what is excluded or stands between its parts counts for nothing.
     """
     page = _read(html)
-    marked = any(inside and not barred and not kind and n for kind, n, inside, barred in page.tokens)
+    marked = _marks_article(page)
     word = weights.get("", WORD_WEIGHT)
+    tag_inside = word * weights.get(MARKED, MARKED_TAG_WEIGHT)
     scores = [
-        (word * n if inside and not barred and not kind else 0.0) if marked
+        (0.0 if barred or not inside else tag_inside if kind else word * n) if marked
         else weights.get(kind, TAG_WEIGHT) if kind
         else -word * n if barred else word * n
         for kind, n, inside, barred in page.tokens
@@ -155,12 +176,28 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     return " ".join(t for t in (" ".join("".join(parts).split()) for parts in blocks.values()) if t)
 
 
+def _words_per_tag(page: _Page) -> float:
+    """The fewest words for each tag, from either end of the marked article up to any of its words.
+
+    Tags before the first word and after the last don't count.  A tag that
+    weighs less than this many words never cuts text off the article.
+    """
+    counts = [(0, n) if not kind else (1, 0) for kind, n, inside, barred in page.tokens if inside and not barred and (kind or n)]
+    tags, words = np.array(counts).reshape(-1, 2).T
+    at = np.flatnonzero(words)
+    tags, words = tags[at[0] : at[-1] + 1], words[at[0] : at[-1] + 1]
+    ends = [np.cumsum(v[::way]) for way in (1, -1) for v in (tags, words)]
+    return min(float((w / np.maximum(t, 1e-9)).min()) for t, w in zip(ends[::2], ends[1::2], strict=True))
+
+
 def learn_weights(pages: DataFrame, html_col: str = "html", rows: int = TRAINING_PAGES) -> dict[str, float]:
     """Log odds of a word and of each kind of tag inside against outside the marked article, over about `rows` pages.
 
     The pages are drawn by a hash among those that mark an article; menus,
     adverts and the like are not counted.  Words weigh more than nothing and
-    tags less, neither more than TAG_WEIGHT, whatever the counts say.
+    tags less, neither more than TAG_WEIGHT, whatever the counts say.  Only
+    the elements of HTML get weights.  A tag inside a marked article weighs
+    half of what would first cut text off one of these pages' articles.
     """
     marked = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
     share = min(1.0, rows / max(1, marked.count()))
@@ -168,20 +205,27 @@ def learn_weights(pages: DataFrame, html_col: str = "html", rows: int = TRAINING
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[tuple[str, bool]] = Counter()
+        least = -2 * MARKED_TAG_WEIGHT
         for batch in batches:
             for html in batch["html"]:
-                for kind, n, inside, barred in _read(html).tokens:
-                    if not barred and re.fullmatch("([a-z]{1,10}[1-6]?)?", kind):
+                page = _read(html)
+                for kind, n, inside, barred in page.tokens:
+                    if not barred and kind in KINDS:
                         seen[kind, inside] += n
-        yield pd.DataFrame([(k, inside, n) for (k, inside), n in seen.items()], columns=["kind", "inside", "n"])
-
-    counts = drawn.mapInPandas(count, "kind string, inside boolean, n long").groupBy("kind").pivot("inside", [True, False]).agg(F.sum("n"))
-    seen = {r["kind"]: (r["true"] or 0, r["false"] or 0) for r in counts.orderBy(F.desc_nulls_last("true"), "kind").limit(500).collect()}
+                if _marks_article(page):
+                    least = min(least, _words_per_tag(page))
+        yield pd.DataFrame([(k, inside, n, least) for (k, inside), n in seen.items()], columns=["kind", "inside", "n", "least"])
+
+    counts = drawn.mapInPandas(count, "kind string, inside boolean, n long, least double").groupBy("kind").agg(
+        F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))), F.min("least")
+    ).collect()
+    seen = {kind: (inside, outside) for kind, inside, outside, _ in counts}
     within, outside = (sum(n[k] for n in seen.values()) for k in (0, 1))
     if not within or not outside:
         return {"": WORD_WEIGHT}
     odds = {k: float(np.log((a + 1) / (within + 1)) - np.log((b + 1) / (outside + 1))) for k, (a, b) in seen.items()}
-    return {k: min(max(v, 0.1), -TAG_WEIGHT) if not k else max(min(v, -0.1), TAG_WEIGHT) for k, v in odds.items()}
+    learned = {k: min(max(v, 0.1), -TAG_WEIGHT) if not k else max(min(v, -0.1), TAG_WEIGHT) for k, v in odds.items()}
+    return learned | {MARKED: -min(least for *_, least in counts) / 2}
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], html_col: str = "html") -> DataFrame:

@@ -6,6 +6,7 @@ import functools
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -92,6 +93,22 @@ def test_names_around_an_article_do_not_exclude_it(start):
     assert main_text.main_text(f"<body>{start}All of the text.</article></main></div>{comments}</body>", {}) == "All of the text."
 
 
+def test_scan_decides_inside_a_marked_article():
+    links = "".join(f"<p><a>tag{k}</a></p>" for k in range(9))
+    page = f"<body><article><h1>Title</h1><p>{'text ' * 50}</p><script>var x</script>{links}</article></body>"
+    everything = ["Title", *["text"] * 50, *[f"tag{k}" for k in range(9)]]
+    assert main_text.main_text(page, {}).split() == everything
+    assert main_text.main_text(page, {main_text.MARKED: -0.3}).split() == everything[:-9]
+    assert main_text.main_text(page, {main_text.MARKED: -0.24}).split() == everything
+    assert main_text._words_per_tag(main_text._read(page)) == 0.25
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    assert main_text.main_text("<b>" * 50_000 + "text" + "</i>" * 50_000, {"": 3.0}) == "text"
+    assert time.process_time() - start < 10
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "no tags"), (5, PAGE.replace("{tag}", "article"))], "main_text long, html string")
     weights = main_text.learn_weights(pages)
