@@ -34,8 +34,8 @@ from orchard.sources.tables import read_table
 DEPTH, SHORT = 5, 2
 #: Text that is scored together; a longer text is a block of its own.
 BLOCK_BYTES = 48_000_000
-#: Text that is coded, and contexts that are mixed, in one go.
-STEP_BYTES, STEP_CODES = 1_000_000, 300_000
+#: Text that is coded, codes that are merged, and codes that are mixed in one go.
+STEP_BYTES, STEP_CODES, MIX_CODES = 1_000_000, 300_000, 100_000
 END = b"\n"  # no word holds it
 START = b"\n" * 6 + b" "  # stands before every text
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -167,7 +167,7 @@ def byte_costs(counts: DataFrame) -> DataFrame:
         code, n = np.zeros(0, np.int64), np.zeros(0)
         for batch in batches:
             code, n = np.r_[code, batch["code"].to_numpy()], np.r_[n, batch["n"].to_numpy()]
-            if len(code) >= STEP_CODES:
+            if len(code) >= MIX_CODES:
                 tail = code >> 8 & (1 << 8 * (SHORT + 1)) - 1
                 whole = int(np.searchsorted(tail, tail[-1]))
                 if whole:
@@ -206,27 +206,45 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(number, "id long, body string, train boolean, block long")
 
 
-def _count_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(code, n, block) for every code of a block's texts, n from training texts only."""
-    block, seen = None, []
+class _CodeCounts:
+    """Codes of one block and how often training texts hold them; new ones are merged in as they add up."""
+
+    def __init__(self, block: int) -> None:
+        self.block, self.parts, self.waiting = block, [], 0
+
+    def add(self, code: np.ndarray, train: np.ndarray) -> None:
+        inverse, each = pd.factorize(code)
+        self.parts.append((each, np.bincount(inverse, train, len(each))))
+        self.waiting += len(each)
+        if self.waiting > STEP_CODES:
+            self.merge()
+
+    def merge(self) -> None:
+        code, inverse = np.unique(np.concatenate([c for c, _ in self.parts]), return_inverse=True)
+        self.parts = [(code, np.bincount(inverse, np.concatenate([n for _, n in self.parts]), len(code)))]
+        self.waiting = 0
 
-    def merged() -> pd.DataFrame:
-        return pd.concat(seen).groupby("code", as_index=False)["n"].sum()
+    def rows(self) -> Iterator[pd.DataFrame]:
+        self.merge()
+        code, n = self.parts[0]
+        for k in range(0, len(code), STEP_CODES):
+            yield pd.DataFrame({"code": code[k : k + STEP_CODES], "n": n[k : k + STEP_CODES].astype(np.int64), "block": self.block})
 
+
+def _count_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(code, n, block) for every code of a block's texts, n from training texts only."""
+    counts = None
     for batch in batches:
-        for number, part in batch.groupby("block"):
-            if number != block and seen:
-                yield merged().assign(block=block)
-                seen = []
-            block = number
+        for block, part in batch.groupby("block"):
+            if counts is None or counts.block != block:
+                if counts:
+                    yield from counts.rows()
+                counts = _CodeCounts(block)
             for step in in_steps(part["body"]):
                 code, sizes = coded_bytes([tokens(t) for t in part["body"].iloc[step]])
-                inverse, each = pd.factorize(code)
-                n = np.bincount(inverse, np.repeat(part["train"].iloc[step].to_numpy(float), sizes), len(each))
-                seen.append(pd.DataFrame({"code": each, "n": n.astype(np.int64)}))
-            seen = [merged()]
-    if seen:
-        yield merged().assign(block=block)
+                counts.add(code, np.repeat(part["train"].iloc[step].to_numpy(bool), sizes))
+    if counts:
+        yield from counts.rows()
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -215,6 +215,7 @@ def plain_model(texts, depth):
 
 def test_scores_equal_a_plain_model(spark, monkeypatch):
     monkeypatch.setattr(code_length, "STEP_CODES", 50)
+    monkeypatch.setattr(code_length, "MIX_CODES", 50)
     monkeypatch.setattr(code_length, "STEP_BYTES", 100)
     monkeypatch.setattr(code_length, "BLOCK_BYTES", 700)
     draw = random.Random(5)
