@@ -35,7 +35,7 @@ DEPTH, SHORT = 5, 2
 #: Text that is scored together; a longer text is a block of its own.
 BLOCK_BYTES = 48_000_000
 #: Text that is coded, codes that are merged, and codes that are mixed in one go.
-STEP_BYTES, STEP_CODES, MIX_CODES = 1_000_000, 300_000, 100_000
+STEP_BYTES, STEP_CODES, MIX_CODES = 1_000_000, 300_000, 50_000
 END = b"\n"  # no word holds it
 START = b"\n" * 6 + b" "  # stands before every text
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -279,15 +279,16 @@ def score_texts(rows: DataFrame) -> DataFrame:
 
     def score(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         is_word = known["word"].notna().to_numpy()
-        words, costs = known[is_word], known[~is_word].sort_values("code")
-        n = dict(zip(words["word"], words["n"], strict=True))
-        codes, cost = costs["code"].to_numpy(), costs["cost"].to_numpy(float)
+        n = dict(zip(known["word"].to_numpy()[is_word], known["n"].to_numpy()[is_word].tolist(), strict=True))
+        codes, cost = (known[c].to_numpy()[~is_word] for c in ("code", "cost"))
+        order = codes.argsort()
+        codes, cost = codes[order], cost[order]
         out = []
         for step in in_steps(part["body"]):
             texts = [tokens(t) for t in part["body"].iloc[step]]
             code, sizes = coded_bytes(texts)
             inverse, each = pd.factorize(code)
-            of_text = np.add.reduceat(cost[np.searchsorted(codes, each)][inverse], np.cumsum(sizes) - sizes)
+            of_text = np.add.reduceat(cost[np.searchsorted(codes, each)].astype(float)[inverse], np.cumsum(sizes) - sizes)
             for text, in_all, size in zip(texts, of_text, sizes, strict=True):
                 seen = np.fromiter(map(n.__getitem__, text), np.int64, len(text))
                 base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1))).sum()
