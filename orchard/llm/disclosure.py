@@ -191,14 +191,18 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
 
+def _count(spans: Column, kind: int) -> Column:
+    """How many of the spans are of this kind."""
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
 def document_disclosures(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents, with counts by kind, a digest of the patterns' spans, and all spans."""
     found = find_disclosures(read_table(spark, folder, "documents"))
     base = F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
-    count = {f"n_{kind}": F.size(F.filter("spans", lambda x, k=k: x["kind"] == k)).cast("long") for k, kind in enumerate(PATTERNS)}
     return found.select(
         F.col("id").alias("doc_id"),
-        *[c.alias(name) for name, c in count.items()],
+        *[_count(F.col("spans"), k).alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)],
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.concat(base, F.col("terms"))).alias("spans"),
     )

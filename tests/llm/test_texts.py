@@ -286,3 +286,11 @@ def test_personal_data_in_odd_numbers():
     long_ip = "0" * 5000 + "1.2.3.4"
     assert ("ip", 0, len(long_ip), long_ip) in disclosure.find_personal_data(long_ip)
     assert disclosure.find_personal_data("9" * 5000 + ".2.3.4") == []
+
+
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up texts, addresses and numbers.
+    texts = {1: "a@b.org and c@d.org, e@f.org", 2: "host 10.0.0.1 or 10.0.0.2, call +49 (30) 1234-5678", 3: PERSONAL, 4: "nothing", 5: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(os.path.join(tmp_path, "documents.parquet"))
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in disclosure.document_disclosures(spark, str(tmp_path)).collect()}
+    assert found == {1: (3, 0, 0, 0), 2: (0, 2, 0, 1), 3: (1, 1, 1, 1), 4: (0, 0, 0, 0), 5: (0, 0, 0, 0)}
