@@ -92,7 +92,8 @@ def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     left, right = (keys.select("place", "value", F.col("bits").alias(name)) for name in ("a", "b"))
     differing = F.col("a").bitwiseXOR(F.col("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= distance)
-    return left.join(right, ["place", "value"]).where(near & _let_out(differing, F.col("place"), distance)).select("a", "b")
+    # Size estimates leave out the 64 keys of a fingerprint, so without the hint the driver would collect all of them to broadcast.
+    return left.join(right.hint("merge"), ["place", "value"]).where(near & _let_out(differing, F.col("place"), distance)).select("a", "b")
 
 
 def _groups(rows: DataFrame, shingle_words: int, distance: int) -> DataFrame:

@@ -151,3 +151,9 @@ def test_lines_are_linked_as_by_comparing_all_pairs(spark):
         old, new = parent[j], parent[i]
         parent = [new if p == old else p for p in parent]
     assert all(parent[i] == parent[j] for j in range(len(lines)) for i in range(j) if group[i] == group[j])
+
+
+def test_pairs_of_fingerprints_are_found_without_a_broadcast(spark, capsys):
+    prints = spark.createDataFrame([(k << 7,) for k in range(50)], "bits long")
+    simhash.near_fingerprints(prints, 2).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
