@@ -53,3 +53,14 @@ def test_survival_interval_has_the_right_width(spark, sf001):
         s = np.sqrt(row.accuracy * (1 - row.accuracy) / row.rows)
         assert row.replicates == 1000 and abs(row.mean_accuracy - row.accuracy) < 2 * s
         assert (0.75 if row.score == "resample" else 1) < (row.upper - row.lower) / (3.92 * s) < (1.5 if row.score == "resample" else 2)
+
+
+def test_models_are_fitted_on_counts_that_do_not_grow_with_the_rows(spark):
+    kinds = []
+    for times in (40, 400):
+        rows = spark.range(6 * times).selectExpr("id", "string(id % 3) AS c", "double(id % 7) AS a", "int(id % 2) AS s", "int(id % 5 < 2) AS y")
+        boot = Bootstrap(rows, "id", "y", ["c"], {"a": (0.5,)}, ["s"], replicates=2, seed=7)
+        boot.fit_edges()
+        boot.fit_models()
+        kinds.append(sum(len(row.kinds) for row in boot.tables.collect()))
+    assert kinds[0] == kinds[1]
