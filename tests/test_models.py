@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from orchard.operators import metrics as me
@@ -229,3 +229,21 @@ def test_demand_ranking_agrees_with_the_search(spark, sf0001):
     ranked = {r.family: (r.model_rank, r.mean_r2) for r in bm.bike_model_ranking(spark, sf0001).collect()}
     assert set(ranked) == {"linear", "ridge", "lasso", "elastic_net"}
     assert sorted(ranked.values(), key=lambda r: r[0]) == sorted(ranked.values(), key=lambda r: -r[1])
+
+
+def _toy_features(spark, times):
+    return spark.range(20 * times).selectExpr("array(double(id % 2), double(id % 5)) AS f", "double(id % 4 = 1) AS label").select(array_to_vector("f").alias("features"), "label")
+
+
+def test_equal_passengers_are_counted_once(spark):
+    counted = sv.counted_features(_toy_features(spark, 30)).toPandas()
+    assert len(counted) == 15 and counted.n.sum() == 600
+
+
+def test_forest_is_the_mean_of_trees_on_bootstrap_samples(spark):
+    rows = _toy_features(spark, 30)
+    forest = sv.Forest(sv.counted_features(rows), trees=6, seed=3)
+    found = forest.transform(rows).toPandas()
+    assert len(found) == 600 and len(forest.trees) == 6
+    share = found.assign(odd=[f[0] for f in found.features], p=[p[1] for p in found.probability]).groupby("odd")[["p", "label"]].mean()
+    assert share.p[0.0] == 0 and share.label[0.0] == 0 and abs(share.p[1.0] - share.label[1.0]) < 0.1
