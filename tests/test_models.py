@@ -247,3 +247,12 @@ def test_forest_is_the_mean_of_trees_on_bootstrap_samples(spark):
     assert len(found) == 600 and len(forest.trees) == 6
     share = found.assign(odd=[f[0] for f in found.features], p=[p[1] for p in found.probability]).groupby("odd")[["p", "label"]].mean()
     assert share.p[0.0] == 0 and share.label[0.0] == 0 and abs(share.p[1.0] - share.label[1.0]) < 0.1
+
+
+def test_models_with_equal_features_share_their_fit(spark, sf0001, monkeypatch):
+    fits, fit_features, forest = [], sv.fit_features, sv.Forest
+    monkeypatch.setattr(sv, "fit_features", lambda train, columns: fits.append(columns) or fit_features(train, columns))
+    monkeypatch.setattr(sv, "Forest", lambda counted, trees, seed: forest(counted, 3, seed))
+    found = sv.survival_model_curves(spark, sf0001)
+    assert {r.model for r in found.select("model").distinct().collect()} == set(sv.MODELS)
+    assert len(fits) == len(set(fits)) == 2
