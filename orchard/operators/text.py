@@ -8,17 +8,23 @@ equi-join on the term, so work spreads by document and by term.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orchard.operators.relational import small_side
+from orchard.session import stored
 
 # Two or more Unicode letters, digits or underscores: accented words stay whole.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+#: Documents, and labels, that are scored together, and labels whose words are spread out in memory at a time.
+BLOCK, LABELS_SPREAD = 2048, 256
 
 
 def english_stop_words() -> list[str]:
@@ -117,35 +123,63 @@ def sparse_bayes_fit(weights: DataFrame, docs: DataFrame, label: str, n_terms: i
     return SparseBayes(labels, used.select(label, "term", (F.log(F.col("w") + alpha) - math.log(alpha)).alias("gain")))
 
 
-def _best_without_words(labels: DataFrame, label: str) -> list[tuple[float, float, str]]:
-    """(start, slope, label) of all that can be best for a text with none of its label's words.
-
-    A score is a line over the text's weight.  Of equal starts only the highest
-    slope counts, and of lower starts only those with a higher slope still.
-    """
-    best = F.min_by(F.struct("slope", label), F.struct(-F.col("slope"), F.col(label)))
-    rows = labels.groupBy("start").agg(best.alias("b"), F.min(label).alias("first")).orderBy(F.col("start").desc()).collect()
-    kept = [(r["start"], -math.inf, r["first"]) for r in rows[:1]]  # for texts without any known word
-    for r in rows:
-        if r["b"]["slope"] > kept[-1][1]:
-            kept.append((r["start"], r["b"]["slope"], r["b"][label]))
-    return kept
+def _least_costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each document of a block the label of the other block with the least cost, the alphabetically first of equals."""
+    for batch in batches:
+        for r in batch.itertuples():
+            docs, doc = np.unique(r.doc, return_inverse=True)
+            words, word = np.unique(r.word, return_inverse=True)
+            by_doc = np.argsort(doc, kind="stable")
+            word, weight, ends = word[by_doc], r.weight[by_doc], np.cumsum(np.bincount(doc))
+            starts = ends - np.bincount(doc)
+            total = np.add.reduceat(weight, starts)
+            order = sorted(range(len(r.name)), key=lambda k: (r.name[k] is not None, r.name[k]))
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            by_number = np.argsort(r.number)
+            at = np.minimum(np.searchsorted(words, r.term), len(words) - 1)
+            known = words[at] == r.term
+            at, gain = at[known], r.gain[known]
+            of = rank[by_number[np.searchsorted(r.number, r.of[known], sorter=by_number)]]
+            least, best = np.full(len(docs), np.inf), np.zeros(len(docs), np.int64)
+            for low in range(0, len(order), LABELS_SPREAD):
+                some = order[low : low + LABELS_SPREAD]
+                here = (of >= low) & (of < low + LABELS_SPREAD)
+                gains = np.zeros((len(words), len(some)))
+                gains[at[here], of[here] - low] = gain[here]
+                scores = r.start[some] + r.slope[some] * total[:, None]
+                for k, (a, b) in enumerate(zip(starts, ends, strict=True)):
+                    scores[k] += weight[a:b] @ gains[word[a:b]]
+                costs = np.round(-scores, 9)  # sums of equal numbers may differ in their last digits
+                first = costs.argmin(axis=1)
+                cost = costs[np.arange(len(docs)), first]
+                best, least = np.where(cost < least, np.asarray(some)[first], best), np.minimum(cost, least)
+            yield pd.DataFrame({"doc": docs, "cost": least, "name": [r.name[k] for k in best]})
+
+
+def _in_blocks(rows: DataFrame, number: str, blocks: int) -> DataFrame:
+    """One row per block of numbers, with an array for each column."""
+    block = F.pmod(F.xxhash64(number), F.lit(blocks)).alias("block")
+    packed = rows.groupBy(block).agg(F.collect_list(F.struct(*rows.columns)).alias("_all"))
+    return packed.select("block", *[F.col("_all")[c].alias(c) for c in rows.columns])
 
 
 def sparse_bayes_predict(weights: DataFrame, docs: DataFrame, model: SparseBayes, ids: Sequence[str], label: str) -> DataFrame:
     """Most likely label per document of `docs`; ties go to the alphabetically first.
 
-    Only labels that share a word with a document are scored for it, beside the
-    best label without shared words.  Documents without known words get the
-    most frequent label.
+    Every document is scored for every label, a block of documents against a
+    block of labels at a time, so no row is made for a document and a label that
+    share a word.  Documents without known words get the most frequent label.
     """
-    weight = weights.groupBy(*ids).agg(F.sum("weight").alias("weight"))
-    gained = weights.join(model.gains, "term").groupBy(*ids, label).agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
-    shared = gained.join(small_side(model.labels), label).join(weight, [*ids]).select(
-        *ids, (-(F.col("gain") + F.col("start") + F.col("slope") * F.col("weight"))).alias("cost"), label
+    texts = stored(docs.select(*ids).distinct().withColumn("doc", F.monotonically_increasing_id()), "numbered-texts")
+    labels = stored(model.labels.select(F.col(label).alias("name"), "start", "slope", F.monotonically_increasing_id().alias("number")), "numbered-labels")
+    words = texts.join(weights, [*ids], "left").select("doc", F.xxhash64("term").alias("word"), F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    gains = labels.join(model.gains, F.col("name") == F.col(label), "left").select(
+        F.col("number").alias("of"), F.xxhash64("term").alias("term"), F.coalesce("gain", F.lit(0.0)).alias("gain")
     )
-    none, *lines = _best_without_words(model.labels, label)
-    costs = [F.struct((-(F.lit(a) + F.lit(b) * F.col("weight"))).alias("cost"), F.lit(name).alias(label)) for a, b, name in lines]
-    least = F.when(F.coalesce("weight", F.lit(0.0)) == 0, F.struct(F.lit(-none[0]).alias("cost"), F.lit(none[2]).alias(label))).otherwise(F.array_min(F.array(*costs)))
-    others = docs.select(*ids).join(weight, [*ids], "left").select(*ids, least.alias("l")).select(*ids, "l.*")
-    return shared.unionByName(others).groupBy(*ids).agg(F.min(F.struct("cost", label))[label].alias(f"predicted_{label}"))
+    n_texts, n_labels = (math.ceil(max(1, numbered.count()) / BLOCK) for numbered in (texts, labels))
+    sides = _in_blocks(labels, "number", n_labels).join(_in_blocks(gains, "of", n_labels), "block").repartition(n_labels, "block").drop("block")
+    pairs = _in_blocks(words, "doc", n_texts).repartition(n_texts, "block").drop("block").join(sides.hint("shuffle_replicate_nl"))
+    found = pairs.mapInPandas(_least_costs, T.StructType([T.StructField("doc", T.LongType()), T.StructField("cost", T.DoubleType()), T.StructField("name", labels.schema["name"].dataType)]))
+    best = found.groupBy("doc").agg(F.min(F.struct("cost", "name"))["name"].alias(f"predicted_{label}"))
+    return texts.join(best, "doc").drop("doc")

@@ -144,7 +144,7 @@ def lyrics_artist_classifier(spark: SparkSession, data_dir: str, path: str | Non
     The model is saved below `path` or, by default, in the shared folder.
     """
     path = path or scratch_path(spark, "artist-model")
-    corpus = corpus_from_pages(read_table(spark, data_dir, "artist_pages"))
+    corpus = stored(corpus_from_pages(read_table(spark, data_dir, "artist_pages")), "artist-texts")
     train, test = fe.train_test_split(corpus, ["page_id"], 0.25, SPLIT_SEED)
     save_artist_model(train, path)
     return test.select(*DOC_IDS, "artist").join(score_texts(test.select(*DOC_IDS, "text"), path), DOC_IDS)

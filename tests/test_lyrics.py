@@ -188,6 +188,20 @@ def test_sparse_scores_predict_as_dense_ones(spark):
     assert [found[k] for k in range(len(docs))] == _dense_predictions(docs, train, terms)
 
 
+def test_labels_that_share_all_words_are_scored_in_blocks(spark, monkeypatch):
+    # Made-up weights: every label has every word, and labels 10 apart are equal but for their names.
+    monkeypatch.setattr(tx, "BLOCK", 50)
+    names, terms = [f"l{k:03}" for k in range(300)], [f"t{k}" for k in range(12)]
+    gain = {(k, t): random.Random(f"{k % 10} {t}").random() for k in range(300) for t in terms}
+    labels = spark.createDataFrame([(n, -1.0, -2.0) for n in names], "label string, start double, slope double")
+    gains = spark.createDataFrame([(names[k], t, g) for (k, t), g in gain.items()], "label string, term string, gain double")
+    docs = [{t: random.Random(f"{d} {t}").random() for t in terms} for d in range(120)]
+    weights = spark.createDataFrame([(d, t, w) for d, doc in enumerate(docs) for t, w in doc.items()], "k long, term string, weight double")
+    found = tx.sparse_bayes_predict(weights, spark.range(120).withColumnRenamed("id", "k"), tx.SparseBayes(labels, gains), ["k"], "label")
+    best = {d: names[max(range(10), key=lambda k: sum(w * gain[k, t] for t, w in doc.items()))] for d, doc in enumerate(docs)}
+    assert dict(found.collect()) == best
+
+
 def test_classifier_beats_the_most_common_artist(spark, sf001, tmp_path):
     rows = L.lyrics_artist_classifier(spark, sf001, str(tmp_path / "model")).collect()
     common = Counter(r.artist for r in rows).most_common(1)[0][1]
