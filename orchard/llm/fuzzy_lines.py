@@ -5,11 +5,10 @@ cut into bands, bring similar lines under an equal key; the exact Jaccard
 similarity decides; linked lines form components, and of each the first line
 of the corpus stays.
 
-Lines under one key are all compared with each other, unless the key is
-crowded.  Then they get finer keys from a sketch, one bit of each hash, which
-keep similar lines together and part most others.  What is still crowded consists of lines that are
-much alike and is compared along a chain, each with the one before it and with
-the first.  The work therefore grows with the lines, not with their pairs.
+Each line is first compared with the first one under each of its keys, which
+joins large groups of near copies at a cost that grows with their lines.  Then
+all other pairs under a key are compared, except those that are linked by now;
+a sketch, one bit of each hash, leaves out most pairs that aren't similar.
 """
 
 from __future__ import annotations
@@ -33,8 +32,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 6
 #: A sketch has one bit of each hash; pairs of similarity 0.8 agree in 86 on average, in fewer than 74 once in 20,000 times.
 SKETCH_BITS, SKETCH_AGREE = 96, 74
-#: Lines under a key from which it is crowded, and the bits of a finer key.
-CROWDED, FINE_BITS = 16, 10
 #: Bits of the filter that keeps other lines out of the search for texts.
 FILTER_BITS = 1 << 27
 #: Characters that are hashed at a time.
@@ -104,15 +101,6 @@ def _least_hashes(lines: list[str], multipliers: np.ndarray) -> Iterator[np.ndar
         yield np.minimum.reduceat(rolled * odd, starts)
 
 
-def shingle_counts(lines: list[str]) -> np.ndarray:
-    """How many distinct shingles each line has, by their hashes."""
-    rolled, starts = _hashed(lines)
-    line = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(np.r_[starts, len(rolled)]))
-    every = np.sort(line << np.uint64(32) | rolled)
-    new = np.r_[True, every[1:] != every[:-1]]
-    return np.bincount((every[new] >> np.uint64(32)).astype(np.int64), minlength=len(lines))
-
-
 def band_keys(lines: list[str]) -> np.ndarray:
     """A 64-bit key per line and band, from the smallest of the shingles' hashes under each multiplier."""
     hashes, keys = _least_hashes(lines, ODD), np.empty((len(lines), BANDS), np.uint64)
@@ -158,20 +146,7 @@ def _banded(bodies: DataFrame) -> DataFrame:
 
 
 def _described(bodies: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, size, s0, s1) of the wanted lines: number of shingles and sketch."""
-
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block in _blocks(list({line for body in batch["body"] for line in split_lines(body) if line})):
-                sketch = sketches(block)
-                yield pd.DataFrame({"line": [line_key(t) for t in block], "size": shingle_counts(block), "s0": sketch[:, 0], "s1": sketch[:, 1]})
-
-    found = bodies.mapInPandas(describe, "line long, size int, s0 long, s1 long").join(wanted, "line", "left_semi")
-    return stored(found.dropDuplicates(["line"]), "line-sketches")
-
-
-def _texts(bodies: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, line_text) of the wanted lines; a filter of fixed size lets tasks send on few others."""
+    """(line, line_text, s0, s1) of the wanted lines: text and sketch; a filter of fixed size lets tasks send on few others."""
     slot = F.pmod("line", F.lit(FILTER_BITS)) + 1
     pieces = wanted.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
@@ -179,42 +154,46 @@ def _texts(bodies: DataFrame, wanted: DataFrame) -> DataFrame:
         bits[piece - 1] = np.frombuffer(part, np.uint8)
     shared = bodies.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lines = list({line for body in batch["body"] for line in split_lines(body) if line})
-            keys = np.array([line_key(t) for t in lines], np.int64)
-            at = keys % FILTER_BITS
+            at = np.array([line_key(t) for t in lines], np.int64) % FILTER_BITS
             likely = np.flatnonzero(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-            yield pd.DataFrame({"line": keys[likely], "line_text": pd.Series([lines[k] for k in likely.tolist()], dtype=object)})
+            for block in _blocks([lines[k] for k in likely.tolist()]):
+                sketch = sketches(block)
+                yield pd.DataFrame({"line": [line_key(t) for t in block], "line_text": pd.Series(block, dtype=object), "s0": sketch[:, 0], "s1": sketch[:, 1]})
 
-    found = bodies.mapInPandas(read, "line long, line_text string").join(wanted, "line", "left_semi")
+    found = bodies.mapInPandas(describe, "line long, line_text string, s0 long, s1 long").join(wanted, "line", "left_semi")
     return stored(found.dropDuplicates(["line"]), "line-texts")
 
 
-def _uncrowded_pairs(met: DataFrame, counts: DataFrame) -> DataFrame:
-    """All pairs (a, b) of distinct lines under keys that aren't crowded."""
-    few = met.join(counts.where(F.col("n") <= CROWDED).select("key"), "key", "left_semi")
-    return few.select("key", F.col("line").alias("a")).join(few.select("key", F.col("line").alias("b")), "key").where("a < b").select("a", "b")
+def _likely(least: float) -> Column:
+    """Whether the sketches of a pair, in s0_a, s1_a, s0_b and s1_b, allow for the similarity."""
+    differing = sum(F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in ("s0", "s1"))
+    # The sketch's limit is made for similarity 0.8; a lower one allows for more differing bits in proportion.
+    return differing <= (SKETCH_BITS - SKETCH_AGREE) * max(1.0, (1 - least) / (1 - SIMILARITY))
+
 
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(side if c == "line" else c if c == "key" else f"{c}_{side}") for c in rows.columns])
 
-def _chain_pairs(met: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each line under a crowded key with the one before it and with the first."""
-    chain = Window.partitionBy("key").orderBy("line")
-    many = met.join(counts.where(F.col("n") > CROWDED).select("key"), "key", "left_semi")
-    linked = many.select("line", F.array(F.lag("line").over(chain), F.first("line").over(chain.rowsBetween(Window.unboundedPreceding, 0))).alias("others"))
-    return linked.select(F.explode("others").alias("a"), F.col("line").alias("b")).where("a <> b")
 
+def _first_pairs(met: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+    """The likely pairs (a, b) of a line with the first one under one of its keys."""
+    pairs = met.select(F.col("first").alias("a"), F.col("line").alias("b")).where("a <> b").distinct()
+    return stored(pairs.join(_side(sketched, "a"), "a").join(_side(sketched, "b"), "b").where(_likely(least)).select("a", "b"), "first-pairs")
 
-def _likely(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
-    """The distinct pairs (a, b) whose sizes and sketches allow for the similarity; sizes may be one too low, as hashes can be equal."""
-    first, second = (lines.select(*[F.col(c).alias(f"{c}_{k}") for c in lines.columns]) for k in ("a", "b"))
-    pairs = pairs.select(F.least("a", "b").alias("line_a"), F.greatest("a", "b").alias("line_b")).distinct()
-    both = pairs.join(first, "line_a").join(second, "line_b")
-    differing = sum(F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in ("s0", "s1"))
-    # The sketch's limit is made for similarity 0.8; a lower one allows for more differing bits in proportion.
-    allowed = (SKETCH_BITS - SKETCH_AGREE) * max(1.0, (1 - least) / (1 - SIMILARITY))
-    alike = (F.least("size_a", "size_b") + 1 >= least * F.greatest("size_a", "size_b")) & (differing <= allowed)
-    return stored(both.where(alike).select(F.col("line_a").alias("a"), F.col("line_b").alias("b")), "likely-pairs")
+
+def _other_pairs(met: DataFrame, sketched: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """All likely pairs (a, b) of lines that share a key and aren't linked by `roots`.
+
+    Of such a pair, one line at least is outside the key's largest component,
+    so the lines of that one aren't paired with each other.
+    """
+    named = met.select("key", "line").join(sketched, "line").join(roots.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
+    outside = named.withColumn("main", F.mode("root").over(Window.partitionBy("key"))).where("root <> main").drop("main")
+    pairs = _side(outside, "a").join(_side(named, "b").hint("merge"), "key").where((F.col("root_a") != F.col("root_b")) & _likely(least))
+    return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "other-pairs")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -229,26 +208,17 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(compared("text_a", "text_b") >= least).select("a", "b")
 
 
-def _fine_keys() -> list[Column]:
-    """Pieces of the sketch in s0 and s1, each with its place."""
-    pieces = [(word, low) for word, width in (("s0", 64), ("s1", SKETCH_BITS - 64)) for low in range(0, width - FINE_BITS + 1, FINE_BITS)]
-    return [F.shiftrightunsigned(word, low).bitwiseAND(F.lit((1 << FINE_BITS) - 1)) + (k << FINE_BITS) for k, (word, low) in enumerate(pieces)]
-
-
 def similar_lines(bodies: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(node, root) for lines, by `line_key`, that are linked to an earlier root; others have no row."""
     beside = Window.partitionBy("key").orderBy("line")
-    met = _banded(bodies).select("key", "line", F.lag("line").over(beside).alias("before"), F.lead("line").over(beside).alias("after"))
-    met = stored(met.where("before <> line OR after <> line").select("key", "line").distinct(), "met")
-    lines, counts = _described(bodies, met.select("line").distinct()), met.groupBy("key").agg(F.count("*").alias("n"))
-    crowded = met.join(counts.where(F.col("n") > CROWDED).select("key"), "key", "left_semi").join(lines, "line")
-    finer = crowded.select("key", "line", F.explode(F.array(*_fine_keys())).alias("fine"))
-    finer = stored(finer.select(F.xxhash64("key", "fine").alias("key"), "line"), "met-again")
-    finer_counts = finer.groupBy("key").agg(F.count("*").alias("n"))
-    pairs = _uncrowded_pairs(met, counts).unionByName(_uncrowded_pairs(finer, finer_counts)).unionByName(_chain_pairs(finer, finer_counts))
-    likely = _likely(pairs, lines, least)
-    texts = _texts(bodies, likely.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    return connected_components(stored(_similar(likely, texts, least), "line-links"))
+    met = _banded(bodies).select("key", "line", F.first("line").over(beside).alias("first"), F.lag("line").over(beside).alias("before"), F.lead("line").over(beside).alias("after"))
+    # A line that several tasks sent comes more than once; this takes one row of each, if the key has other lines.
+    met = stored(met.where("before <> line OR first = line AND after <> line").select("key", "line", "first"), "met")
+    lines = _described(bodies, met.select("line").distinct())
+    sketched, texts = lines.select("line", "s0", "s1"), lines.select("line", "line_text")
+    roots = connected_components(_similar(_first_pairs(met, sketched, least), texts, least))
+    others = _similar(_other_pairs(met, sketched, roots, least), texts, least)
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(others))
 
 
 def mark_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 
 import duckdb
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -157,3 +158,17 @@ def test_pairs_of_fingerprints_are_found_without_a_broadcast(spark, capsys):
     prints = spark.createDataFrame([(k << 7,) for k in range(50)], "bits long")
     simhash.near_fingerprints(prints, 2).explain()
     assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
+def test_no_link_is_lost_under_a_crowded_key(spark, monkeypatch):
+    # Made-up lines: pairs that differ in a letter, all with a long part in common, and all under one key.
+    monkeypatch.setattr(fuzzy_lines, "band_keys", lambda lines: np.zeros((len(lines), fuzzy_lines.BANDS), np.int64))
+    monkeypatch.setattr(fuzzy_lines, "sketches", lambda lines: np.zeros((len(lines), 2), np.int64))
+    rng, letters = random.Random(3), "abcdefghijklmnopqrstuvwxyz"
+    common, pairs = "".join(rng.choices(letters, k=60)), []
+    for _ in range(40):
+        line = common + "".join(rng.choices(letters, k=60))
+        pairs.append((line, line[:-1] + "!"))
+    found = dict(fuzzy_lines.similar_lines(spark.createDataFrame([(t,) for pair in pairs for t in pair], "body string")).collect())
+    keys = [sorted(map(fuzzy_lines.line_key, pair)) for pair in pairs]
+    assert found == {b: a for a, b in keys}
