@@ -52,19 +52,23 @@ def confusion_matrix(df: DataFrame, label: str, pred: str, classes: Sequence[int
     )
 
 
-def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Positives and negatives per distinct score, with running totals from the top score; per ``by`` if given."""
+def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Positives and negatives per distinct score, with running totals from the top score; per ``by`` if given.
+
+    With ``weight``, a row stands for that many equal ones.
+    """
     base = df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-    counts = [F.count_if(F.col(label) == 1), F.count_if(F.col(label) != 1)]
+    n = F.col(weight) if weight else F.lit(1)
+    counts = [F.sum(F.when(found, n).otherwise(0)) for found in (F.col(label) == 1, F.col(label) != 1)]
     per = base.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(counts[0].alias("pos"), counts[1].alias("neg"))
     cum = global_running_sum(per, "threshold", ["pos", "neg"], descending=True, by=by).withColumn("_g", F.struct(F.lit(0), *by))
     totals = base.groupBy(F.struct(F.lit(0), *by).alias("_g")).agg(counts[0].alias("P"), counts[1].alias("N"))
     return cum.join(totals, "_g").drop("_g")
 
 
-def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """(by..., threshold, fpr, tpr) per distinct score, plus the origin with a NULL threshold."""
-    pts = score_counts(df, label, score, by).select(
+    pts = score_counts(df, label, score, by, weight).select(
         *by, "threshold",
         F.try_divide(F.col("cum_neg"), F.col("N")).cast("double").alias("fpr"),
         F.try_divide(F.col("cum_pos"), F.col("P")).cast("double").alias("tpr"),
@@ -74,9 +78,9 @@ def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     return origin.unionByName(pts)
 
 
-def pr_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def pr_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """(by..., threshold, precision, recall) per distinct score."""
-    return score_counts(df, label, score, by).select(
+    return score_counts(df, label, score, by, weight).select(
         *by, "threshold",
         F.try_divide(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg")).cast("double").alias("precision"),
         F.try_divide(F.col("cum_pos"), F.col("P")).cast("double").alias("recall"),

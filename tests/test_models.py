@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import metrics as me
 from orchard.operators import models as mo
+from orchard.operators.quantiles import exact_quantiles
 from orchard.operators.category_lasso import category_weights, lasso_fold_scores
 from orchard.operators.category_ridge import feature, fold_sums
 from orchard.plans import bike_models as bm
@@ -256,3 +257,22 @@ def test_models_with_equal_features_share_their_fit(spark, sf0001, monkeypatch):
     found = sv.survival_model_curves(spark, sf0001)
     assert {r.model for r in found.select("model").distinct().collect()} == set(sv.MODELS)
     assert len(fits) == len(set(fits)) == 2
+
+
+def test_a_weighted_row_stands_for_equal_rows(spark):
+    rows = [("a" if k % 3 else "b", k % 2, float(k * k % 7), k % 4 + 1) for k in range(24)]
+    counted = spark.createDataFrame(rows, "g string, y int, s double, n long")
+    repeated = spark.createDataFrame([r[:3] for r in rows for _ in range(r[3])], "g string, y int, s double")
+    for curve in (me.roc_curve, me.pr_curve):
+        assert {tuple(r) for r in curve(counted, "y", "s", ["g"], weight="n").collect()} == {tuple(r) for r in curve(repeated, "y", "s", ["g"]).collect()}
+    qs = [0.1, 0.5, 0.9]
+    assert {tuple(r) for r in exact_quantiles(counted, "s", qs, ["g"], weight="n").collect()} == {tuple(r) for r in exact_quantiles(repeated, "s", qs, ["g"]).collect()}
+
+
+def test_equal_passengers_are_scored_once(spark, sf001, monkeypatch):
+    forest = sv.Forest
+    monkeypatch.setattr(sv, "Forest", lambda counted, trees, seed: forest(counted, 2, seed))
+    found = sv.model_predictions(spark, sf001, ["test"]).toPandas()
+    passengers = sv._split(spark, sf001)[1].where("survived IS NOT NULL").count()
+    assert (found.groupby("model").n.sum() == passengers).all()
+    assert len(found[found.model == "logistic_small"]) <= 12 < passengers
