@@ -16,8 +16,7 @@ from orchard.functions.expressions import normalize_text
 from orchard.functions.html import elements_by_attr
 from orchard.operators import features as fe
 from orchard.operators import text as tx
-from orchard.operators.relational import small_side
-from orchard.session import partitioned, scratch_path, stored
+from orchard.session import existing_paths, partition_folder, partitioned, scratch_path, stored
 from orchard.sources.tables import read_table
 
 DOC_IDS = ["page_id", "element_no"]
@@ -155,21 +154,27 @@ def lyrics_artist_classifier(spark: SparkSession, data_dir: str, path: str | Non
 STORED_PAGES = "title string, page_id long, fetched_at timestamp_ntz, texts array<string>, artist string"
 
 
+def _stored_pages(spark: SparkSession, path: str, artists: list[str]) -> DataFrame:
+    """The stored pages of these artists; no other artist's folder below `path` is listed or read."""
+    found = existing_paths(spark, [f"{path}/{partition_folder('artist', a)}" for a in artists])
+    if not found:
+        return spark.createDataFrame([], STORED_PAGES)
+    return spark.read.schema(STORED_PAGES).option("basePath", path).parquet(*found)
+
+
 def apply_song_pages(batch: DataFrame, path: str) -> DataFrame:
     """Put newly fetched song pages into the corpus below `path`; returns (artist, pages, added, replaced, songs).
 
     The corpus keeps one page per artist and title and is partitioned by artist;
-    only the folders of artists in the batch are rewritten.  Applying a batch
-    again leaves the corpus as it is.
+    only the folders of artists in the batch are read and rewritten.  Applying
+    a batch again leaves the corpus as it is.
     """
     spark, latest = batch.sparkSession, F.struct("fetched_at", "page_id")
     rows = batch.where("kind = 'song'").select("artist", "title", "page_id", "fetched_at", "html")
     texts = F.transform(elements_by_attr(F.col("html"), "id", "lyric-body-text"), lambda e: normalize_text(e["text"]))
     chosen = rows.groupBy("artist", "title").agg(F.max(latest)["page_id"].alias("page_id"), F.count("*").alias("pages"))
     new = stored(rows.join(chosen.drop("artist", "title"), "page_id").withColumn("texts", texts).drop("html"), "song-pages")
-    artists = new.select("artist").distinct()
-    spark.createDataFrame([], STORED_PAGES).write.mode("append").partitionBy("artist").parquet(path)  # makes the folder
-    before = spark.read.schema(STORED_PAGES).parquet(path).join(small_side(artists), "artist", "left_semi")
+    before = _stored_pages(spark, path, [artist for (artist,) in new.select("artist").distinct().collect()])
     # Null titles are one title, so the join compares them as equal.
     known = before.select(F.col("artist").alias("_a"), F.col("title").alias("_t"))
     same = (F.col("artist") == F.col("_a")) & F.col("title").eqNullSafe(F.col("_t"))
@@ -179,7 +184,9 @@ def apply_song_pages(batch: DataFrame, path: str) -> DataFrame:
         marked.withColumn("state", F.when(F.col("old"), "replaced").otherwise("added")).drop("old"), allowMissingColumns=True
     )
     merged = stored(merged, "song-corpus")
-    merged.drop("state", "pages").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("artist").parquet(path)
+    # Rows of an artist come together first, or every task would write a file for every artist.  The number of tasks
+    # is given, as the time goes into opening files and Spark would join tasks by their size.
+    merged.drop("state", "pages").repartition(spark.sparkContext.defaultParallelism, "artist").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("artist").parquet(path)
     return merged.groupBy("artist").agg(
         F.coalesce(F.sum("pages"), F.lit(0)).alias("pages"), F.count_if(F.col("state") == "added").alias("added"),
         F.count_if(F.col("state") == "replaced").alias("replaced"), F.count("*").alias("songs"),

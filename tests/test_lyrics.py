@@ -237,3 +237,21 @@ def test_a_batch_touches_only_its_artists(spark, tmp_path):
         assert {(r.artist, r.title, r.page_id, r.text) for r in L.read_song_corpus(spark, str(path)).collect()} == {("a", "t", 1, "one"), ("b", None, 4, "four"), ("b", "u", 5, "five")}
         assert [(r.artist, r.pages, r.added + r.replaced, r.songs) for r in done] == [("b", 3, 2, 2)]
     assert {f for f in files if f.exists() and f.stat().st_mtime_ns == files[f]} == {f for f in files if "artist=a" in str(f)}
+
+
+def test_a_batch_reads_only_its_artists(spark, tmp_path):
+    names = ["a/b", "50% [live]", "x=y: {z}?", "Ünï *'\"#^\\", "plain", "other"]
+
+    def pages(first, names):
+        page = "<div id='lyric-body-text'>made up for the test</div>"
+        rows = [(first + k, a, "song", f"t{first}", dt.datetime(2021, 1, 1 + first // 100), page) for k, a in enumerate(names)]
+        return spark.createDataFrame(rows, "page_id long, artist string, kind string, title string, fetched_at timestamp_ntz, html string").repartition(4)
+
+    path = tmp_path / "corpus"
+    L.apply_song_pages(pages(0, names), str(path)).collect()
+    (unread,) = path.glob("artist=other/*.parquet")
+    unread.write_bytes(b"deliberately broken for the test")
+    (path / "artist=other" / f".{unread.name}.crc").unlink(missing_ok=True)
+    done = L.apply_song_pages(pages(100, names[:-1] + ["new"]), str(path)).collect()
+    assert {r.artist: (r.added, r.replaced, r.songs) for r in done} == {a: (1, 0, 2) for a in names[:-1]} | {"new": (1, 0, 1)}
+    assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in path.glob("artist=*"))
