feed_hourly_volume: keep each message's place in a built-in aggregation

Symptom: counting messages per hour took far more CPU than reading and parsing them.
Evidence: in the profiler, on 0.03 GB of messages, 133 of about 160 task seconds went into a Python function that was called with a data frame for each of 80,000 messages.
Fix: Spark's own streaming aggregation keeps the first delivery of each message and the days it was ever given, and a batch recounts those days from one scan. Output folders and checkpoints of the earlier version can't be carried on; start with new ones.
Effect: at 1 GB of input CPU 1939 -> 469 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.31 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7788 -> 712 s, shuffle 0.53 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.73 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 69 -> 68 MB; with hot keys, at 1 GB of input CPU 1736 -> 487 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,9 +11,6 @@ instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,28 +152,20 @@ def current_dedupe(spark: SparkSession, changes: str) -> DataFrame:
 
 
 def volume_changes(kept: DataFrame) -> DataFrame:
-    """(hour, user_name, change): what new deliveries do to the number of messages of an hour and author.
+    """(day, message_id, hour, user_name): where the messages of new deliveries count from now on.
 
-    A message counts once, by its delivery with the smallest seq.  When an
-    earlier one arrives late, the message is taken from where it was counted
-    and counted anew.  The state keeps one small row per message for good, as
-    a delivery of any age may still arrive.
+    A message counts once, by its delivery with the smallest seq, and an earlier
+    one that arrives late may give it another hour or author.  So it has a row
+    for each day that a delivery ever gave it, without an hour where it doesn't
+    count.  The state keeps one small row per message for good, as a delivery
+    of any age may still arrive.
     """
-    hour = F.date_format("created_at", "yyyy-MM-dd HH:00:00")  # kept as text, which state and pandas hold alike
-
-    def correct(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        before = state.get if state.exists else None
-        first = min((row for batch in batches for row in batch[["seq", "hour", "user_name"]].itertuples(index=False, name=None)), key=lambda r: r[0])
-        if before is None or first[0] < before[0]:
-            now = (int(first[0]), *(v if isinstance(v, str) else None for v in first[1:]))
-            state.update(now)
-            changes = [(*row[1:], change) for row, change in ((before, -1), (now, 1)) if row and row[1]]
-            if changes:
-                yield pd.DataFrame(changes, columns=["hour", "user_name", "change"])
-
+    hour = F.date_format("created_at", "yyyy-MM-dd HH:00:00")
     rows = kept.where("message_id IS NOT NULL").select("message_id", "seq", hour.alias("hour"), "user_name")
-    return rows.groupBy("message_id").applyInPandasWithState(
-        correct, "hour string, user_name string, change int", "seq long, hour string, user_name string", "update", "NoTimeout"
+    messages = rows.groupBy("message_id").agg(F.min(F.struct("seq", "hour", "user_name")).alias("first"), F.collect_set(F.substring("hour", 1, 10)).alias("days"))
+    counts_here = F.startswith("first.hour", "day")
+    return messages.select(F.explode("days").alias("day"), "message_id", "first").select(
+        "day", "message_id", *[F.when(counts_here, F.col(f"first.{c}")).alias(c) for c in ("hour", "user_name")]
     )
 
 
@@ -192,18 +181,15 @@ def start_hourly_volume(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("hour", "user_name").agg(F.sum("change").alias("change"))
-        changes = changes.withColumns({"day": F.substring("hour", 1, 10), "batch": F.lit(batch_id)})
         replace = {"partitionOverwriteMode": "dynamic"}
-        changes.write.mode("overwrite").options(**replace).partitionBy("day", "batch").parquet(f"{out}/changes")
-        schema = "hour string, user_name string, change long, day string, batch long"
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").options(**replace).partitionBy("day", "batch").parquet(f"{out}/changes")
+        schema = "message_id long, hour string, user_name string, day string, batch long"
         known = batch.sparkSession.read.schema(schema).parquet(f"{out}/changes")
         days = known.where(F.col("batch") == batch_id).select("day").distinct()
-        authors = known.join(F.broadcast(days), "day").groupBy("day", "hour", "user_name").agg(F.sum("change").alias("n")).where("n > 0")
-        counts = authors.groupBy("day", "hour").agg(F.sum("n").alias("messages"), F.count("user_name").alias("authors"))
-        empty = known.join(F.broadcast(days), "day").select("day", "hour").distinct().join(counts.select("hour"), "hour", "left_anti")
-        every = counts.unionByName(empty.select("day", "hour", F.lit(0).cast("long").alias("messages"), F.lit(0).cast("long").alias("authors")))
-        every.write.mode("overwrite").options(**replace).partitionBy("day").parquet(f"{out}/counts")
+        messages = known.join(F.broadcast(days), "day").groupBy("day", "message_id").agg(F.max(F.struct("batch", "hour", "user_name")).alias("now"))
+        # Messages that left a day make a row of 0 without an hour, so a day that lost all of them is rewritten too.
+        counts = messages.groupBy("day", "now.hour").agg(F.count("now.hour").alias("messages"), F.count_distinct("now.user_name").alias("authors"))
+        counts.repartition("day").write.mode("overwrite").options(**replace).partitionBy("day").parquet(f"{out}/counts")
 
     kept = keep_messages(flatten_messages(read_deliveries(spark, source, max_files_per_trigger)), keyword, languages)
     writer = volume_changes(kept).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)

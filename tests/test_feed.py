@@ -173,3 +173,27 @@ def test_hourly_volume_is_the_same_for_all_cuts(spark, tmp_path, order):
         part.write.mode("append").parquet(str(landing))
         st.run_to_end([st.start_hourly_volume(spark, str(landing), out, str(tmp_path / "ck"), max_files_per_trigger=1)])
     assert {r.hour: (r.messages, r.authors) for r in st.read_hourly_volume(spark, out).collect()} == want
+
+
+def test_hourly_volume_follows_messages_to_their_first_delivery(spark, tmp_path):
+    # Made-up messages: the first moves to another day, then loses its time; the last has no id.
+    def sent(seq, number, when, author):
+        return seq, None, json.dumps({"created_at": when, "id": number, "text": "the ocean", "lang": "en", "user": {"screen_name": author}})
+
+    one, two = "Tue Jun 01 09:10:00 +0000 2021", "Wed Jun 02 10:20:00 +0000 2021"
+    first, second = dt.datetime(2021, 6, 1, 9), dt.datetime(2021, 6, 2, 10)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for arrived, want in (
+        ([sent(5, 1, two, "a"), sent(5, 1, two, "a"), sent(9, None, two, "a")], {second: (1, 1)}),
+        ([sent(3, 1, one, "b"), sent(7, 1, two, "c")], {first: (1, 1)}),
+        ([sent(8, 2, one, "b"), sent(4, 3, two, "b")], {first: (2, 1), second: (1, 1)}),
+        ([sent(2, 1, "soon", "b")], {first: (1, 1), second: (1, 1)}),
+    ):
+        spark.createDataFrame(arrived, st.DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        st.run_to_end([st.start_hourly_volume(spark, landing, out, str(tmp_path / "ck"))])
+        assert {r.hour: (r.messages, r.authors) for r in st.read_hourly_volume(spark, out).collect()} == want
+
+
+def test_hourly_volume_calls_no_python_per_message(spark):
+    kept = spark.createDataFrame([], st.STAGED_SCHEMA)
+    assert "Pandas" not in st.volume_changes(kept)._jdf.queryExecution().toString()
