naive_bayes_fit: parse the song pages once

Symptom: fitting the model took many times the CPU that parsing the pages and counting their words needs.
Evidence: texts and weights are used several times, and each use parsed all pages again: in the profiler the plan had 26 Python operators and 120 exchanges.
Fix: write the texts and the weights to the shared folder once and read them from there.
Effect: at 1 GB of input CPU 896 -> 305 s, shuffle 0.42 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.24 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 134 -> 104 MB; at 6 GB of input CPU 4025 -> 964 s, shuffle 5.94 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 1.40 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 472 -> 336 MB; with hot keys, at 1 GB of input CPU 912 -> 323 s, shuffle 0.42 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.24 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 134 -> 104 MB.

@@ -99,9 +99,12 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multinomial naive Bayes parameters per artist and vocabulary term (alpha 1)."""
-    corpus = _corpus(spark, data_dir)
-    weights = _tfidf(corpus).join(corpus.select(*DOC_IDS, "artist"), DOC_IDS)
+    """Multinomial naive Bayes parameters per artist and vocabulary term (alpha 1).
+
+    Texts and weights are stored, as each is read several times and pages are costly to parse.
+    """
+    corpus = stored(_corpus(spark, data_dir).select(*DOC_IDS, "artist", "text"), "lyrics-texts")
+    weights = stored(_tfidf(corpus).join(corpus.select(*DOC_IDS, "artist"), DOC_IDS), "lyrics-weights")
     return tx.naive_bayes_fit(weights, corpus.select(*DOC_IDS, "artist"), "artist", 1.0)
 
 

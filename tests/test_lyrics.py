@@ -153,6 +153,21 @@ def test_naive_bayes_probabilities_sum_to_one(spark, sf001):
     assert all(abs(s - 1) < 1e-9 for s in sums.values())
 
 
+def test_naive_bayes_of_odd_pages(spark, tmp_path):
+    # Made-up pages: one comes twice, one has no HTML, one no words, one no artist.
+    texts = [(1, "a", "tide tide harbour"), (2, "b", "harbour"), (2, "b", "harbour"), (3, "b", None), (4, "a", ""), (5, None, "tide")]
+    rows = [(k, artist, "song", f"song {k}", dt.datetime(2021, 6, 1), None if t is None else f'<p id="lyric-body-text">{t}</p>') for k, artist, t in texts]
+    pages = spark.createDataFrame(rows, "page_id long, artist string, kind string, title string, fetched_at timestamp_ntz, html string")
+    pages.write.parquet(str(tmp_path / "lyric_pages.parquet"))
+    model = L.naive_bayes_fit(spark, str(tmp_path))
+    assert "html" not in model._jdf.queryExecution().toString()  # pages are parsed once, before
+    weights = {"a": {"tide": 2 / 5**0.5, "harbour": 1 / 5**0.5}, "b": {"tide": 0, "harbour": 2}, None: {"tide": 0, "harbour": 0}}
+    share = {"a": 2 / 5, "b": 2 / 5, None: 1 / 5}
+    want = {(c, t): (math.log((w + 1) / (sum(of.values()) + 2)), math.log(share[c])) for c, of in weights.items() for t, w in of.items()}
+    found = {(r.artist, r.term): (r.log_prob, r.log_prior) for r in model.collect()}
+    assert found.keys() == want.keys() and all(found[k] == pytest.approx(want[k]) for k in want)
+
+
 def test_undersample_balances(spark, sf001):
     rows = L.undersample(spark, sf001).collect()
     per = Counter(r.artist for r in rows)
